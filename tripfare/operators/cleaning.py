@@ -97,6 +97,13 @@ def keep_condition(
     return F.coalesce(cond, F.lit(False))
 
 
+def pickups_between(trips: DataFrame, date_range: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Trips picked up on or after ``date_range[0]`` and before ``date_range[1]``."""
+    if date_range is None:
+        return trips
+    return trips.where(_date_rule(F.col("tpep_pickup_datetime"), date_range[0], date_range[1], True))
+
+
 def clean_trips(trips: DataFrame, profile: Profile | str) -> DataFrame:
     """Trips (declared trip schema) passing ``profile``; rows unchanged."""
     return trips.where(keep_condition(profile))
@@ -123,9 +130,7 @@ def clean_serving(trips: DataFrame, months: tuple[dt.date, dt.date] | None = Non
     ``months`` optionally narrows pickups to a half-open date range (the
     live-pricing model is trained on one month).
     """
-    kept = clean_trips(trips, "serving")
-    if months is not None:
-        kept = kept.where(_date_rule(F.col("tpep_pickup_datetime"), months[0], months[1], True))
+    kept = pickups_between(clean_trips(trips, "serving"), months)
     return kept.select(
         trip_hour("tpep_pickup_datetime").alias("trip_hour"), "trip_distance", "total_amount"
     )

@@ -400,3 +400,69 @@ def approx_distance_median_by_zone(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_routes(_clean_trips(spark, data_dir))
+
+
+def trip_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register ``trips``, ``zone``, ``comb`` and ``cleaned``; count each through SQL."""
+    from tripfare.operators.views import register_views, view_row_counts
+
+    register_views(spark, common.trips(spark, data_dir), common.zones(spark, data_dir))
+    return view_row_counts(spark)
+
+
+TRIP_SQL_VIEWS_SQL = (
+    _W
+    + CLEANED_SQL
+    + """
+SELECT 'trips' AS view, CAST(count(*) AS BIGINT) AS rows FROM trips
+UNION ALL SELECT 'zone', CAST(count(*) AS BIGINT) FROM taxi_zones
+UNION ALL SELECT 'comb', CAST(count(*) AS BIGINT) FROM comb
+UNION ALL SELECT 'cleaned', CAST(count(*) AS BIGINT) FROM cleaned"""
+)
+
+ANALYSIS_REPORTS = (
+    "profile_raw_columns",
+    "trips_by_month",
+    "trips_by_day",
+    "trips_by_day_weekday",
+    "payment_stats",
+    "weekday_median",
+)
+
+
+def run_trip_analysis(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str) -> dict[str, str]:
+    """The analysis job: views, audit, cleaning and reports, each report written as Parquet.
+
+    Reports are computed from the registered views, so the same tables are
+    open to ad-hoc SQL.  Returns the folder of each report.
+    """
+    from tripfare.operators.views import register_views
+
+    register_views(spark, trips, zones)
+    comb, cleaned = spark.table("comb"), spark.table("cleaned")
+    daily = reports.trips_by_day_weekday(cleaned)
+    outputs = {
+        "profile_raw_columns": profiling.profile_columns(comb),
+        "trips_by_month": reports.trips_by_month(comb),
+        "trips_by_day": reports.trips_by_day(cleaned),
+        "trips_by_day_weekday": daily,
+        "payment_stats": reports.payment_stats(cleaned),
+        "weekday_median": reports.weekday_median(daily),
+    }
+    paths = {}
+    for name, frame in outputs.items():
+        paths[name] = f"{out_dir}/{name}"
+        frame.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def trip_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis job over the folder; return the typical trip count per weekday."""
+    from tripfare.session import stable_dir
+
+    out = stable_dir(spark, "analysis", data_dir)
+    paths = run_trip_analysis(spark, common.trips(spark, data_dir), common.zones(spark, data_dir), out)
+    return spark.read.parquet(paths["weekday_median"]).orderBy("sort_dow")
+
+
+TRIP_ANALYSIS_JOB_SQL = WEEKDAY_MEDIAN_SQL

@@ -319,3 +319,8 @@ def full_feature_fare_study(spark: SparkSession, data_dir: str, seed: int = 1) -
         F.sqrt("mse").alias("train_rmse"),
         (F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("train_r2"),
     )
+
+
+def split_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24) -> DataFrame:
+    """January serving rows split 80/20 for the live-pricing model."""
+    return sampling.split_holdout(serving_rows(spark, data_dir, JANUARY_2021), test_size, seed)

@@ -61,15 +61,6 @@ class RetrainStore:
         )
 
 
-def _in_range(trips: DataFrame, date_range: tuple[dt.date, dt.date] | None) -> DataFrame:
-    if date_range is None:
-        return trips
-    start, end = date_range
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
-    return trips.where((F.col("tpep_pickup_datetime") >= lo) & (F.col("tpep_pickup_datetime") < hi))
-
-
 def prepare_splits(
     trips: DataFrame,
     store: RetrainStore,
@@ -77,7 +68,7 @@ def prepare_splits(
     date_range: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Model-profile trips -> model table -> 80/20 split, replacing stored splits."""
-    rows = cleaning.model_table(cleaning.clean_model(_in_range(trips, date_range)))
+    rows = cleaning.model_table(cleaning.clean_model(cleaning.pickups_between(trips, date_range)))
     split = sampling.split_train_test(rows, (0.8, 0.2), seed)
     split.write.mode("overwrite").partitionBy("split").parquet(store.splits)
     return read_splits(trips.sparkSession, store)
