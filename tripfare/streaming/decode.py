@@ -43,59 +43,96 @@ def _kind(name: str) -> str:
     return "decimal"
 
 
-def _parse(text: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value or null, whether the text is acceptable) for one field."""
-    empty = text == F.lit("")
+def _bare(pattern: str) -> str:
+    return pattern.strip("^$")
+
+
+_FORMS = {
+    "int": _bare(INTEGER_PATTERN),
+    "time": _bare(DATETIME_PATTERN),
+    "decimal": _bare(DECIMAL_PATTERN),
+    "text": "[^,]*",
+}
+
+
+def _line_pattern() -> str:
+    """One pattern for a whole line: every field empty or of its type's form.
+
+    The pickup and distance fields are matched loosely here; they have
+    their own rules, checked first.
+    """
+    parts = []
+    for name in TRIP_COLUMNS:
+        if name in ("tpep_pickup_datetime", "trip_distance"):
+            parts.append("[^,]*")
+        else:
+            parts.append(f"(?:{_FORMS[_kind(name)]})?")
+    return "^" + ",".join(parts) + "$"
+
+
+LINE_PATTERN = _line_pattern()
+
+
+def _typed(text: Column, kind: str) -> Column:
+    """Typed value of a field already known to have its type's form (or be empty)."""
     if kind == "text":
-        return F.when(empty, F.lit(None).cast("string")).otherwise(text), F.lit(True)
+        return F.when(text != F.lit(""), text)
     if kind == "time":
-        value = F.when(text.rlike(DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
-        return value, empty | value.isNotNull()
+        return text.try_cast("timestamp_ntz")
     number = text.try_cast("double")
     if kind == "int":
-        ok = text.rlike(INTEGER_PATTERN) & number.isNotNull() & (F.abs(number) <= F.lit(_INT_MAX))
-        return F.when(ok, number.cast("int")), empty | ok
-    finite = ~F.isnan(number) & (F.abs(number) < F.lit(float("inf")))
-    ok = text.rlike(DECIMAL_PATTERN) & number.isNotNull() & finite
-    return F.when(ok, number), empty | ok
+        return F.when(F.abs(number) <= F.lit(_INT_MAX), number.cast("int"))
+    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """``message_id, value``, the 18 typed fields, ``pickup_ts`` and ``reason``.
 
     ``reason`` is null for an accepted message, else the first rule broken.
+    The forms of all other fields are checked by one pattern over the line;
+    each field is then cast once, and a non-empty field whose cast fails
+    (an out-of-range integer, an impossible date, an infinite number) breaks
+    the ``field`` rule.
     """
     body = F.regexp_replace(F.coalesce(F.col("value"), F.lit("")), r"\r?\n\z", "")
-    staged = messages.select("message_id", "value", F.split(body, ",", -1).alias("_fields"))
-    fields = F.col("_fields")
-    typed, valid = [], {}
-    for i, name in enumerate(TRIP_COLUMNS):
-        text = F.try_element_at(fields, F.lit(i + 1))
-        value, ok = _parse(text, _kind(name))
-        typed.append(value.alias(name))
-        valid[name] = ok
-    count_ok = F.size(fields) == N_FIELDS
-    pickup_ok = valid["tpep_pickup_datetime"] & (F.try_element_at(fields, F.lit(2)) != F.lit(""))
-    distance_text = F.try_element_at(fields, F.lit(5))
-    distance_ok = valid["trip_distance"] & (distance_text != F.lit(""))
-    others_ok = F.lit(True)
-    for name in TRIP_COLUMNS:
+    split = messages.select(
+        "message_id", "value", body.alias("_body"), F.split(body, ",", -1).alias("_fields")
+    )
+    names = list(TRIP_COLUMNS)
+    texts = [F.try_element_at(F.col("_fields"), F.lit(i + 1)) for i in range(N_FIELDS)]
+    pickup_text, distance_text = texts[1], texts[4]
+    typed = [_typed(texts[i], _kind(name)).alias(name) for i, name in enumerate(names)]
+    staged = split.select(
+        "message_id",
+        "value",
+        F.size("_fields").alias("_n"),
+        F.col("_body").rlike(LINE_PATTERN).alias("_forms_ok"),
+        pickup_text.rlike(DATETIME_PATTERN).alias("_pickup_form"),
+        distance_text.rlike(DECIMAL_PATTERN).alias("_distance_form"),
+        *[(texts[i] == F.lit("")).alias(f"_e{i}") for i in range(N_FIELDS)],
+        *typed,
+    )
+    cast_ok = F.lit(True)
+    for i, name in enumerate(names):
         if name not in ("tpep_pickup_datetime", "trip_distance"):
-            others_ok = others_ok & valid[name]
+            cast_ok = cast_ok & (F.col(f"_e{i}") | F.col(name).isNotNull())
     reason = (
-        F.when(~count_ok, "field_count")
-        .when(~pickup_ok, "pickup")
-        .when(~distance_ok, "distance")
-        .when(~others_ok, "field")
+        F.when(F.col("_n") != N_FIELDS, "field_count")
+        .when(~(F.col("_pickup_form") & F.col("tpep_pickup_datetime").isNotNull()), "pickup")
+        .when(~(F.col("_distance_form") & F.col("trip_distance").isNotNull()), "distance")
+        .when(~(F.col("_forms_ok") & cast_ok), "field")
     )
-    parsed = staged.select("message_id", "value", *typed, reason.alias("reason"))
-    return parsed.select(
+    parsed = staged.select(
         "message_id",
         "value",
-        *TRIP_COLUMNS,
+        *names,
         F.col("tpep_pickup_datetime").alias("pickup_ts"),
-        "reason",
+        reason.alias("reason"),
     )
+    # Filters on ``reason`` would otherwise be pushed below these projections
+    # and re-split every line once per referenced field; a generator keeps
+    # the parse in one projection evaluated once per message.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 DECODED_COLUMNS = ("message_id",) + TRIP_COLUMNS + ("pickup_ts",)
