@@ -48,3 +48,8 @@ def sf_mid() -> str:
 @pytest.fixture()
 def scratch_dir(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")

@@ -55,12 +55,13 @@ def feature_stages(
                 stringOrderType="frequencyDesc",
             )
         )
+        # The indexer already maps null and unseen values to the extra index
+        # n; dropping the last slot leaves n slots and an all-zero block there.
         stages.append(
             OneHotEncoder(
                 inputCols=[_index_col(c) for c in categorical],
                 outputCols=[_block_col(c) for c in categorical],
                 dropLast=True,
-                handleInvalid="keep",
             )
         )
     stages.append(VectorAssembler(inputCols=numeric, outputCol=NUMERIC_RAW, handleInvalid="keep"))

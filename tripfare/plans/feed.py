@@ -112,10 +112,7 @@ def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decode_sql() -> str:
     """The decode rules of :mod:`tripfare.streaming.decode` in DuckDB SQL."""
     from tripfare.sources.schemas import TRIP_COLUMNS
-    from tripfare.streaming.decode import DATETIME_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, _kind
-
-    def bare(pattern: str) -> str:
-        return pattern.strip("^$")
+    from tripfare.streaming.decode import DATETIME_FORM, DECIMAL_FORM, INTEGER_FORM, _kind
 
     typed, ok = [], {}
     for i, name in enumerate(TRIP_COLUMNS, start=1):
@@ -125,19 +122,19 @@ def _decode_sql() -> str:
             typed.append(f"CASE WHEN {f} = '' THEN NULL ELSE {f} END AS {name}")
             ok[name] = "true"
         elif kind == "time":
-            good = f"(regexp_full_match({f}, '{bare(DATETIME_PATTERN)}') AND TRY_CAST({f} AS TIMESTAMP) IS NOT NULL)"
+            good = f"(regexp_full_match({f}, '{DATETIME_FORM}') AND TRY_CAST({f} AS TIMESTAMP) IS NOT NULL)"
             typed.append(f"CASE WHEN {good} THEN TRY_CAST({f} AS TIMESTAMP) END AS {name}")
             ok[name] = f"({f} = '' OR {good})"
         elif kind == "int":
             good = (
-                f"(regexp_full_match({f}, '{bare(INTEGER_PATTERN)}')"
+                f"(regexp_full_match({f}, '{INTEGER_FORM}')"
                 f" AND abs(TRY_CAST({f} AS DOUBLE)) <= 2147483647)"
             )
             typed.append(f"CASE WHEN {good} THEN CAST(TRY_CAST({f} AS DOUBLE) AS INTEGER) END AS {name}")
             ok[name] = f"({f} = '' OR {good})"
         else:
             good = (
-                f"(regexp_full_match({f}, '{bare(DECIMAL_PATTERN)}')"
+                f"(regexp_full_match({f}, '{DECIMAL_FORM}')"
                 f" AND isfinite(TRY_CAST({f} AS DOUBLE)))"
             )
             typed.append(f"CASE WHEN {good} THEN TRY_CAST({f} AS DOUBLE) END AS {name}")

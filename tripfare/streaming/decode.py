@@ -25,10 +25,20 @@ from tripfare.sources.schemas import INT_TRIP_COLUMNS, TEXT_TRIP_COLUMNS, TIME_T
 
 N_FIELDS = len(TRIP_COLUMNS)
 
-# Exact text forms accepted for each field type.
-DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_PATTERN = r"^[+-]?\d+(\.0*)?$"
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Exact text forms accepted for each field type (unanchored).
+DATETIME_FORM = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+INTEGER_FORM = r"[+-]?\d+(\.0*)?"
+DECIMAL_FORM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def whole(form: str) -> str:
+    """Anchor a form to the whole text.  ``\\z`` is the very end: ``$`` would
+    also match before a final line terminator."""
+    return f"^(?:{form})\\z"
+
+
+DATETIME_PATTERN = whole(DATETIME_FORM)
+DECIMAL_PATTERN = whole(DECIMAL_FORM)
 
 _INT_MAX = 2147483647.0
 
@@ -43,14 +53,10 @@ def _kind(name: str) -> str:
     return "decimal"
 
 
-def _bare(pattern: str) -> str:
-    return pattern.strip("^$")
-
-
 _FORMS = {
-    "int": _bare(INTEGER_PATTERN),
-    "time": _bare(DATETIME_PATTERN),
-    "decimal": _bare(DECIMAL_PATTERN),
+    "int": INTEGER_FORM,
+    "time": DATETIME_FORM,
+    "decimal": DECIMAL_FORM,
     "text": "[^,]*",
 }
 
@@ -67,7 +73,7 @@ def _line_pattern() -> str:
             parts.append("[^,]*")
         else:
             parts.append(f"(?:{_FORMS[_kind(name)]})?")
-    return "^" + ",".join(parts) + "$"
+    return whole(",".join(parts))
 
 
 LINE_PATTERN = _line_pattern()
