@@ -89,12 +89,17 @@ def rule_predicates(
 def keep_condition(
     profile: Profile | str, pickup: str = "tpep_pickup_datetime", pickup_is_timestamp: bool = True
 ) -> Column:
-    """Conjunction of the profile's rules; null counts as failing."""
+    """Conjunction of the profile's rules.
+
+    A filter drops rows whose condition is null, so a null in a tested column
+    fails.  The conjunction is left bare so that the optimizer can split it
+    and push each bound into the Parquet scans.
+    """
     preds = [p for p in rule_predicates(profile, pickup, pickup_is_timestamp).values() if p is not None]
     cond = preds[0]
     for p in preds[1:]:
         cond = cond & p
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def pickups_between(trips: DataFrame, date_range: tuple[dt.date, dt.date] | None) -> DataFrame:
@@ -166,7 +171,7 @@ def cleaning_rule_counts(trips: DataFrame, profiles: list[str] | None = None) ->
     aggs = [F.count(F.lit(1)).alias("rows_in")]
     for name in names:
         preds = rule_predicates(name)
-        aggs.append(F.count_if(keep_condition(name)).alias(f"{name}__kept"))
+        aggs.append(F.count_if(F.coalesce(keep_condition(name), F.lit(False))).alias(f"{name}__kept"))
         for rule in RULES:
             pred = preds[rule]
             if pred is None:
