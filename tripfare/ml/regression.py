@@ -9,6 +9,7 @@ elastic-net fits iterate on that same matrix without further data passes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -45,20 +46,29 @@ def fit_distance_model(rows: DataFrame, max_iter: int = 50) -> PipelineModel:
     return Pipeline(stages=[assembler, _regression(max_iter)]).fit(rows)
 
 
+def _fit_persisted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit a multi-pass pipeline (indexer, scaler, regression) over persisted rows."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def fit_full_model(rows: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Least squares on the full feature vector (features fitted on ``rows``).
 
     The indicator blocks are collinear with the intercept, so coefficients are
     not unique; fitted values are.
     """
-    return Pipeline(stages=feature_stages() + [_regression(max_iter)]).fit(rows)
+    return _fit_persisted(Pipeline(stages=feature_stages() + [_regression(max_iter)]), rows)
 
 
 def fit_elastic_net(
     rows: DataFrame, alpha: float = 0.3, reg_param: float = 0.01, max_iter: int = 50
 ) -> PipelineModel:
     """Elastic-net fit on the full feature vector; ``alpha`` is the L1 share."""
-    return Pipeline(stages=feature_stages() + [_regression(max_iter, alpha, reg_param)]).fit(rows)
+    return _fit_persisted(Pipeline(stages=feature_stages() + [_regression(max_iter, alpha, reg_param)]), rows)
 
 
 def fit_serving_model(rows: DataFrame) -> PipelineModel:

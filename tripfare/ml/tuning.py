@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark import StorageLevel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,41 +46,63 @@ def cross_validate(
     folds: int = 5,
     max_iter: int = 30,
     seed: int = 1,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Mean held-out RMSE over ``folds`` folds for every ``(alpha, reg_param)``.
 
-    Folds are assigned by a seeded row hash; all grid points share them.
+    Folds are assigned by a seeded row hash; all grid points share them.  Per
+    fold, the grid's regressions are fitted concurrently (each one pass over
+    the persisted training folds), then all of them are scored on the
+    held-out fold in a single pass: one aggregate yields every grid point's
+    RMSE, instead of one evaluation job per model.
     """
     spark = rows.sparkSession
-    prepared = assign_folds(
-        fit_features(rows).transform(rows).select(FEATURES, LABEL), folds, seed, key=None
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = [(float(a), float(r)) for a in alphas for r in reg_params]
+    source = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prep = fit_features(source)
+        prepared = assign_folds(prep.transform(source).select(FEATURES, LABEL), folds, seed, key=None)
+        # Materialise once, so concurrent fits read the persisted folds rather
+        # than each recomputing them from the source.
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.count()
+    finally:
+        source.unpersist()
+    totals = [0.0] * len(grid)
     try:
-        lr = LinearRegression(
-            featuresCol=FEATURES, labelCol=LABEL, maxIter=max_iter, standardization=True, tol=1e-9
-        )
-        grid = (
-            ParamGridBuilder()
-            .addGrid(lr.elasticNetParam, [float(a) for a in alphas])
-            .addGrid(lr.regParam, [float(r) for r in reg_params])
-            .build()
-        )
-        cv = CrossValidator(
-            estimator=lr,
-            estimatorParamMaps=grid,
-            evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=parallelism,
-        )
-        model = cv.fit(prepared)
-        scores = [
-            (float(pm[lr.elasticNetParam]), float(pm[lr.regParam]), float(m))
-            for pm, m in zip(grid, model.avgMetrics)
-        ]
+        for k in range(folds):
+            train = prepared.where(F.col("fold") != k)
+            held_out = prepared.where(F.col("fold") == k)
+
+            def fit(point, train=train):
+                alpha, reg_param = point
+                lr = LinearRegression(
+                    featuresCol=FEATURES,
+                    labelCol=LABEL,
+                    maxIter=max_iter,
+                    standardization=True,
+                    tol=1e-9,
+                    elasticNetParam=alpha,
+                    regParam=reg_param,
+                )
+                return lr.fit(train)
+
+            with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
+                fitted = pool.map(fit, grid)
+            scored = held_out
+            for i, model in enumerate(fitted):
+                scored = model.setPredictionCol(f"_p{i}").transform(scored)
+            errors = scored.agg(
+                *[
+                    F.sqrt(F.avg((F.col(LABEL) - F.col(f"_p{i}")) ** 2)).alias(f"e{i}")
+                    for i in range(len(grid))
+                ]
+            ).first()
+            for i in range(len(grid)):
+                totals[i] += float(errors[f"e{i}"])
     finally:
         prepared.unpersist()
+    scores = [(a, r, totals[i] / folds) for i, (a, r) in enumerate(grid)]
     return spark.createDataFrame(scores, GRID_SCHEMA)
 
 
