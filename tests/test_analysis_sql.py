@@ -20,6 +20,8 @@ EXACT = [
     "early_pickups",
     "unmatched_zone_trips",
     "duplicate_trip_audit",
+    "backfill_overlap",
+    "trip_duration_audit",
     "profile_raw_columns",
     "profile_clean_table",
     "trips_by_day",

@@ -26,3 +26,36 @@ def duplicate_trip_audit(trips: DataFrame) -> DataFrame:
         "repeated_records",
         (F.coalesce("rows", F.lit(0).cast("bigint")) - F.col("distinct_rows")).alias("surplus_rows"),
     )
+
+
+def backfill_overlap(loaded: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Per pickup month of the backfill: its rows, rows already loaded, new rows.
+
+    A backfill row is already loaded when a loaded row has all 18 declared
+    values equal (nulls equal).  Both sides are first reduced to one row per
+    distinct record (partial aggregation collapses repeats inside each task),
+    so however often one record repeats, it meets the join once and the
+    left join cannot multiply rows.
+    """
+    keys = list(TRIP_COLUMNS)
+    loaded_records = loaded.select(*keys).distinct().withColumn("present", F.lit(True))
+    backfill_records = backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    cond = [backfill_records[c].eqNullSafe(loaded_records[c]) for c in keys]
+    flagged = backfill_records.join(loaded_records, cond, "left")
+    return flagged.groupBy(
+        F.date_format(backfill_records["tpep_pickup_datetime"], "yyyy-MM").alias("month")
+    ).agg(
+        F.sum("n").cast("bigint").alias("backfill_rows"),
+        F.sum(F.when(F.col("present"), F.col("n")).otherwise(0)).cast("bigint").alias("already_loaded"),
+        F.sum(F.when(F.col("present"), 0).otherwise(F.col("n"))).cast("bigint").alias("new_rows"),
+    )
+
+
+def trip_duration_audit(trips: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Per pickup month: trips, drop-offs before pickup, and trips longer than ``max_hours``."""
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return trips.groupBy(F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(seconds < 0).alias("dropoff_before_pickup"),
+        F.count_if(seconds > max_hours * 3600).alias("longer_than_a_day"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfare.operators import approx, audit, cleaning, enrich, profiling, reports
 from tripfare.plans import common
+from tripfare.plans.common import _TRIP_SELECT as _TRIP_SELECT_SQL
 from tripfare.plans.common import CLEAN_TRIPS_SQL, CLEANED_SQL, ENRICHED_SQL, TRIPS_SQL
 
 _W = "WITH "
@@ -466,3 +467,55 @@ def trip_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIP_ANALYSIS_JOB_SQL = WEEKDAY_MEDIAN_SQL
+
+
+def backfill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the re-exported backfill repeats trips already loaded, per pickup month."""
+    from tripfare.sources.catalog import table_path
+    from tripfare.sources.trips import load_trips as read
+
+    loaded = read(spark, table_path(data_dir, "taxi_trips"))
+    backfill = read(spark, table_path(data_dir, "trip_backfill"))
+    return audit.backfill_overlap(loaded, backfill)
+
+
+_ALL_COLUMNS = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,"
+    " RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,"
+    " mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge"
+)
+
+BACKFILL_OVERLAP_SQL = (
+    "WITH loaded AS (" + _TRIP_SELECT_SQL.format(table="taxi_trips") + "),\n"
+    "backfill AS (" + _TRIP_SELECT_SQL.format(table="trip_backfill") + "),\n"
+    f"""records AS (SELECT {_ALL_COLUMNS}, count(*) AS n FROM backfill GROUP BY ALL),
+flagged AS (
+  SELECT r.tpep_pickup_datetime, r.n,
+         EXISTS (SELECT 1 FROM loaded l WHERE """
+    + " AND ".join(f"l.{c.strip()} IS NOT DISTINCT FROM r.{c.strip()}" for c in _ALL_COLUMNS.split(","))
+    + """) AS present
+  FROM records r
+)
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, CAST(sum(n) AS BIGINT) AS backfill_rows,
+       CAST(sum(CASE WHEN present THEN n ELSE 0 END) AS BIGINT) AS already_loaded,
+       CAST(sum(CASE WHEN present THEN 0 ELSE n END) AS BIGINT) AS new_rows
+FROM flagged GROUP BY 1"""
+)
+
+
+def trip_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips, drop-offs before pickup, trips lasting over a day."""
+    return audit.trip_duration_audit(common.trips(spark, data_dir))
+
+
+TRIP_DURATION_AUDIT_SQL = (
+    _W
+    + TRIPS_SQL
+    + """
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) < 0) AS BIGINT)
+         AS dropoff_before_pickup,
+       CAST(count(*) FILTER (WHERE date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) > 86400) AS BIGINT)
+         AS longer_than_a_day
+FROM trips GROUP BY 1"""
+)
