@@ -23,6 +23,7 @@ FEED_JOBS = [
     "quarantine_bad_messages",
     "live_trip_pricing",
     "score_trip_stream",
+    "feed_delivery_audit",
 ]
 
 
@@ -47,3 +48,13 @@ def test_decode_matches_sql_on_odd_rows(spark, odd_dir):
 def test_model_round_trip_is_exact(spark, sf_small):
     rows = models.model_round_trip(spark, sf_small).collect()
     assert rows and all(r.prediction_before == r.prediction_after for r in rows)
+
+
+def test_feed_audit_does_not_depend_on_block_size(spark, sf_small):
+    from tripfare.sources import catalog
+    from tripfare.streaming.feed_audit import feed_delivery_audit
+
+    messages = catalog.messages(spark, sf_small)
+    assert sorted(feed_delivery_audit(messages, block_size=5).collect()) == sorted(
+        feed_delivery_audit(messages).collect()
+    )

@@ -109,6 +109,13 @@ def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_prices(spark, paths)
 
 
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries and out-of-order pickups of the stored topic, per partition."""
+    from tripfare.streaming.feed_audit import feed_delivery_audit as audit
+
+    return audit(catalog.messages(spark, data_dir))
+
+
 def _decode_sql() -> str:
     """The decode rules of :mod:`tripfare.streaming.decode` in DuckDB SQL."""
     from tripfare.sources.schemas import TRIP_COLUMNS
@@ -182,3 +189,32 @@ FROM decoded, serving"""
 SCORE_TRIP_STREAM_SQL = PRICED_MESSAGES_SQL
 WRITE_PRICE_STREAM_SQL = PRICED_MESSAGES_SQL
 LIVE_TRIP_PRICING_SQL = PRICED_MESSAGES_SQL
+
+FEED_DELIVERY_AUDIT_SQL = (
+    _W
+    + DECODE_SQL
+    + """,
+tagged AS (
+  SELECT m.message_id, m.topic_partition, m.message_offset, m.broker_ts,
+         regexp_replace(coalesce(m.value, ''), '\\r?\\n$', '') AS body, p.reason, p.tpep_pickup_datetime AS pickup_ts
+  FROM trip_messages m JOIN parsed p ON m.message_id = p.message_id
+),
+ordered AS (
+  SELECT *,
+         max(pickup_ts) OVER (PARTITION BY topic_partition ORDER BY message_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM tagged WHERE reason IS NULL
+),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY body ORDER BY broker_ts, message_id) AS copy
+  FROM tagged
+)
+SELECT t.topic_partition, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE t.reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE t.reason IS NOT NULL) AS BIGINT) AS rejected,
+       CAST((SELECT count(*) FROM firsts f WHERE f.topic_partition = t.topic_partition AND f.copy > 1) AS BIGINT)
+         AS redelivered,
+       CAST((SELECT count(*) FROM ordered o WHERE o.topic_partition = t.topic_partition
+             AND o.pickup_ts < o.earlier_max) AS BIGINT) AS late
+FROM tagged t GROUP BY t.topic_partition"""
+)

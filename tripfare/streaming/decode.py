@@ -91,8 +91,8 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """``message_id, value``, the 18 typed fields, ``pickup_ts`` and ``reason``.
+def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``message_id, value``, the 18 typed fields, ``pickup_ts``, ``reason`` and ``keep``.
 
     ``reason`` is null for an accepted message, else the first rule broken.
     The forms of all other fields are checked by one pattern over the line;
@@ -102,7 +102,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.coalesce(F.col("value"), F.lit("")), r"\r?\n\z", "")
     split = messages.select(
-        "message_id", "value", body.alias("_body"), F.split(body, ",", -1).alias("_fields")
+        "message_id", "value", *keep, body.alias("_body"), F.split(body, ",", -1).alias("_fields")
     )
     names = list(TRIP_COLUMNS)
     texts = [F.try_element_at(F.col("_fields"), F.lit(i + 1)) for i in range(N_FIELDS)]
@@ -111,6 +111,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     staged = split.select(
         "message_id",
         "value",
+        *keep,
         F.size("_fields").alias("_n"),
         F.col("_body").rlike(LINE_PATTERN).alias("_forms_ok"),
         pickup_text.rlike(DATETIME_PATTERN).alias("_pickup_form"),
@@ -134,6 +135,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         *names,
         F.col("tpep_pickup_datetime").alias("pickup_ts"),
         reason.alias("reason"),
+        *keep,
     )
     # Filters on ``reason`` would otherwise be pushed below these projections
     # and re-split every line once per referenced field; a generator keeps
