@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripfare.functions.calendar import trip_date, trip_hour
-from tripfare.operators.joins import MAX_BROADCAST_ROWS, lookup_side, unique_lookup
+from tripfare.operators.joins import MAX_BROADCAST_ROWS, is_small, lookup_side, unique_lookup
 
 CALENDAR_COLUMNS = (
     "vendor_id",
@@ -61,13 +61,12 @@ def enrich_zones(
     out, so the trip side is never shuffled.
     """
     names = unique_lookup(zones, "Zone")
+    small = is_small(names, max_broadcast_rows)
     pickup = lookup_side(
-        names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone")),
-        max_broadcast_rows,
+        names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone")), small=small
     )
     dropoff = lookup_side(
-        names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("dropoff_zone")),
-        max_broadcast_rows,
+        names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("dropoff_zone")), small=small
     )
     joined = trips.join(pickup, trips["PULocationID"] == pickup["_pu_id"], "left").join(
         dropoff, trips["DOLocationID"] == dropoff["_do_id"], "left"

@@ -21,9 +21,15 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is provably small, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it is provably small, else unchanged.
+
+    ``small`` passes on the result of an earlier :func:`is_small` check of the
+    same lookup.
+    """
+    if small is None:
+        small = is_small(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def unique_lookup(zones: DataFrame, value: str, key: str = "LocationID") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripfare.functions.calendar import month_label, month_start, weekday_name, weekday_ordinal
 from tripfare.functions.payments import payment_label
-from tripfare.operators.joins import MAX_BROADCAST_ROWS, lookup_side, unique_lookup
+from tripfare.operators.joins import MAX_BROADCAST_ROWS, is_small, lookup_side, unique_lookup
 
 
 def trips_by_month(enriched: DataFrame) -> DataFrame:
@@ -119,14 +119,9 @@ def zone_pair_demand(
         F.avg("trip_distance").alias("mean_trip_distance"),
     )
     names = unique_lookup(zones, "Zone")
-    pu = lookup_side(
-        names.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone")),
-        max_broadcast_rows,
-    )
-    do = lookup_side(
-        names.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone")),
-        max_broadcast_rows,
-    )
+    small = is_small(names, max_broadcast_rows)
+    pu = lookup_side(names.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone")), small=small)
+    do = lookup_side(names.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone")), small=small)
     return (
         pairs.join(pu, pairs["pickup_location_id"] == pu["_pu"], "left")
         .join(do, pairs["dropoff_location_id"] == do["_do"], "left")

@@ -441,19 +441,16 @@ def run_trip_analysis(spark: SparkSession, trips: DataFrame, zones: DataFrame, o
 
     register_views(spark, trips, zones)
     comb, cleaned = spark.table("comb"), spark.table("cleaned")
-    daily = reports.trips_by_day_weekday(cleaned)
-    outputs = {
-        "profile_raw_columns": profiling.profile_columns(comb),
-        "trips_by_month": reports.trips_by_month(comb),
-        "trips_by_day": reports.trips_by_day(cleaned),
-        "trips_by_day_weekday": daily,
-        "payment_stats": reports.payment_stats(cleaned),
-        "weekday_median": reports.weekday_median(daily),
-    }
-    paths = {}
-    for name, frame in outputs.items():
-        paths[name] = f"{out_dir}/{name}"
-        frame.write.mode("overwrite").parquet(paths[name])
+    paths = {name: f"{out_dir}/{name}" for name in ANALYSIS_REPORTS}
+    # Reports over the trips: one scan each, reading only the columns used.
+    profiling.profile_columns(comb).write.mode("overwrite").parquet(paths["profile_raw_columns"])
+    reports.trips_by_month(comb).write.mode("overwrite").parquet(paths["trips_by_month"])
+    reports.payment_stats(cleaned).write.mode("overwrite").parquet(paths["payment_stats"])
+    reports.trips_by_day_weekday(cleaned).write.mode("overwrite").parquet(paths["trips_by_day_weekday"])
+    # Reports over the daily counts (one row per day) read the written table.
+    daily = spark.read.parquet(paths["trips_by_day_weekday"])
+    daily.select("pickup_date", "trips").write.mode("overwrite").parquet(paths["trips_by_day"])
+    reports.weekday_median(daily).write.mode("overwrite").parquet(paths["weekday_median"])
     return paths
 
 
