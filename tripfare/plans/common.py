@@ -3,7 +3,7 @@
 Each job takes ``(spark, data_dir)``: ``data_dir`` holds the Parquet tables
 named in :mod:`tripfare.sources.catalog`.  ``TRIPS_SQL`` and friends state the
 same inputs in portable SQL (DuckDB dialect) over views named like the
-tables; the reference queries beside each job build on them so that a
+tables; the SQL statements beside each job build on them so that a
 second engine can check a job's rows.
 """
 
