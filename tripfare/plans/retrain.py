@@ -14,7 +14,6 @@ folder and every write replaces the previous run's output:
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -25,7 +24,7 @@ from tripfare.ml import features as fe
 from tripfare.ml import pricing, regression, tuning
 from tripfare.operators import cleaning, reports, sampling
 from tripfare.plans import common
-from tripfare.session import stable_dir
+from tripfare.session import path_exists, stable_dir
 from tripfare.sources import catalog
 
 
@@ -51,14 +50,10 @@ class RetrainStore:
     def model(self) -> str:
         return f"{self.root}/model"
 
-    def has(self, what: str) -> bool:
+    def has(self, spark: SparkSession, what: str) -> bool:
+        """Whether a completed output ``what`` is stored (a committed write or saved model)."""
         path = getattr(self, what)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" in local:
-            return True
-        return os.path.exists(os.path.join(local, "_SUCCESS")) or os.path.exists(
-            os.path.join(local, "metadata", "_SUCCESS")
-        )
+        return path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
 def prepare_splits(
@@ -130,14 +125,14 @@ def store_for(spark: SparkSession, data_dir: str) -> RetrainStore:
 
 def _ensure_splits(spark: SparkSession, data_dir: str) -> RetrainStore:
     store = store_for(spark, data_dir)
-    if not store.has("splits"):
+    if not store.has(spark, "splits"):
         prepare_splits(common.trips(spark, data_dir), store)
     return store
 
 
 def _ensure_model(spark: SparkSession, data_dir: str) -> RetrainStore:
     store = _ensure_splits(spark, data_dir)
-    if not store.has("model"):
+    if not store.has(spark, "model"):
         train(spark, store)
     return store
 
