@@ -231,3 +231,31 @@ def test_approx_routes_count_null_ids_as_values(spark, trips_of):
     df = trips_of([{"PULocationID": None, "DOLocationID": 5}, {"PULocationID": 5, "DOLocationID": None}, {}, {}])
     row = approx.approx_distinct_routes(df).first()
     assert (row.trips, row.routes) == (4, 3)
+
+
+def test_sql_functions(spark):
+    from tripfare.functions import register_trip_functions
+
+    register_trip_functions(spark)
+    row = spark.sql(
+        "SELECT weekday_name(DATE'2021-06-06') AS d, payment_label(3) AS a, payment_label(9) AS b,"
+        " payment_label(CAST(NULL AS INT)) AS c"
+    ).first()
+    assert (row.d, row.a, row.b, row.c) == ("Sunday", "No Charge", None, None)
+
+
+def test_trip_views_answer_sql(spark, sf_small):
+    from tripfare.plans import analysis
+
+    counts = {r.view: r.rows for r in analysis.trip_sql_views(spark, sf_small).collect()}
+    assert counts["comb"] == counts["trips"] and counts["zone"] == 265
+    via_sql = spark.sql("SELECT pickup_date, count(*) AS trips FROM cleaned GROUP BY pickup_date")
+    assert via_sql.exceptAll(analysis.trips_by_day(spark, sf_small)).count() == 0
+
+
+def test_first_predictions_is_a_top_n(spark):
+    from tripfare.ml.pricing import first_predictions
+
+    df = spark.createDataFrame([(float(d), "Monday", 1.0, 2.0) for d in range(50, 0, -1)],
+                               "trip_distance double, day_of_week string, total_amount double, prediction double")
+    assert [r.trip_distance for r in first_predictions(df, 3).collect()] == [1.0, 2.0, 3.0]

@@ -104,3 +104,11 @@ def what_if_fares(model: PipelineModel, scenarios: DataFrame) -> DataFrame:
 def what_if_table(spark: SparkSession, distances: Sequence[float] = WHAT_IF_DISTANCES) -> DataFrame:
     schema = T.StructType([T.StructField("trip_distance", T.DoubleType())])
     return spark.createDataFrame([(float(d),) for d in distances], schema)
+
+
+def first_predictions(predictions: DataFrame, n: int = 20, order: Sequence[str] = ("trip_distance",)) -> DataFrame:
+    """The first ``n`` scored rows in ``order``, for a look beside their labels.
+
+    A top-n: each task keeps its best ``n`` rows before they are merged.
+    """
+    return predictions.orderBy(*order).limit(n)

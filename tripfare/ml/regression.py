@@ -107,3 +107,14 @@ def serving_coefficients(model: PipelineModel) -> tuple[float, float, float]:
     """``(b0, b_hour, b_distance)`` of a serving model."""
     b0, (b_hour, b_distance) = linear_terms(model)
     return b0, b_hour, b_distance
+
+
+def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
+    """Save a whole model (feature preparation and regression); replaces an earlier one."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Load a saved model; it scores raw rows without the fitting session's state."""
+    return PipelineModel.load(path)

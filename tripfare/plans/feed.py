@@ -10,9 +10,9 @@ shared checkpoint folder and are read back once the query has finished.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tripfare.ml.regression import load_model, save_model
 from tripfare.plans import common, models
 from tripfare.plans.models import JANUARY_2021, SERVING_COEF_SQL
 from tripfare.operators.cleaning import pickups_between
@@ -76,13 +76,13 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_serving_model(spark: SparkSession, data_dir: str, root: str) -> str:
     """Fit the folder's serving model and save it under ``root``; returns its path."""
     path = f"{root}/serving-model"
-    models.serving_model(spark, data_dir).write().overwrite().save(path)
+    save_model(models.serving_model(spark, data_dir), path)
     return path
 
 
 def _price_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     root = fresh_dir(spark, job)
-    model = PipelineModel.load(saved_serving_model(spark, data_dir, root))
+    model = load_model(saved_serving_model(spark, data_dir, root))
     decoded = dec.accepted(dec.parse_messages(open_stream(spark, message_source(data_dir))))
     query = live.write_price_stream(
         live.score_trip_stream(model, decoded), f"{root}/prices", f"{root}/checkpoint", AVAILABLE_NOW

@@ -202,8 +202,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = serving_rows(spark, data_dir)
     model = regression.fit_serving_model(rows)
     path = stable_dir(spark, "serving-round-trip", data_dir) + "/model"
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    regression.save_model(model, path)
+    reloaded = regression.load_model(path)
     reloaded.stages[-1].setPredictionCol("prediction_after")
     before = model.transform(rows).withColumnRenamed("prediction", "prediction_before").drop("features")
     both = reloaded.transform(before)
@@ -255,7 +255,7 @@ def train_serving_model(spark: SparkSession, data_dir: str, test_size: float = 0
     rows = sampling.split_holdout(serving_rows(spark, data_dir, JANUARY_2021), test_size, seed)
     train = rows.where(F.col("split") == "train")
     model = regression.fit_serving_model(train)
-    model.write().overwrite().save(serving_model_path(spark, data_dir))
+    regression.save_model(model, serving_model_path(spark, data_dir))
     b0, b_hour, b_distance = regression.serving_coefficients(model)
     scored = model.transform(rows)
     resid = F.col("total_amount") - F.col("prediction")

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +99,7 @@ def train(spark: SparkSession, store: RetrainStore, max_iter: int = 50) -> DataF
     """Fit with the stored parameters on train, save the model, score test."""
     alpha, reg_param = tuning.load_params(spark, store.params)
     model = regression.fit_elastic_net(read_split(spark, store, "train"), alpha, reg_param, max_iter)
-    model.write().overwrite().save(store.model)
+    regression.save_model(model, store.model)
     return pricing.predict(model, read_split(spark, store, "test"))
 
 
@@ -169,7 +168,7 @@ def run_daily_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _ensure_model(spark, data_dir)
-    model = PipelineModel.load(store.model)
+    model = regression.load_model(store.model)
     return pricing.predict(model, read_split(spark, store, "test"))
 
 
@@ -177,13 +176,13 @@ def fit_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature preparation fitted on train, saved, and applied to train and test."""
     store = _ensure_splits(spark, data_dir)
     prep = fe.fit_features(read_split(spark, store, "train"))
-    prep.write().overwrite().save(store.features)
+    regression.save_model(prep, store.features)
     return fe.feature_arrays(prep, read_splits(spark, store), keep=("split", "total_amount"))
 
 
 def quote_full_model_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _ensure_model(spark, data_dir)
-    model = PipelineModel.load(store.model)
+    model = regression.load_model(store.model)
     return pricing.price_quotes_full(model, catalog.quotes(spark, data_dir))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripfare.functions.calendar import trip_hour
 from tripfare.ml.pricing import score_serving
+from tripfare.ml.regression import load_model
 from tripfare.streaming.decode import accepted, parse_messages, rejected
 from tripfare.streaming.source import FolderSource, TopicSource, read_trip_stream
 
@@ -106,7 +107,7 @@ def start_live_pricing(
     plan to the executors.  Restarting with the same ``paths`` resumes from
     the checkpoints without loss or duplicates.
     """
-    model = PipelineModel.load(model_path)
+    model = load_model(model_path)
     parsed = parse_messages(read_trip_stream(spark, source))
     prices = write_price_stream(
         score_trip_stream(model, accepted(parsed)), paths.prices, paths.price_checkpoint, trigger
