@@ -259,3 +259,40 @@ def test_first_predictions_is_a_top_n(spark):
     df = spark.createDataFrame([(float(d), "Monday", 1.0, 2.0) for d in range(50, 0, -1)],
                                "trip_distance double, day_of_week string, total_amount double, prediction double")
     assert [r.trip_distance for r in first_predictions(df, 3).collect()] == [1.0, 2.0, 3.0]
+
+
+def test_hot_location_median_stays_within_rank_error(spark):
+    # One pickup location holds a third of the rows.
+    rows = [(161, float(i % 1000) / 10) for i in range(30000)] + [(i % 50 + 1, float(i % 97)) for i in range(60000)]
+    df = spark.createDataFrame(rows, "PULocationID int, trip_distance double").repartition(8)
+    got = {r.pickup_location_id: r for r in approx.approx_distance_median_by_zone(df).collect()}
+    hot = sorted(d for loc, d in rows if loc == 161)
+    n = len(hot)
+    rank = sum(1 for d in hot if d <= got[161].median_distance)
+    assert got[161].trips == n and abs(rank - n / 2) <= 0.01 * n
+
+
+def test_full_model_quotes_tolerate_unseen_and_null(spark):
+    from tripfare.ml import pricing, regression
+
+    schema = ("passenger_count int, pickup_location_id int, dropoff_location_id int, trip_distance double,"
+              " pickup_time int, day_of_week string, total_amount double")
+    train = spark.createDataFrame(
+        [(1 + i % 3, 1 + i % 4, 2 + i % 5, 1.0 + i % 7, i % 24, ["Monday", "Friday"][i % 2], 5.0 + 2.0 * (1.0 + i % 7) + i % 3)
+         for i in range(200)],
+        schema,
+    )
+    model = regression.fit_full_model(train)
+    quotes = spark.createDataFrame(
+        [
+            (1, dt.datetime(2022, 1, 3, 8), None, 300, None, 1, 2.5, "app"),
+            (2, dt.datetime(2022, 1, 3, 8), None, 300, None, 1, 2.5, "web"),
+            (3, dt.datetime(2022, 1, 3, 8), dt.datetime(2022, 1, 9, 9), 1, 2, None, 2.5, "app"),
+            (4, dt.datetime(2022, 1, 3, 8), None, 1, 2, 1, None, "kiosk"),
+        ],
+        "request_id long, requested_at timestamp_ntz, pickup_at timestamp_ntz, pickup_location_id int,"
+        " dropoff_location_id int, passenger_count int, trip_distance double, channel string",
+    )
+    got = {r.request_id: r.prediction for r in pricing.price_quotes_full(model, quotes).collect()}
+    assert got[1] is not None and got[1] == got[2]
+    assert got[3] is None and got[4] is None

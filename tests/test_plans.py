@@ -46,3 +46,19 @@ def test_scoring_and_decoding_stay_in_the_jvm(spark, sf_small):
     for df in (models.price_trips(spark, sf_small), feed.decode_trip_messages(spark, sf_small)):
         text = formatted(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_grouped_reports_combine_before_the_shuffle(spark, sf_small):
+    for df in (
+        analysis.zone_pair_demand(spark, sf_small),
+        analysis.approx_distance_median_by_zone(spark, sf_small),
+        analysis.duplicate_trip_audit(spark, sf_small),
+        analysis.unmatched_zone_trips(spark, sf_small),
+    ):
+        text = formatted(df)
+        assert "partial_" in text, text[:2000]
+
+
+def test_small_backfill_filters_loaded_trips_without_a_shuffle(spark, sf_small):
+    text = formatted(analysis.backfill_overlap(spark, sf_small))
+    assert "BroadcastHashJoin LeftSemi" in text

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripfare.operators.joins import MAX_BROADCAST_ROWS, is_small
 from tripfare.sources.schemas import TRIP_COLUMNS
 
 
@@ -28,18 +29,28 @@ def duplicate_trip_audit(trips: DataFrame) -> DataFrame:
     )
 
 
-def backfill_overlap(loaded: DataFrame, backfill: DataFrame) -> DataFrame:
+def backfill_overlap(
+    loaded: DataFrame, backfill: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Per pickup month of the backfill: its rows, rows already loaded, new rows.
 
     A backfill row is already loaded when a loaded row has all 18 declared
-    values equal (nulls equal).  Both sides are first reduced to one row per
-    distinct record (partial aggregation collapses repeats inside each task),
-    so however often one record repeats, it meets the join once and the
-    left join cannot multiply rows.
+    values equal (nulls equal).  The backfill is first reduced to one row per
+    distinct record with its count (partial aggregation collapses repeats
+    inside each task), so however often one record repeats, it meets the
+    join once.  When those records pass the size check they are broadcast
+    and filter the loaded trips in place (a semi-join with no shuffle of the
+    large side); only the matching loaded records are then deduplicated.
+    Otherwise both sides are deduplicated and joined by a shuffle.
     """
     keys = list(TRIP_COLUMNS)
-    loaded_records = loaded.select(*keys).distinct().withColumn("present", F.lit(True))
     backfill_records = backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    if is_small(backfill_records, max_broadcast_rows):
+        probe = F.broadcast(backfill_records.select(*keys))
+        candidates = loaded.join(probe, [loaded[c].eqNullSafe(probe[c]) for c in keys], "left_semi")
+    else:
+        candidates = loaded
+    loaded_records = candidates.select(*keys).distinct().withColumn("present", F.lit(True))
     cond = [backfill_records[c].eqNullSafe(loaded_records[c]) for c in keys]
     flagged = backfill_records.join(loaded_records, cond, "left")
     return flagged.groupBy(
