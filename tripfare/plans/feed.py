@@ -119,12 +119,12 @@ def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decode_sql() -> str:
     """The decode rules of :mod:`tripfare.streaming.decode` in DuckDB SQL."""
     from tripfare.sources.schemas import TRIP_COLUMNS
-    from tripfare.streaming.decode import DATETIME_FORM, DECIMAL_FORM, INTEGER_FORM, _kind
+    from tripfare.streaming.decode import DATETIME_FORM, DECIMAL_FORM, INTEGER_FORM, field_kind
 
     typed, ok = [], {}
     for i, name in enumerate(TRIP_COLUMNS, start=1):
         f = f"f[{i}]"
-        kind = _kind(name)
+        kind = field_kind(name)
         if kind == "text":
             typed.append(f"CASE WHEN {f} = '' THEN NULL ELSE {f} END AS {name}")
             ok[name] = "true"

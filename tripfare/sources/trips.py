@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripfare.sources.schemas import (
     INT_TRIP_COLUMNS,
@@ -75,12 +76,12 @@ def read_trips_csv(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path if isinstance(path, str) else list(path))
     )
-    return raw.select(
-        *[
-            F.col(c).try_cast("int").alias(c) if c in INT_TRIP_COLUMNS else F.col(c)
-            for c in TRIP_COLUMNS
-        ]
-    )
+    return raw.select(*_narrowed())
+
+
+def _narrowed() -> list[Column]:
+    """Integer fields parsed as doubles, narrowed to the declared int type."""
+    return [F.col(c).try_cast("int").alias(c) if c in INT_TRIP_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
 
 
 def export_trips_csv(
@@ -110,8 +111,6 @@ def export_trips_csv(
 
 def read_trip_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export written by :func:`export_trips_csv`, keeping ``month``."""
-    from pyspark.sql import types as T
-
     schema = T.StructType(list(TRIP_TEXT_SCHEMA.fields) + [T.StructField("month", T.StringType())])
     raw = (
         spark.read.schema(schema)
@@ -119,10 +118,4 @@ def read_trip_export(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampNTZFormat", WIRE_TIMESTAMP_FORMAT)
         .csv(path)
     )
-    return raw.select(
-        *[
-            F.col(c).try_cast("int").alias(c) if c in INT_TRIP_COLUMNS else F.col(c)
-            for c in TRIP_COLUMNS
-        ],
-        "month",
-    )
+    return raw.select(*_narrowed(), "month")

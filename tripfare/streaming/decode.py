@@ -43,7 +43,8 @@ DECIMAL_PATTERN = whole(DECIMAL_FORM)
 _INT_MAX = 2147483647.0
 
 
-def _kind(name: str) -> str:
+def field_kind(name: str) -> str:
+    """The type class of a trip field: "int", "time", "text" or "decimal"."""
     if name in INT_TRIP_COLUMNS:
         return "int"
     if name in TIME_TRIP_COLUMNS:
@@ -72,7 +73,7 @@ def _line_pattern() -> str:
         if name in ("tpep_pickup_datetime", "trip_distance"):
             parts.append("[^,]*")
         else:
-            parts.append(f"(?:{_FORMS[_kind(name)]})?")
+            parts.append(f"(?:{_FORMS[field_kind(name)]})?")
     return whole(",".join(parts))
 
 
@@ -107,7 +108,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     names = list(TRIP_COLUMNS)
     texts = [F.try_element_at(F.col("_fields"), F.lit(i + 1)) for i in range(N_FIELDS)]
     pickup_text, distance_text = texts[1], texts[4]
-    typed = [_typed(texts[i], _kind(name)).alias(name) for i, name in enumerate(names)]
+    typed = [_typed(texts[i], field_kind(name)).alias(name) for i, name in enumerate(names)]
     staged = split.select(
         "message_id",
         "value",
