@@ -19,4 +19,4 @@ Layout:
 * ``tripfare.plans``     - runnable jobs over a folder of trip tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tripfare import __version__
+
 # Settings every job relies on: wall-clock times are rendered in UTC, adaptive
 # execution may coalesce shuffle partitions and split skewed join partitions.
 JOB_CONFIG = {
@@ -81,8 +83,12 @@ def input_tag(data_dir: str) -> str:
 
 
 def stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The fixed output folder of ``job`` over ``data_dir``; reruns replace it."""
-    return f"{work_root(spark)}/tripfare/{job}/{input_tag(data_dir)}"
+    """The fixed output folder of ``job`` over ``data_dir``; reruns replace it.
+
+    The folder is versioned with the library, so outputs stored by an
+    earlier version (whose models or splits may differ) are never reused.
+    """
+    return f"{work_root(spark)}/tripfare/v{__version__}/{job}/{input_tag(data_dir)}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
