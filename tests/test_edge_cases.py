@@ -296,3 +296,12 @@ def test_full_model_quotes_tolerate_unseen_and_null(spark):
     got = {r.request_id: r.prediction for r in pricing.price_quotes_full(model, quotes).collect()}
     assert got[1] is not None and got[1] == got[2]
     assert got[3] is None and got[4] is None
+
+
+def test_command_line_resolves_jobs():
+    from tripfare.__main__ import resolve
+    from tripfare.plans import analysis
+
+    assert resolve("analysis.weekday_median") is analysis.weekday_median
+    with pytest.raises(SystemExit):
+        resolve("analysis.no_such_job")
