@@ -1,7 +1,8 @@
 """Run one job over a trip data folder from the command line.
 
-    spark-submit -m tripfare analysis.weekday_median /data/trips --show
-    python -m tripfare retrain.run_daily_retrain /data/trips --out /data/out/predictions
+    python -m tripfare analysis.weekday_median /data/trips --show
+    spark-submit --py-files tripfare.zip tripfare/__main__.py \
+        retrain.run_daily_retrain /data/trips --out /data/out/predictions
 
 ``JOB`` is ``module.function`` of :mod:`tripfare.plans` (``analysis``,
 ``models``, ``retrain``, ``feed``).  The result is written as Parquet to
