@@ -10,7 +10,7 @@ Rejected messages go to their own sink with their own checkpoint.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -105,15 +105,21 @@ def start_live_pricing(
 
     The model is loaded once here; its coefficients travel inside the query
     plan to the executors.  Restarting with the same ``paths`` resumes from
-    the checkpoints without loss or duplicates.
+    the checkpoints without loss or duplicates.  Each query reads the whole
+    feed: on a broker the price query consumes as the source's group and the
+    rejects query as its own group (``<group>-rejects``), since two running
+    queries sharing a consumer group would each see only part of the topic.
     """
     model = load_model(model_path)
     parsed = parse_messages(read_trip_stream(spark, source))
     prices = write_price_stream(
         score_trip_stream(model, accepted(parsed)), paths.prices, paths.price_checkpoint, trigger
     )
+    reject_source = source
+    if isinstance(source, TopicSource):
+        reject_source = replace(source, group_id=f"{source.group_id}-rejects")
     rejects = _trigger(
-        rejected(parsed)
+        rejected(parse_messages(read_trip_stream(spark, reject_source)))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", paths.rejects)
