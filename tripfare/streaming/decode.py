@@ -114,7 +114,8 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         "value",
         *keep,
         F.size("_fields").alias("_n"),
-        F.col("_body").rlike(LINE_PATTERN).alias("_forms_ok"),
+        # Lines of the wrong width are rejected anyway; long junk never meets the pattern.
+        F.when(F.size("_fields") == N_FIELDS, F.col("_body").rlike(LINE_PATTERN)).alias("_forms_ok"),
         pickup_text.rlike(DATETIME_PATTERN).alias("_pickup_form"),
         distance_text.rlike(DECIMAL_PATTERN).alias("_distance_form"),
         *[(texts[i] == F.lit("")).alias(f"_e{i}") for i in range(N_FIELDS)],
