@@ -47,7 +47,12 @@ def fit_distance_model(rows: DataFrame, max_iter: int = 50) -> PipelineModel:
 
 
 def _fit_persisted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
-    """Fit a multi-pass pipeline (indexer, scaler, regression) over persisted rows."""
+    """Fit a multi-pass pipeline (indexer, scaler, regression) over persisted rows.
+
+    Rows the caller has already persisted are used as they are.
+    """
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+        return pipeline.fit(rows)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(rows)

@@ -299,26 +299,22 @@ def distance_fare_study(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
 def full_feature_fare_study(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Model rows, 80/20 split, full features fitted on train, least squares, training fit.
 
-    Split sizes and training statistics come from one aggregate over the
-    scored rows.
+    The split table is persisted once and serves the split sizes, the fit's
+    passes and the training statistics; test rows are counted, never scored.
     """
-    rows = sampling.split_train_test(_model_rows(spark, data_dir), seed=seed)
-    train = rows.where(F.col("split") == "train").drop("split")
-    model = regression.fit_full_model(train)
-    is_train = F.col("split") == "train"
-    resid = F.col("total_amount") - F.col("prediction")
-    agg = model.transform(rows).agg(
-        F.count_if(is_train).alias("train_rows"),
-        F.count_if(~is_train).alias("test_rows"),
-        F.avg(F.when(is_train, resid * resid)).alias("mse"),
-        F.var_pop(F.when(is_train, F.col("total_amount"))).alias("var_y"),
-    )
-    return agg.select(
-        "train_rows",
-        "test_rows",
-        F.sqrt("mse").alias("train_rmse"),
-        (F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("train_r2"),
-    )
+    from pyspark import StorageLevel
+
+    rows = sampling.split_train_test(_model_rows(spark, data_dir), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+        train = rows.where(F.col("split") == "train").drop("split")
+        model = regression.fit_full_model(train)
+        stats = regression.fit_statistics(model.transform(train)).first()
+    finally:
+        rows.unpersist()
+    schema = "train_rows bigint, test_rows bigint, train_rmse double, train_r2 double"
+    values = (sizes.get("train", 0), sizes.get("test", 0), stats["rmse"], stats["r2"])
+    return spark.createDataFrame([values], schema)
 
 
 def split_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24) -> DataFrame:
