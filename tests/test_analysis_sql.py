@@ -22,6 +22,7 @@ EXACT = [
     "duplicate_trip_audit",
     "backfill_overlap",
     "trip_duration_audit",
+    "fare_component_audit",
     "profile_raw_columns",
     "profile_clean_table",
     "trips_by_day",

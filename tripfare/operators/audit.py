@@ -70,3 +70,32 @@ def trip_duration_audit(trips: DataFrame, max_hours: int = 24) -> DataFrame:
         F.count_if(seconds < 0).alias("dropoff_before_pickup"),
         F.count_if(seconds > max_hours * 3600).alias("longer_than_a_day"),
     )
+
+
+# Fare parts that add up to the amount charged.
+FARE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
+
+def fare_component_audit(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per pickup month: trips, totals that differ from the sum of their parts
+    (missing parts count as 0) by more than ``tolerance``, negative totals
+    (refunds) and zero totals.  One scan, combined map-side."""
+    parts = None
+    for c in FARE_PARTS:
+        term = F.coalesce(F.col(c), F.lit(0.0))
+        parts = term if parts is None else parts + term
+    gap = F.abs(F.col("total_amount") - parts)
+    return trips.groupBy(F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(gap > F.lit(tolerance)).alias("mismatched_total"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if(F.col("total_amount") == 0).alias("zero_total"),
+    )

@@ -516,3 +516,27 @@ SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, CAST(count(*) AS BIGINT
          AS longer_than_a_day
 FROM trips GROUP BY 1"""
 )
+
+
+def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: totals that disagree with their fare parts, refunds, zero totals."""
+    return audit.fare_component_audit(common.trips(spark, data_dir))
+
+
+FARE_COMPONENT_AUDIT_SQL = (
+    _W
+    + TRIPS_SQL
+    + """,
+gaps AS (
+  SELECT tpep_pickup_datetime, total_amount,
+         abs(total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+             + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+             + coalesce(congestion_surcharge, 0))) AS gap
+  FROM trips
+)
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE gap > 0.01) AS BIGINT) AS mismatched_total,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_total,
+       CAST(count(*) FILTER (WHERE total_amount = 0) AS BIGINT) AS zero_total
+FROM gaps GROUP BY 1"""
+)
