@@ -305,3 +305,19 @@ def test_command_line_resolves_jobs():
     assert resolve("analysis.weekday_median") is analysis.weekday_median
     with pytest.raises(SystemExit):
         resolve("analysis.no_such_job")
+
+
+def test_date_bounds_do_not_depend_on_the_session_time_zone(spark, trips_of):
+    df = trips_of([
+        {"tpep_pickup_datetime": dt.datetime(2021, 1, 1, 0, 0, 0)},
+        {"tpep_pickup_datetime": dt.datetime(2020, 12, 31, 23, 59, 59)},
+        {"tpep_pickup_datetime": dt.datetime(2021, 12, 31, 23, 59, 59)},
+        {"tpep_pickup_datetime": dt.datetime(2022, 1, 1, 0, 0, 0)},
+    ])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert cleaning.clean_trips(df, "analysis").count() == 2, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

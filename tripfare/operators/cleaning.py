@@ -61,8 +61,9 @@ def _between(c: Column, low, high) -> Column | None:
 
 def _date_rule(pickup: Column, start: dt.date, end: dt.date, is_timestamp: bool) -> Column:
     if is_timestamp:
-        lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-        hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+        # Wall-clock bounds from text: the same in every session time zone.
+        lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{end.isoformat()} 00:00:00").cast("timestamp_ntz")
     else:
         lo, hi = F.lit(start), F.lit(end)
     return (pickup >= lo) & (pickup < hi)
