@@ -34,8 +34,12 @@ def weekday_ordinal(d: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
-    """Midnight of the first day of the month, as a wall-clock timestamp."""
-    return F.date_trunc("month", _col(d)).cast("timestamp_ntz")
+    """Midnight of the first day of the month, as a wall-clock timestamp.
+
+    Truncating the date and widening it keeps the result independent of the
+    session time zone.
+    """
+    return F.trunc(F.to_date(_col(d)), "month").cast("timestamp_ntz")
 
 
 def month_label(d: Column | str) -> Column:
