@@ -112,7 +112,10 @@ def best_params(grid_scores: DataFrame) -> DataFrame:
 
 
 def mark_best(grid_scores: DataFrame) -> DataFrame:
-    """Grid scores plus ``best``, true on exactly the :func:`best_params` row."""
+    """Grid scores plus ``best``, true on exactly the :func:`best_params` row.
+
+    The ranking window spans the whole table: one row per grid point.
+    """
     from pyspark.sql import Window
 
     order = Window.orderBy(F.col("rmse").asc(), F.col("alpha").asc(), F.col("reg_param").asc())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfare.operators import approx, audit, cleaning, enrich, profiling, reports
 from tripfare.plans import common
-from tripfare.plans.common import _TRIP_SELECT as _TRIP_SELECT_SQL
+from tripfare.plans.common import TRIP_SELECT_SQL
 from tripfare.plans.common import CLEAN_TRIPS_SQL, CLEANED_SQL, ENRICHED_SQL, TRIPS_SQL
 
 _W = "WITH "
@@ -483,8 +483,8 @@ _ALL_COLUMNS = (
 )
 
 BACKFILL_OVERLAP_SQL = (
-    "WITH loaded AS (" + _TRIP_SELECT_SQL.format(table="taxi_trips") + "),\n"
-    "backfill AS (" + _TRIP_SELECT_SQL.format(table="trip_backfill") + "),\n"
+    "WITH loaded AS (" + TRIP_SELECT_SQL.format(table="taxi_trips") + "),\n"
+    "backfill AS (" + TRIP_SELECT_SQL.format(table="trip_backfill") + "),\n"
     f"""records AS (SELECT {_ALL_COLUMNS}, count(*) AS n FROM backfill GROUP BY ALL),
 flagged AS (
   SELECT r.tpep_pickup_datetime, r.n,

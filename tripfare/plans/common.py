@@ -34,7 +34,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_analysis(enriched(spark, data_dir))
 
 
-_TRIP_SELECT = """
+TRIP_SELECT_SQL = """
   SELECT CAST(VendorID AS INTEGER) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
          CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
          CAST(RatecodeID AS INTEGER) AS RatecodeID, store_and_fwd_flag,
@@ -46,9 +46,9 @@ _TRIP_SELECT = """
 # All trip rows with the declared types.
 TRIPS_SQL = (
     "trips AS ("
-    + _TRIP_SELECT.format(table="taxi_trips")
+    + TRIP_SELECT_SQL.format(table="taxi_trips")
     + "\n  UNION ALL"
-    + _TRIP_SELECT.format(table="trip_backfill")
+    + TRIP_SELECT_SQL.format(table="trip_backfill")
     + "\n)"
 )
 
