@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfare.ml.regression import load_model, save_model
 from tripfare.plans import common, models
-from tripfare.plans.models import JANUARY_2021, SERVING_COEF_SQL
+from tripfare.plans.models import JANUARY_2021, SERVING_COEF_SQL, serving_price_sql
 from tripfare.operators.cleaning import pickups_between
 from tripfare.session import fresh_dir, stable_dir
 from tripfare.sources import catalog
@@ -183,8 +183,8 @@ PRICED_MESSAGES_SQL = (
     + DECODE_SQL
     + """
 SELECT message_id, pickup_ts, trip_distance, CAST(hour(pickup_ts) AS INTEGER) AS trip_hour,
-       b0 + b_hour * hour(pickup_ts) + b_distance * trip_distance AS expected_price
-FROM decoded, serving"""
+       {price} AS expected_price
+FROM decoded""".replace("{price}", serving_price_sql("hour(pickup_ts)", "trip_distance"))
 )
 SCORE_TRIP_STREAM_SQL = PRICED_MESSAGES_SQL
 WRITE_PRICE_STREAM_SQL = PRICED_MESSAGES_SQL

@@ -71,10 +71,13 @@ s AS (
          stddev_samp(pickup_time) AS st FROM model_table
 )
 SELECT passenger_count, trip_distance, pickup_time,
-       CASE WHEN sp = 0 THEN 0.0 ELSE passenger_count / sp END AS scaled_passenger_count,
-       CASE WHEN sd = 0 THEN 0.0 ELSE trip_distance / sd END AS scaled_trip_distance,
-       CASE WHEN st = 0 THEN 0.0 ELSE pickup_time / st END AS scaled_pickup_time
-FROM model_table, s"""
+       CASE WHEN (SELECT sp FROM s) = 0 THEN 0.0 ELSE passenger_count / (SELECT sp FROM s) END
+         AS scaled_passenger_count,
+       CASE WHEN (SELECT sd FROM s) = 0 THEN 0.0 ELSE trip_distance / (SELECT sd FROM s) END
+         AS scaled_trip_distance,
+       CASE WHEN (SELECT st FROM s) = 0 THEN 0.0 ELSE pickup_time / (SELECT st FROM s) END
+         AS scaled_pickup_time
+FROM model_table"""
 )
 
 
@@ -107,12 +110,13 @@ FIT_DISTANCE_MODEL_SQL = (
     + BASELINE_ROWS_SQL
     + """,
 coef AS (SELECT regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope FROM baseline),
-fit AS (
-  SELECT avg((y - intercept - slope * x) * (y - intercept - slope * x)) AS mse, var_pop(y) AS var_y,
-         CAST(count(*) AS BIGINT) AS rows
-  FROM baseline, coef
-)
-SELECT intercept, slope, 1 - mse / var_y AS r2, sqrt(mse) AS rmse, rows FROM coef, fit"""
+resid AS (
+  SELECT y, y - (SELECT intercept FROM coef) - (SELECT slope FROM coef) * x AS r FROM baseline
+),
+fit AS (SELECT avg(r * r) AS mse, var_pop(y) AS var_y, CAST(count(*) AS BIGINT) AS rows FROM resid)
+SELECT (SELECT intercept FROM coef) AS intercept, (SELECT slope FROM coef) AS slope,
+       1 - mse / var_y AS r2, sqrt(mse) AS rmse, rows
+FROM fit"""
 )
 
 
@@ -175,6 +179,14 @@ serving AS (
 FIT_SERVING_MODEL_SQL = _W + SERVING_COEF_SQL + "\nSELECT b0, b_hour, b_distance, rows FROM serving"
 
 
+def serving_price_sql(hour: str, distance: str) -> str:
+    """The serving model's price of ``hour`` and ``distance`` over the one-row ``serving`` table."""
+    return (
+        f"((SELECT b0 FROM serving) + (SELECT b_hour FROM serving) * {hour}"
+        f" + (SELECT b_distance FROM serving) * {distance})"
+    )
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     model = serving_model(spark, data_dir)
     held_out = serving_rows(spark, data_dir, JANUARY_2021)
@@ -186,14 +198,14 @@ HOLDOUT_METRICS_SQL = (
     + SERVING_COEF_SQL
     + """,
 held AS (
-  SELECT total_amount - (b0 + b_hour * trip_hour + b_distance * trip_distance) AS r, total_amount
-  FROM serving_rows, serving
+  SELECT total_amount - {price} AS r, total_amount
+  FROM serving_rows
   WHERE tpep_pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
     AND tpep_pickup_datetime < TIMESTAMP '2021-02-01 00:00:00'
 )
 SELECT CAST(count(*) AS BIGINT) AS rows, avg(r * r) AS mse, sqrt(avg(r * r)) AS rmse,
        1 - avg(r * r) / var_pop(total_amount) AS r2
-FROM held"""
+FROM held""".replace("{price}", serving_price_sql("trip_hour", "trip_distance"))
 )
 
 
@@ -215,9 +227,9 @@ MODEL_ROUND_TRIP_SQL = (
     + SERVING_COEF_SQL
     + """
 SELECT trip_hour, trip_distance, total_amount,
-       b0 + b_hour * trip_hour + b_distance * trip_distance AS prediction_before,
-       b0 + b_hour * trip_hour + b_distance * trip_distance AS prediction_after
-FROM serving_rows, serving"""
+       {price} AS prediction_before,
+       {price} AS prediction_after
+FROM serving_rows""".replace("{price}", serving_price_sql("trip_hour", "trip_distance"))
 )
 
 
@@ -231,8 +243,8 @@ PRICE_TRIPS_SQL = (
     + """
 SELECT tpep_pickup_datetime AS pickup_ts, trip_distance,
        CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
-       b0 + b_hour * hour(tpep_pickup_datetime) + b_distance * trip_distance AS expected_price
-FROM trips, serving"""
+       {price} AS expected_price
+FROM trips""".replace("{price}", serving_price_sql("hour(tpep_pickup_datetime)", "trip_distance"))
 )
 
 
@@ -245,8 +257,8 @@ QUOTE_REQUEST_PRICING_SQL = (
     + SERVING_COEF_SQL
     + """
 SELECT request_id, CAST(hour(coalesce(pickup_at, requested_at)) AS INTEGER) AS trip_hour, trip_distance,
-       b0 + b_hour * hour(coalesce(pickup_at, requested_at)) + b_distance * trip_distance AS expected_price
-FROM quote_requests, serving"""
+       {price} AS expected_price
+FROM quote_requests""".replace("{price}", serving_price_sql("hour(coalesce(pickup_at, requested_at))", "trip_distance"))
 )
 
 
