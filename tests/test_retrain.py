@@ -39,3 +39,15 @@ def test_train_step_uses_defaults_without_stored_params(spark, sf_small, tmp_pat
     retrain.prepare_splits(common.trips(spark, sf_small), store)
     assert tuning.load_params(spark, store.params) == tuning.DEFAULT_PARAMS
     assert retrain.train(spark, store).count() == retrain.read_split(spark, store, "test").count()
+
+
+def test_test_split_metrics_match_the_predictions(spark, sf_small):
+    import numpy as np
+    import pytest
+
+    metrics = retrain.test_split_metrics(spark, sf_small).first()
+    scored = retrain.predict_test(spark, sf_small).toPandas()
+    resid = scored.total_amount - scored.prediction
+    assert metrics.rows == len(scored)
+    assert metrics.mse == pytest.approx(np.mean(resid**2), rel=1e-9)
+    assert metrics.r2 == pytest.approx(1 - np.sum(resid**2) / np.sum((scored.total_amount - scored.total_amount.mean()) ** 2), rel=1e-9)

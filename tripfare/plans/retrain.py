@@ -196,3 +196,15 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     best = tuning.best_params(cross_validate_grid(spark, data_dir))
     tuning.store_params(best, store_for(spark, data_dir).params)
     return best
+
+
+def test_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the saved fare model: rows, MSE, RMSE and R squared on the test split.
+
+    The training step reports fit on its own rows; this scores the rows the
+    model never saw, with the stored model, in one aggregate.
+    """
+    store = _ensure_model(spark, data_dir)
+    model = regression.load_model(store.model)
+    scored = model.transform(read_split(spark, store, "test"))
+    return regression.fit_statistics(scored).select("rows", "mse", "rmse", "r2")
