@@ -60,13 +60,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir``.
 
     When the session names none, a private folder is created and registered
-    as the checkpoint folder.  That fallback suits a single machine only; on
-    a cluster ``spark.checkpoint.dir`` must name storage every executor sees.
+    as the checkpoint folder, on a local master only; on a cluster the
+    setting must name storage every executor sees, and its absence is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to storage shared by all executors; "
+                "jobs keep splits, models and stream checkpoints there"
+            )
         root = tempfile.mkdtemp(prefix="tripfare-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
