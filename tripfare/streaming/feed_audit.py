@@ -12,11 +12,15 @@ messages:
   of an earlier offset in its partition.  Offsets are cut into blocks of
   ``block_size``: the latest pickup of every earlier block comes from a
   running maximum over per-block maxima (one row per block), and the running
-  maximum inside a block is a window over at most ``block_size`` rows.
+  maximum inside a block is a window over at most ``block_size`` rows.  By
+  default the block size is about the square root of the largest offset, so
+  both windows hold about sqrt(n) rows however long the feed grows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +72,16 @@ def _late(accepted: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def feed_delivery_audit(messages: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def block_size_for(messages: DataFrame, minimum: int = BLOCK_SIZE) -> int:
+    """About the square root of the largest offset, and at least ``minimum``."""
+    top = messages.agg(F.max("message_offset").alias("top")).first()["top"]
+    return max(minimum, math.isqrt(int(top or 0) + 1) + 1)
+
+
+def feed_delivery_audit(messages: DataFrame, block_size: int | None = None) -> DataFrame:
     """Per topic partition: messages, accepted, rejected, redelivered and late messages."""
+    if block_size is None:
+        block_size = block_size_for(messages)
     tagged = parse_messages(messages, keep=("topic_partition", "message_offset")).select(
         "topic_partition", "message_offset", "reason", "pickup_ts"
     )
