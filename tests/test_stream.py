@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tripfare.plans import feed, models
+from tripfare.plans import feed
 from tripfare.sources import catalog
 from tripfare.streaming import decode
 from tripfare.streaming import pricing as live
@@ -74,4 +74,3 @@ def test_text_folder_source_yields_values(spark, sf_small, tmp_path):
     q = stream.writeStream.format("memory").queryName("text_feed").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("text_feed").where(F.col("value").isNotNull()).count() == 50
-    assert models is not None
