@@ -1,0 +1 @@
+"""Fare models on Spark ML: feature preparation, regressions, tuning and pricing."""

@@ -1,0 +1 @@
+"""The trip feed: sources, message decoding, live pricing, publishing and audits."""
