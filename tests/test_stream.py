@@ -74,3 +74,14 @@ def test_text_folder_source_yields_values(spark, sf_small, tmp_path):
     q = stream.writeStream.format("memory").queryName("text_feed").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("text_feed").where(F.col("value").isNotNull()).count() == 50
+
+
+def test_rejects_query_consumes_under_its_own_group():
+    from tripfare.streaming.source import CONSUMER_GROUP, TRIP_TOPIC, TopicSource
+
+    source = TopicSource(bootstrap_servers="broker:9092")
+    assert (source.topic, source.group_id, source.starting_offsets) == (TRIP_TOPIC, CONSUMER_GROUP, "latest")
+    other = live.rejects_source(source)
+    assert other.topic == source.topic and other.group_id != source.group_id
+    folder = FolderSource("/data/feed")
+    assert live.rejects_source(folder) is folder

@@ -94,6 +94,13 @@ class PricingPaths:
         return f"{self.root}/checkpoints/rejects"
 
 
+def rejects_source(source: TopicSource | FolderSource) -> TopicSource | FolderSource:
+    """The source of the rejects query: on a broker, the same topic under its own group."""
+    if isinstance(source, TopicSource):
+        return replace(source, group_id=f"{source.group_id}-rejects")
+    return source
+
+
 def start_live_pricing(
     spark: SparkSession,
     source: TopicSource | FolderSource,
@@ -115,11 +122,8 @@ def start_live_pricing(
     prices = write_price_stream(
         score_trip_stream(model, accepted(parsed)), paths.prices, paths.price_checkpoint, trigger
     )
-    reject_source = source
-    if isinstance(source, TopicSource):
-        reject_source = replace(source, group_id=f"{source.group_id}-rejects")
     rejects = _trigger(
-        rejected(parse_messages(read_trip_stream(spark, reject_source)))
+        rejected(parse_messages(read_trip_stream(spark, rejects_source(source))))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", paths.rejects)
