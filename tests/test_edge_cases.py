@@ -321,3 +321,15 @@ def test_date_bounds_do_not_depend_on_the_session_time_zone(spark, trips_of):
             assert cleaning.clean_trips(df, "analysis").count() == 2, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_one_folder_with_files_of_different_types(spark, tmp_path):
+    folder = tmp_path / "trips"
+    a = spark.createDataFrame([(1, 1.0, 10)], "VendorID long, passenger_count double, PULocationID long")
+    b = spark.createDataFrame([(2, 3, 20, 1.5)], "VendorID int, passenger_count long, PULocationID int, airport_fee double")
+    a.coalesce(1).write.parquet(str(folder / "month=01"))
+    b.coalesce(1).write.parquet(str(folder / "month=02"))
+    df = load_trips(spark, str(folder))
+    assert df.schema == TRIP_SCHEMA
+    got = sorted((r.VendorID, r.passenger_count, r.PULocationID) for r in df.collect())
+    assert got == [(1, 1, 10), (2, 3, 20)]

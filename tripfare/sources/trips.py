@@ -46,15 +46,53 @@ def conform_trips(df: DataFrame) -> DataFrame:
     return df.select(*[_declared(df, c) for c in TRIP_COLUMNS])
 
 
+def _parquet_files(spark: SparkSession, folder: str) -> list[str] | None:
+    """Data files below ``folder``, or None when ``folder`` is not a folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return None
+    files, listing = [], fs.listFiles(root, True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        name = path.getName()
+        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
+            files.append(path.toString())
+    return files
+
+
+def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan per group of files that store the same physical schema.
+
+    A path whose file schemas merge (the usual case, footers read in
+    parallel by Spark) is one scan.  Only when stored types conflict are the
+    files grouped by their footer schemas, one scan per group.
+    """
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(path)]
+    except Exception:
+        files = _parquet_files(spark, path)
+        if not files:
+            raise
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        # Footer-only read: the schema comes from the file's metadata.
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+    return [spark.read.parquet(*group) for group in groups.values()]
+
+
 def load_trips(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read trip Parquet files whose physical column types may differ.
 
-    ``paths`` are files, folders or globs; each is scanned separately (files
-    inside one path must share their types) and all are unioned, repeats kept.
+    ``paths`` are files, folders or globs.  Files of a folder are grouped by
+    the schema stored in their footers; every group (and every other path)
+    is scanned on its own, cast to the declared schema, and all scans are
+    unioned, repeats kept.
     """
     if isinstance(paths, str):
         paths = [paths]
-    frames = [conform_trips(spark.read.parquet(p)) for p in paths]
+    frames = [conform_trips(scan) for p in paths for scan in _scans(spark, p)]
     if not frames:
         raise ValueError("no trip paths given")
     out = frames[0]
