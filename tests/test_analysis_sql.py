@@ -32,6 +32,8 @@ EXACT = [
     "hourly_weekday_demand",
     "zone_pair_demand",
     "borough_daily_trips",
+    "service_zone_demand",
+    "tip_share_by_payment",
 ]
 ORDERED = ["trips_by_month", "weekday_median"]
 

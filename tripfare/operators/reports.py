@@ -167,3 +167,46 @@ def early_pickups(enriched: DataFrame, before: dt.date | str = "2020-12-31") ->
 def split_counts(splits: DataFrame) -> DataFrame:
     """Rows per split."""
     return splits.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def service_zone_demand(
+    cleaned_trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Trips, mean total and mean distance per pickup service class (Airports, ...).
+
+    Null when the pickup id has no zone or its zone has no service class.
+    The lookup is a size-checked broadcast; the aggregate combines map-side.
+    """
+    classes = lookup_side(
+        unique_lookup(zones, "service_zone").select(
+            F.col("LocationID").alias("_pu"), F.col("service_zone")
+        ),
+        max_broadcast_rows,
+    )
+    return (
+        cleaned_trips.join(classes, cleaned_trips["PULocationID"] == classes["_pu"], "left")
+        .groupBy("service_zone")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("total_amount").alias("mean_total_amount"),
+            F.avg("trip_distance").alias("mean_trip_distance"),
+        )
+    )
+
+
+def tip_share_by_payment(cleaned: DataFrame) -> DataFrame:
+    """Per payment code: trips, share of trips with a tip, mean tip, and mean tip per fare dollar
+    over trips with a positive fare."""
+    return cleaned.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.count_if(F.col("tip_amount") > 0) / F.count(F.lit(1))).alias("tipped_share"),
+        F.avg("tip_amount").alias("mean_tip_amount"),
+        F.avg(F.when(F.col("fare_amount") > 0, F.col("tip_amount") / F.col("fare_amount"))).alias("mean_tip_rate"),
+    ).select(
+        "payment_type",
+        payment_label("payment_type").alias("payment_label"),
+        "trips",
+        "tipped_share",
+        "mean_tip_amount",
+        "mean_tip_rate",
+    )

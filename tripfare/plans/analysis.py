@@ -540,3 +540,36 @@ SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, CAST(count(*) AS BIGINT
        CAST(count(*) FILTER (WHERE total_amount = 0) AS BIGINT) AS zero_total
 FROM gaps GROUP BY 1"""
 )
+
+
+def service_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned-trip demand per pickup service class."""
+    return reports.service_zone_demand(_clean_trips(spark, data_dir), common.zones(spark, data_dir))
+
+
+SERVICE_ZONE_DEMAND_SQL = (
+    _W
+    + CLEAN_TRIPS_SQL
+    + """
+SELECT z.service_zone, CAST(count(*) AS BIGINT) AS trips, avg(t.total_amount) AS mean_total_amount,
+       avg(t.trip_distance) AS mean_trip_distance
+FROM clean_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY z.service_zone"""
+)
+
+
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping per payment code on cleaned trips."""
+    return reports.tip_share_by_payment(common.cleaned(spark, data_dir))
+
+
+TIP_SHARE_BY_PAYMENT_SQL = (
+    _W
+    + CLEANED_SQL
+    + f"""
+SELECT payment_type, {_LABEL_SQL} AS payment_label, CAST(count(*) AS BIGINT) AS trips,
+       count(*) FILTER (WHERE tip_amount > 0) / count(*) AS tipped_share,
+       avg(tip_amount) AS mean_tip_amount,
+       avg(CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount END) AS mean_tip_rate
+FROM cleaned GROUP BY payment_type"""
+)
