@@ -17,12 +17,8 @@ RAW_PROFILE_COLUMNS = ("total_amount", "trip_distance", "passenger_count")
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS) -> DataFrame:
-    """One row per column: ``column, count, mean, stddev, min, max``.
-
-    Nulls are ignored; ``stddev`` divides by ``count - 1`` and is null below
-    two values.
-    """
+def profile_aggregates(columns: Sequence[str] = RAW_PROFILE_COLUMNS) -> list:
+    """The five aggregates of every profiled column, named for :func:`unpivot_profile`."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -33,7 +29,11 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS)
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def unpivot_profile(wide: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS) -> DataFrame:
+    """One typed row per column from a row of :func:`profile_aggregates`."""
     rows = [
         F.struct(
             F.lit(c).alias("column"),
@@ -48,6 +48,15 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS)
     return wide.select(F.inline(F.array(*rows)))
 
 
+def profile_columns(df: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS) -> DataFrame:
+    """One row per column: ``column, count, mean, stddev, min, max``.
+
+    Nulls are ignored; ``stddev`` divides by ``count - 1`` and is null below
+    two values.
+    """
+    return unpivot_profile(df.agg(*profile_aggregates(columns)), columns)
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 

@@ -7,6 +7,7 @@ it states the same result in portable SQL over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripfare.operators import approx, audit, cleaning, enrich, profiling, reports
 from tripfare.plans import common
@@ -434,20 +435,60 @@ ANALYSIS_REPORTS = (
 def run_trip_analysis(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str) -> dict[str, str]:
     """The analysis job: views, audit, cleaning and reports, each report written as Parquet.
 
-    Reports are computed from the registered views, so the same tables are
-    open to ad-hoc SQL.  Returns the folder of each report.
+    Two scans of the trips feed all six reports.  Over the enriched rows, a
+    rollup by pickup month yields the monthly counts and, in its total row,
+    the column profile.  Over the cleaned rows, grouping sets by payment code
+    and by pickup date yield the payment statistics and the daily counts.
+    Both aggregates are small (a row per month, code or day) and are kept
+    in memory while the reports are derived from them.  Reports
+    read the registered views, so the same tables are open to ad-hoc SQL.
+    Returns the folder of each report.
     """
+    from tripfare.functions.calendar import month_start, weekday_name
+    from tripfare.functions.payments import payment_label
     from tripfare.operators.views import register_views
 
     register_views(spark, trips, zones)
     comb, cleaned = spark.table("comb"), spark.table("cleaned")
     paths = {name: f"{out_dir}/{name}" for name in ANALYSIS_REPORTS}
-    # Reports over the trips: one scan each, reading only the columns used.
-    profiling.profile_columns(comb).write.mode("overwrite").parquet(paths["profile_raw_columns"])
-    reports.trips_by_month(comb).write.mode("overwrite").parquet(paths["trips_by_month"])
-    reports.payment_stats(cleaned).write.mode("overwrite").parquet(paths["payment_stats"])
-    reports.trips_by_day_weekday(cleaned).write.mode("overwrite").parquet(paths["trips_by_day_weekday"])
-    # Reports over the daily counts (one row per day) read the written table.
+
+    rolled = (
+        comb.withColumn("month", month_start("pickup_date"))
+        .rollup("month")
+        .agg(F.grouping("month").alias("_total"), F.count(F.lit(1)).alias("trips"), *profiling.profile_aggregates())
+        .persist()
+    )
+    profiling.unpivot_profile(rolled.where(F.col("_total") == 1)).write.mode("overwrite").parquet(
+        paths["profile_raw_columns"]
+    )
+    rolled.where(F.col("_total") == 0).select("month", "trips").orderBy(F.col("month").desc()).write.mode(
+        "overwrite"
+    ).parquet(paths["trips_by_month"])
+
+    sets = (
+        cleaned.groupingSets([["payment_type"], ["pickup_date"]], "payment_type", "pickup_date")
+        .agg(
+            F.grouping("payment_type").alias("_by_day"),
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").alias("mean_fare_amount"),
+            F.stddev_samp("fare_amount").alias("stdev_fare_amount"),
+        )
+        .persist()
+    )
+    sets.where(F.col("_by_day") == 0).select(
+        "payment_type",
+        payment_label("payment_type").alias("payment_label"),
+        "trips",
+        "mean_fare_amount",
+        "stdev_fare_amount",
+    ).write.mode("overwrite").parquet(paths["payment_stats"])
+    sets.where(F.col("_by_day") == 1).select(
+        "pickup_date", weekday_name("pickup_date").alias("day_of_week"), "trips"
+    ).write.mode("overwrite").parquet(paths["trips_by_day_weekday"])
+
+    rolled.unpersist()
+    sets.unpersist()
+
     daily = spark.read.parquet(paths["trips_by_day_weekday"])
     daily.select("pickup_date", "trips").write.mode("overwrite").parquet(paths["trips_by_day"])
     reports.weekday_median(daily).write.mode("overwrite").parquet(paths["weekday_median"])
