@@ -45,7 +45,9 @@ def backfill_overlap(
     """
     keys = list(TRIP_COLUMNS)
     backfill_records = backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    if is_small(backfill_records, max_broadcast_rows):
+    # Distinct records never outnumber rows: bounding the rows (a scan that
+    # stops after max + 1 rows) bounds what is broadcast.
+    if is_small(backfill, max_broadcast_rows):
         probe = F.broadcast(backfill_records.select(*keys))
         candidates = loaded.join(probe, [loaded[c].eqNullSafe(probe[c]) for c in keys], "left_semi")
     else:

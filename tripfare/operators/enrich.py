@@ -61,7 +61,7 @@ def enrich_zones(
     out, so the trip side is never shuffled.
     """
     names = unique_lookup(zones, "Zone")
-    small = is_small(names, max_broadcast_rows)
+    small = is_small(zones, max_broadcast_rows)
     pickup = lookup_side(
         names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone")), small=small
     )

@@ -17,7 +17,10 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows."""
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    Checking the raw table bounds any deduplicated lookup derived from it.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 

@@ -119,7 +119,7 @@ def zone_pair_demand(
         F.avg("trip_distance").alias("mean_trip_distance"),
     )
     names = unique_lookup(zones, "Zone")
-    small = is_small(names, max_broadcast_rows)
+    small = is_small(zones, max_broadcast_rows)
     pu = lookup_side(names.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone")), small=small)
     do = lookup_side(names.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone")), small=small)
     return (
