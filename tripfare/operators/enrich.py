@@ -84,7 +84,7 @@ def unmatched_zone_trips(
     """
     ids = lookup_side(
         zones.where(F.col("LocationID").isNotNull()).select("LocationID").distinct(),
-        max_broadcast_rows,
+        small=is_small(zones, max_broadcast_rows),
     )
     sides = trips.select(
         F.explode(

@@ -149,7 +149,7 @@ def borough_daily_trips(
         unique_lookup(zones, "Borough").select(
             F.col("LocationID").alias("_pu"), F.col("Borough").alias("borough")
         ),
-        max_broadcast_rows,
+        small=is_small(zones, max_broadcast_rows),
     )
     return (
         cleaned_trips.join(boroughs, cleaned_trips["PULocationID"] == boroughs["_pu"], "left")
@@ -181,7 +181,7 @@ def service_zone_demand(
         unique_lookup(zones, "service_zone").select(
             F.col("LocationID").alias("_pu"), F.col("service_zone")
         ),
-        max_broadcast_rows,
+        small=is_small(zones, max_broadcast_rows),
     )
     return (
         cleaned_trips.join(classes, cleaned_trips["PULocationID"] == classes["_pu"], "left")
