@@ -20,6 +20,7 @@ PLAN_MODULES = ("analysis", "models", "retrain", "feed")
 
 
 def resolve(job: str):
+    """The job function named ``module.function`` of the plans package."""
     module_name, _, function = job.partition(".")
     if module_name not in PLAN_MODULES or not function:
         raise SystemExit(f"unknown job {job!r}; use one of {', '.join(PLAN_MODULES)} followed by .name")
@@ -31,6 +32,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job over a data folder; write and/or show its result."""
     parser = argparse.ArgumentParser(prog="tripfare", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module.function of tripfare.plans, e.g. analysis.weekday_median")
     parser.add_argument("data_dir", help="folder holding the trip tables as Parquet")

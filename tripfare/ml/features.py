@@ -103,6 +103,7 @@ def category_labels(model: PipelineModel) -> dict[str, list[str]]:
 
 
 def numeric_stddevs(model: PipelineModel) -> list[float]:
+    """Sample standard deviations of the numeric features, from the fitted scaler."""
     from pyspark.ml.feature import StandardScalerModel
 
     return list(_stage(model, StandardScalerModel).std.toArray())

@@ -102,6 +102,7 @@ def what_if_fares(model: PipelineModel, scenarios: DataFrame) -> DataFrame:
 
 
 def what_if_table(spark: SparkSession, distances: Sequence[float] = WHAT_IF_DISTANCES) -> DataFrame:
+    """A one-column table of hypothetical trip distances."""
     schema = T.StructType([T.StructField("trip_distance", T.DoubleType())])
     return spark.createDataFrame([(float(d),) for d in distances], schema)
 

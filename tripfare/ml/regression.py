@@ -37,6 +37,7 @@ def _regression(max_iter: int = 100, alpha: float = 0.0, reg_param: float = 0.0)
 
 
 def regression_of(model: PipelineModel) -> LinearRegressionModel:
+    """The fitted regression stage of a model."""
     return model.stages[-1]
 
 
@@ -83,6 +84,7 @@ def fit_serving_model(rows: DataFrame) -> PipelineModel:
 
 
 def linear_terms(model: PipelineModel) -> tuple[float, list[float]]:
+    """``(intercept, coefficients)`` of a model's regression."""
     reg = regression_of(model)
     return float(reg.intercept), [float(x) for x in reg.coefficients.toArray()]
 

@@ -58,6 +58,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = RAW_PROFILE_COLUMNS)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 

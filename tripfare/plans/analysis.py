@@ -26,6 +26,7 @@ LOAD_TRIPS_SQL = _W + TRIPS_SQL + "\nSELECT * FROM trips"
 
 
 def trip_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup/drop-off dates and hours with the report columns, every trip row."""
     return enrich.trip_calendar(common.trips(spark, data_dir))
 
 
@@ -38,6 +39,7 @@ TRIP_CALENDAR_SQL = (
 
 
 def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar columns plus pickup and drop-off zone names, every trip row."""
     return common.enriched(spark, data_dir)
 
 
@@ -45,6 +47,7 @@ ENRICH_ZONES_SQL = _W + ENRICHED_SQL + "\nSELECT * FROM comb"
 
 
 def clean_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips passing the analysis profile."""
     return common.cleaned(spark, data_dir)
 
 
@@ -52,6 +55,7 @@ CLEAN_ANALYSIS_SQL = _W + CLEANED_SQL + "\nSELECT * FROM cleaned"
 
 
 def clean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance and total of trips passing the baseline profile."""
     return cleaning.clean_baseline(common.trips(spark, data_dir))
 
 
@@ -67,6 +71,7 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
 
 
 def clean_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips passing the model profile, all 18 columns."""
     return cleaning.clean_model(common.trips(spark, data_dir))
 
 
@@ -85,6 +90,7 @@ CLEAN_MODEL_SQL = _W + MODEL_ROWS_SQL + "\nSELECT * FROM model_rows"
 
 
 def clean_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup hour, distance and total of cheap, short trips."""
     return cleaning.clean_serving(common.trips(spark, data_dir))
 
 
@@ -101,6 +107,7 @@ CLEAN_SERVING_SQL = _W + SERVING_ROWS_SQL + "\nSELECT trip_hour, trip_distance,
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-column training table of the full-feature models."""
     return cleaning.model_table(cleaning.clean_model(common.trips(spark, data_dir)))
 
 
@@ -118,6 +125,7 @@ MODEL_TABLE_SQL = _W + MODEL_TABLE_ROWS_SQL + "\nSELECT * FROM model_table"
 
 
 def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, kept and failing each rule, per cleaning profile."""
     return cleaning.cleaning_rule_counts(common.trips(spark, data_dir))
 
 
@@ -160,6 +168,7 @@ CLEANING_RULE_COUNTS_SQL = (
 
 
 def early_pickups(spark: SparkSession, data_dir: str, before: str = "2020-12-31") -> DataFrame:
+    """Pickup date and hour of trips picked up before ``before``."""
     return reports.early_pickups(common.enriched(spark, data_dir), before)
 
 
@@ -169,6 +178,7 @@ EARLY_PICKUPS_SQL = (
 
 
 def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per side and location id that has no zone."""
     return enrich.unmatched_zone_trips(common.trips(spark, data_dir), common.zones(spark, data_dir))
 
 
@@ -188,6 +198,7 @@ GROUP BY side, location_id"""
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct records, repeated records and surplus rows over all trips."""
     return audit.duplicate_trip_audit(common.trips(spark, data_dir))
 
 
@@ -209,6 +220,7 @@ FROM per_record""".replace(
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of total, distance and passengers before cleaning."""
     return profiling.profile_columns(common.enriched(spark, data_dir))
 
 
@@ -228,6 +240,7 @@ PROFILE_RAW_COLUMNS_SQL = (
 
 
 def profile_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every numeric column of the cleaned trips."""
     return profiling.profile_table(common.cleaned(spark, data_dir))
 
 
@@ -254,6 +267,7 @@ PROFILE_CLEAN_TABLE_SQL = (
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncleaned trips per pickup month, newest first."""
     return reports.trips_by_month(common.enriched(spark, data_dir))
 
 
@@ -266,6 +280,7 @@ TRIPS_BY_MONTH_SQL = (
 
 
 def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup date."""
     return reports.trips_by_day(common.cleaned(spark, data_dir))
 
 
@@ -275,6 +290,7 @@ TRIPS_BY_DAY_SQL = (
 
 
 def trips_by_day_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup date with the weekday name."""
     return reports.trips_by_day_weekday(common.cleaned(spark, data_dir))
 
 
@@ -290,6 +306,7 @@ TRIPS_BY_DAY_WEEKDAY_SQL = _W + DAILY_SQL + "\nSELECT * FROM daily"
 
 
 def weekday_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median daily trip count per weekday, Sunday first."""
     return reports.weekday_median(reports.trips_by_day_weekday(common.cleaned(spark, data_dir)))
 
 
@@ -304,6 +321,7 @@ FROM daily GROUP BY day_of_week ORDER BY sort_dow"""
 
 
 def payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean and stddev of the fare per payment code, with labels."""
     return reports.payment_stats(common.cleaned(spark, data_dir))
 
 
@@ -323,6 +341,7 @@ FROM cleaned GROUP BY payment_type"""
 
 
 def monthly_payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment statistics per pickup month and payment code."""
     return reports.monthly_payment_stats(common.cleaned(spark, data_dir))
 
 
@@ -338,6 +357,7 @@ FROM cleaned GROUP BY 1, payment_type"""
 
 
 def hourly_weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total per weekday and pickup hour."""
     return reports.hourly_weekday_demand(common.cleaned(spark, data_dir))
 
 
@@ -356,6 +376,7 @@ def _clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean total and distance per pickup/drop-off id pair, with names."""
     return reports.zone_pair_demand(_clean_trips(spark, data_dir), common.zones(spark, data_dir))
 
 
@@ -378,6 +399,7 @@ LEFT JOIN taxi_zones dz ON p.dropoff_location_id = dz.LocationID"""
 
 
 def borough_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup date and pickup borough."""
     return reports.borough_daily_trips(_clean_trips(spark, data_dir), common.zones(spark, data_dir))
 
 
@@ -393,14 +415,17 @@ GROUP BY 1, 2"""
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quantiles (p50, p90, p99) per payment code."""
     return approx.approx_fare_quantiles(common.cleaned(spark, data_dir))
 
 
 def approx_distance_median_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median distance per pickup location."""
     return approx.approx_distance_median_by_zone(_clean_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct routes served per pickup date."""
     return approx.approx_distinct_routes(_clean_trips(spark, data_dir))
 
 

@@ -18,19 +18,23 @@ from tripfare.sources import catalog
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trip rows of the folder with the declared schema."""
     apply_job_config(spark)
     return catalog.trips(spark, data_dir)
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of the folder."""
     return catalog.zones(spark, data_dir)
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-enriched trips of the folder."""
     return enrich_zones(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips passing the analysis profile."""
     return clean_analysis(enriched(spark, data_dir))
 
 

@@ -66,10 +66,12 @@ READ_TRIP_STREAM_SQL = "SELECT message_id, topic_partition, message_offset, brok
 
 
 def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips of the well-formed messages of the stored topic."""
     return dec.decode_trip_messages(catalog.messages(spark, data_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the stored topic that cannot be decoded, with the rule broken."""
     return dec.quarantine_bad_messages(catalog.messages(spark, data_dir))
 
 
@@ -92,10 +94,12 @@ def _price_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 
 def score_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored topic through decoding and pricing; return the priced rows."""
     return _price_stream(spark, data_dir, "score-stream")
 
 
 def write_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append priced trips to a checkpointed file sink; return the sink's rows."""
     return _price_stream(spark, data_dir, "price-stream")
 
 

@@ -22,6 +22,7 @@ from tripfare.session import stable_dir
 from tripfare.sources import catalog
 
 _W = "WITH "
+# The pickup month the live-pricing model is trained and checked on.
 JANUARY_2021 = (dt.date(2021, 1, 1), dt.date(2021, 2, 1))
 
 
@@ -30,6 +31,7 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category indexes of the three categorical features, most frequent first."""
     return fe.index_categories(_model_rows(spark, data_dir))
 
 
@@ -53,11 +55,13 @@ FROM freq"""
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator positions and block widths per model row."""
     rows = _model_rows(spark, data_dir)
     return fe.one_hot_positions(fe.fit_features(rows), rows)
 
 
 def scale_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features divided by their sample standard deviation."""
     rows = _model_rows(spark, data_dir)
     return fe.scaled_numerics(fe.fit_features(rows), rows)
 
@@ -82,11 +86,13 @@ FROM model_table"""
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and the assembled feature vector per model row."""
     rows = _model_rows(spark, data_dir)
     return fe.feature_arrays(fe.fit_features(rows), rows)
 
 
 def fit_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of total on distance over baseline rows, with its training fit."""
     rows = cleaning.clean_baseline(common.trips(spark, data_dir))
     model = regression.fit_distance_model(rows)
     intercept, (slope,) = regression.linear_terms(model)
@@ -121,24 +127,28 @@ FROM fit"""
 
 
 def fit_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fitted value of every model row on the full feature vector."""
     rows = _model_rows(spark, data_dir)
     model = regression.fit_full_model(rows)
     return model.transform(rows).select(*cleaning.MODEL_TABLE_COLUMNS, "prediction")
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.3, reg_param: float = 0.01) -> DataFrame:
+    """Elastic-net prediction of every model row."""
     rows = _model_rows(spark, data_dir)
     model = regression.fit_elastic_net(rows, alpha, reg_param, max_iter=50)
     return model.transform(rows).select(*cleaning.MODEL_TABLE_COLUMNS, "prediction")
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, RMSE and R squared of the full-feature least-squares fit on its rows."""
     rows = _model_rows(spark, data_dir)
     model = regression.fit_full_model(rows)
     return regression.fit_statistics(model.transform(rows)).select("rows", "rmse", "r2")
 
 
 def serving_rows(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
+    """Serving-profile rows, optionally narrowed to a pickup date range."""
     return cleaning.clean_serving(common.trips(spark, data_dir), months)
 
 
@@ -148,6 +158,7 @@ def serving_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def fit_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and row count of the live-pricing least-squares fit."""
     rows = serving_rows(spark, data_dir)
     b0, b_hour, b_distance = regression.serving_coefficients(regression.fit_serving_model(rows))
     return rows.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -188,6 +199,7 @@ def serving_price_sql(hour: str, distance: str) -> str:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE and R squared of the serving model on January serving rows."""
     model = serving_model(spark, data_dir)
     held_out = serving_rows(spark, data_dir, JANUARY_2021)
     return regression.fit_statistics(model.transform(held_out)).select("rows", "mse", "rmse", "r2")
@@ -234,6 +246,7 @@ FROM serving_rows""".replace("{price}", serving_price_sql("trip_hour", "trip_dis
 
 
 def price_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected price of every trip by the serving model."""
     return pricing.price_trips(serving_model(spark, data_dir), common.trips(spark, data_dir))
 
 
@@ -249,6 +262,7 @@ FROM trips""".replace("{price}", serving_price_sql("hour(tpep_pickup_datetime)",
 
 
 def quote_request_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected price of every quote request by the serving model."""
     return pricing.price_quotes(serving_model(spark, data_dir), catalog.quotes(spark, data_dir))
 
 

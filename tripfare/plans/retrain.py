@@ -75,6 +75,7 @@ def read_splits(spark: SparkSession, store: RetrainStore) -> DataFrame:
 
 
 def read_split(spark: SparkSession, store: RetrainStore, which: str) -> DataFrame:
+    """One stored split, without the split column."""
     return read_splits(spark, store).where(F.col("split") == which).drop("split")
 
 
@@ -119,6 +120,7 @@ def daily_retrain(
 
 
 def store_for(spark: SparkSession, data_dir: str) -> RetrainStore:
+    """The retrain store of a data folder."""
     return RetrainStore(stable_dir(spark, "retrain", data_dir))
 
 
@@ -137,36 +139,44 @@ def _ensure_model(spark: SparkSession, data_dir: str) -> RetrainStore:
 
 
 def prepare_training_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare step: model-profile rows split 80/20, written and reloaded."""
     return prepare_splits(common.trips(spark, data_dir), store_for(spark, data_dir))
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored split."""
     return reports.split_counts(read_splits(spark, _ensure_splits(spark, data_dir)))
 
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 10% of the stored train rows, without replacement."""
     store = _ensure_splits(spark, data_dir)
     return sampling.sample_rows(read_split(spark, store, "train"), 0.1, 1)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with their 80/20 split label."""
     rows = cleaning.model_table(cleaning.clean_model(common.trips(spark, data_dir)))
     return sampling.split_train_test(rows, (0.8, 0.2), 1)
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune step: cross-validated grid over a train sample; stores the best pair."""
     return tune(spark, _ensure_splits(spark, data_dir))
 
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train step: fit with stored parameters, save the model, score the test split."""
     return train(spark, _ensure_splits(spark, data_dir))
 
 
 def run_daily_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare, tune and train over the folder; returns the test predictions."""
     return daily_retrain(common.trips(spark, data_dir), store_for(spark, data_dir))
 
 
 def predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split predictions of the saved model."""
     store = _ensure_model(spark, data_dir)
     model = regression.load_model(store.model)
     return pricing.predict(model, read_split(spark, store, "test"))
@@ -181,12 +191,14 @@ def fit_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_full_model_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote requests priced by the saved full-feature model."""
     store = _ensure_model(spark, data_dir)
     model = regression.load_model(store.model)
     return pricing.price_quotes_full(model, catalog.quotes(spark, data_dir))
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 5-fold RMSE of every grid point over all model rows."""
     rows = cleaning.model_table(cleaning.clean_model(common.trips(spark, data_dir)))
     return tuning.cross_validate(rows)
 

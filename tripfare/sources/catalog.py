@@ -21,6 +21,7 @@ TRIP_TABLES = ("taxi_trips", "trip_backfill")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -30,6 +31,7 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of the folder, with the declared schema."""
     return read_zones_parquet(spark, table_path(data_dir, "taxi_zones"))
 
 
@@ -43,4 +45,5 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote requests of the folder, with the declared schema."""
     return _declared(spark.read.parquet(table_path(data_dir, "quote_requests")), QUOTE_SCHEMA)

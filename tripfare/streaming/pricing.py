@@ -139,4 +139,5 @@ def read_prices(spark: SparkSession, paths: PricingPaths) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, paths: PricingPaths) -> DataFrame:
+    """The committed rows of the rejects sink."""
     return spark.read.parquet(paths.rejects).select("message_id", "value", "reason")
