@@ -49,6 +49,10 @@ class RetrainStore:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def grid(self) -> str:
+        return f"{self.root}/grid"
+
     def has(self, spark: SparkSession, what: str) -> bool:
         """Whether a completed output ``what`` is stored (a committed write or saved model)."""
         path = getattr(self, what)
@@ -198,15 +202,19 @@ def quote_full_model_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 5-fold RMSE of every grid point over all model rows."""
+    """Mean 5-fold RMSE of every grid point over all model rows, stored for the next step."""
     rows = cleaning.model_table(cleaning.clean_model(common.trips(spark, data_dir)))
-    return tuning.cross_validate(rows)
+    store = store_for(spark, data_dir)
+    tuning.cross_validate(rows).write.mode("overwrite").parquet(store.grid)
+    return spark.read.parquet(store.grid)
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best grid point of :func:`cross_validate_grid`, stored for the training step."""
-    best = tuning.best_params(cross_validate_grid(spark, data_dir))
-    tuning.store_params(best, store_for(spark, data_dir).params)
+    """Best grid point of the stored grid scores (computed first if absent), stored for training."""
+    store = store_for(spark, data_dir)
+    grid = spark.read.parquet(store.grid) if store.has(spark, "grid") else cross_validate_grid(spark, data_dir)
+    best = tuning.best_params(grid)
+    tuning.store_params(best, store.params)
     return best
 
 
