@@ -6,6 +6,7 @@ folder and every write replaces the previous run's output:
 
 * ``splits/split=train``, ``splits/split=test`` - the model table, 80/20,
   written in one pass partitioned by ``split``;
+* ``grid`` - cross-validated RMSE of every grid point (when computed over all rows);
 * ``params`` - one-row CSV table ``alpha, reg_param``;
 * ``features`` - the feature preparation fitted on train;
 * ``model`` - feature preparation plus elastic-net regression.
