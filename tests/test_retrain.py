@@ -51,3 +51,24 @@ def test_test_split_metrics_match_the_predictions(spark, sf_small):
     assert metrics.rows == len(scored)
     assert metrics.mse == pytest.approx(np.mean(resid**2), rel=1e-9)
     assert metrics.r2 == pytest.approx(1 - np.sum(resid**2) / np.sum((scored.total_amount - scored.total_amount.mean()) ** 2), rel=1e-9)
+
+
+def test_best_params_reads_the_stored_grid(spark, tmp_path):
+    data_dir = str(tmp_path / "folder")
+    store = retrain.store_for(spark, data_dir)
+    scores = spark.createDataFrame(
+        [(0.1, 0.01, 3.0), (0.2, 0.02, 2.0), (0.1, 0.05, 2.0), (0.5, 0.01, 4.0)], tuning.GRID_SCHEMA
+    )
+    scores.write.mode("overwrite").parquet(store.grid)
+    best = retrain.best_params(spark, data_dir).collect()
+    assert [(r.alpha, r.reg_param, r.rmse) for r in best] == [(0.1, 0.05, 2.0)]
+    assert tuning.load_params(spark, store.params) == (0.1, 0.05)
+
+
+def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
+    from tripfare.__main__ import main
+
+    out = str(tmp_path / "median")
+    main(["analysis.weekday_median", sf_small, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.count() == analysis.weekday_median(spark, sf_small).count()
