@@ -201,6 +201,7 @@ def test_message_rules(spark):
         15: GOOD.replace(",42,", ", 42,"),
         16: GOOD.replace(",42,", ",99999999999,"),
         17: GOOD + "\n\n",
+        18: None,
     }
     rows = [(k, 0, k, dt.datetime(2022, 3, 1), v) for k, v in values.items()]
     messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
@@ -219,6 +220,7 @@ def test_message_rules(spark):
         15: "field",
         16: "field",
         17: "field",
+        18: "field_count",
     }
     ok = {r.message_id: r for r in decode.decode_trip_messages(messages).collect()}
     assert set(ok) == {1, 2, 3, 14}
