@@ -65,7 +65,10 @@ def fit_full_model(rows: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Least squares on the full feature vector (features fitted on ``rows``).
 
     The indicator blocks are collinear with the intercept, so coefficients are
-    not unique; fitted values are.
+    not unique; fitted values are.  The singular normal equations make Spark
+    fall back from the Cholesky solve to quasi-Newton iterations on the same
+    (already aggregated) matrix; ``max_iter`` bounds those iterations, which
+    cost no further pass over the data.
     """
     return _fit_persisted(Pipeline(stages=feature_stages() + [_regression(max_iter)]), rows)
 
