@@ -85,3 +85,14 @@ def test_rejects_query_consumes_under_its_own_group():
     assert other.topic == source.topic and other.group_id != source.group_id
     folder = FolderSource("/data/feed")
     assert live.rejects_source(folder) is folder
+
+
+def test_pricing_stream_keeps_no_state(spark, sf_small, tmp_path):
+    root = str(tmp_path)
+    model_path = _serving_model(spark, sf_small, root)
+    paths = live.PricingPaths(root + "/job")
+    q = live.start_live_pricing(spark, feed.message_source(sf_small), model_path, paths, {"availableNow": True})
+    q.await_termination()
+    progress = q.prices.recentProgress + q.rejects.recentProgress
+    assert progress and all(not p["stateOperators"] for p in progress)
+    assert sum(p["numInputRows"] for p in q.prices.recentProgress) == catalog.messages(spark, sf_small).count()
