@@ -16,6 +16,7 @@ MODEL_JOBS = [
     "model_round_trip",
     "price_trips",
     "quote_request_pricing",
+    "serving_model_drift",
 ]
 FEED_JOBS = [
     "read_trip_stream",

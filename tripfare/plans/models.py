@@ -346,3 +346,62 @@ def full_feature_fare_study(spark: SparkSession, data_dir: str, seed: int = 1) -
 def split_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24) -> DataFrame:
     """January serving rows split 80/20 for the live-pricing model."""
     return sampling.split_holdout(serving_rows(spark, data_dir, JANUARY_2021), test_size, seed)
+
+
+def serving_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the January-fitted live-pricing model per pickup month of 2021.
+
+    One least-squares fit over January serving rows, then one grouped
+    aggregate of squared residuals over all 2021 serving rows: how far the
+    serving model drifts as the year goes on.
+    """
+    model = regression.fit_serving_model(serving_rows(spark, data_dir, JANUARY_2021))
+    trips = cleaning.pickups_between(
+        cleaning.clean_trips(common.trips(spark, data_dir), "serving"), cleaning.YEAR_2021
+    )
+    rows = trips.select(
+        F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"),
+        F.hour("tpep_pickup_datetime").alias("trip_hour"),
+        "trip_distance",
+        "total_amount",
+    )
+    resid = F.col("total_amount") - F.col("prediction")
+    return (
+        model.transform(rows)
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg(resid * resid).alias("mse"))
+        .select("month", "rows", "mse", F.sqrt("mse").alias("rmse"))
+    )
+
+
+SERVING_MODEL_DRIFT_SQL = (
+    _W
+    + SERVING_ROWS_SQL
+    + """,
+january AS (
+  SELECT * FROM serving_rows
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
+    AND tpep_pickup_datetime < TIMESTAMP '2021-02-01 00:00:00'
+),
+mom AS (
+  SELECT var_samp(trip_hour) AS s11, var_samp(trip_distance) AS s22,
+         covar_samp(trip_hour, trip_distance) AS s12, covar_samp(trip_hour, total_amount) AS s1y,
+         covar_samp(trip_distance, total_amount) AS s2y, avg(trip_hour) AS m1,
+         avg(trip_distance) AS m2, avg(total_amount) AS my
+  FROM january
+),
+coef AS (
+  SELECT (s1y * s22 - s2y * s12) / (s11 * s22 - s12 * s12) AS b_hour,
+         (s2y * s11 - s1y * s12) / (s11 * s22 - s12 * s12) AS b_distance, m1, m2, my
+  FROM mom
+),
+serving AS (SELECT my - b_hour * m1 - b_distance * m2 AS b0, b_hour, b_distance FROM coef),
+scored AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, total_amount - {price} AS r
+  FROM serving_rows
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
+    AND tpep_pickup_datetime < TIMESTAMP '2022-01-01 00:00:00'
+)
+SELECT month, CAST(count(*) AS BIGINT) AS rows, avg(r * r) AS mse, sqrt(avg(r * r)) AS rmse
+FROM scored GROUP BY month""".replace("{price}", serving_price_sql("trip_hour", "trip_distance"))
+)
