@@ -26,8 +26,10 @@ REGISTERS = 1 << REGISTER_BITS
 MANTISSA_BITS = 10
 #: Registers in a band; a pair at similarity 0.75 misses all 32 bands once in 200,000 times.
 BAND = 4
-#: The estimate may fall this far below the threshold before a pair is dropped (five standard errors).
-MARGIN = 0.2
+#: The estimate may fall so many standard errors below the threshold before a pair is dropped.
+ERRORS = 3.5
+#: Rows of one band that are compared at once.
+TILE_ROWS = 4096
 #: Document ids (8 bytes each) that are broadcast at most to pick texts in place.
 MAX_PICKED = 4_000_000
 
@@ -101,21 +103,53 @@ def _bands(sketches: DataFrame) -> DataFrame:
     return sketches.select("doc", "registers").mapInArrow(cut, "doc long, band long")
 
 
-def _estimated(pairs: DataFrame) -> DataFrame:
-    """Keep pairs whose sketches let the similarity reach the threshold less the margin."""
+def _likeliest(a: np.ndarray, b: np.ndarray, estimate: np.ndarray, group: np.ndarray, apart: bool) -> np.ndarray:
+    """Of the plausible pairs, the ones to check: one for each document, or for each other group."""
+    order = np.lexsort((b, np.where(estimate >= THRESHOLD, -1, -estimate) if not apart else -estimate, group if apart else np.zeros_like(a), a))
+    keys = np.stack([a[order], group[order] if apart else a[order]])
+    return order[np.flatnonzero((np.diff(keys, prepend=-1) != 0).any(0))]
 
-    def keep(batches):
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, REGISTERS) for i in (2, 3))
-                used = np.maximum(((a > 0) | (b > 0)).sum(1), 1)
-                # Different minima share zeros and mantissa by chance about once in 3 * 2**(bits - 1).
-                chance = 1 / (3 << (MANTISSA_BITS - 1))
-                same = (((a == b) & (a > 0)).sum(1) / used - chance) / (1 - chance)
-                margin = np.where(used >= REGISTERS // 2, MARGIN, 1.0)  # small sets go to the exact check
-                yield batch.filter(pa.array(same >= THRESHOLD - margin)).select(["a", "b"])
 
-    return pairs.mapInArrow(keep, "a long, b long")
+def _candidates(members: DataFrame, apart: bool) -> DataFrame:
+    """Pairs of one band whose sketches let the similarity reach the threshold.
+
+    Each document gets one partner in a band: the smallest id that looks similar
+    enough, else the likeliest.  With ``apart`` it gets its likeliest partner in
+    each other component instead.  Bands are compared in tiles of bounded size.
+    """
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
+    sizes = durable(sizes.where("blocks > 1"))
+    tiled = members.join(F.broadcast(sizes) if sizes.count() < 100_000 else sizes, "band", "left").fillna(1, ["blocks"])
+    tiled = tiled.withColumn("own", F.pmod(F.xxhash64("doc"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    parts = max(1, members.count() // TILE_ROWS)
+    tiled = tiled.select(tile.alias("tile"), "doc", "component", "n", "registers").withColumn("part", F.pmod("tile", F.lit(parts)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("tile", "ascending"), ("doc", "ascending")])
+        tiles, docs, groups, sizes = (table.column(c).to_numpy() for c in ("tile", "doc", "component", "n"))
+        registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        edges, found = np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]])), []
+        # Different minima share zeros and mantissa by chance about once in 3 * 2**(bits - 1).
+        chance = 1 / (3 << (MANTISSA_BITS - 1))
+        for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            own, filled = registers[begin:end], registers[begin:end] > 0
+            for at in range(0, end - begin, 64):
+                some = slice(at, at + 64)
+                used = (filled[some, None] | filled[None]).sum(2)
+                same = ((own[some, None] == own[None]) & filled[None]).sum(2) / used
+                same = (same - chance) / (1 - chance)
+                low, high = (f(sizes[begin:end][some, None], sizes[None, begin:end]) for f in (np.minimum, np.maximum))
+                fit = (same >= THRESHOLD - ERRORS * np.sqrt(THRESHOLD * (1 - THRESHOLD) / used)) & (low >= THRESHOLD * high)
+                fit &= (groups[begin:end][some, None] > groups[None, begin:end]) & (docs[begin:end][some, None] != docs[None, begin:end])
+                a, b = np.nonzero(fit)
+                if len(a):
+                    chosen = _likeliest(a, b, same[a, b], groups[begin + b], apart)
+                    found.append((docs[begin + at + a[chosen]], docs[begin + b[chosen]]))
+        a, b = (np.concatenate([f[i] for f in found] or [docs[:0]]) for i in (0, 1))
+        return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+
+    return durable(tiled.groupBy("part").applyInArrow(compare, "a long, b long").distinct())
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,32 +179,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     one).  Texts that are null or have no words link with nothing.  Ids must be
     unique integers; ``docs`` is read several times.
 
-    Equal sets count as one.  Each document is first checked against one
-    candidate, the smallest id that shares a band with it.  Only documents that
-    share a band but are still in different groups are then compared pair by
-    pair, so large groups never turn into all their pairs.
+    Equal sets count as one.  In each band a document is first checked against
+    one partner.  Documents that share a band but are still in different groups
+    are then checked once more, each against its likeliest partner in every
+    other group, so large groups never turn into all their pairs.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = durable(_signatures(docs))
     equal = signed.where("n > 0").groupBy("n", "k1", "k2").agg(F.min_by("registers", "doc").alias("registers"), F.min("doc").alias("doc"))
     single = durable(equal.select("doc", "registers", "n", "k1", "k2"))
     bands = _bands(single)
-    shared = bands.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("c")).where("c > 1").drop("c")
-    members = durable(bands.join(shared, "band"))
-    first = members.where("doc > low").groupBy("doc").agg(F.min("low").alias("b")).withColumnRenamed("doc", "a")
+    members = durable(bands.join(bands.groupBy("band").agg(F.count("*").alias("c")).where("c > 1").select("band"), "band"))
+    sketches = single.select("doc", "n", "registers")
+    first = _candidates(members.withColumn("component", F.col("doc")).join(sketches, "doc"), apart=False)
     links = durable(_confirmed(first, docs))
     groups = component_ids(links, "a", "b")
 
-    # What is left: documents of one band in different groups.
-    named = members.select("band", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    named = named.withColumn("component", F.coalesce("component", "doc"))
+    named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    open_ = durable(named.join(mixed, "band"))
-    a, b = (open_.select("band", F.col("doc").alias(n), F.col("component").alias(f"c{n}")) for n in "ab")
-    pairs = a.join(b, "band").where("ca < cb").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    registers = single.select("doc", "registers")
-    pairs = pairs.join(registers.withColumnsRenamed({"doc": "a", "registers": "ra"}), "a").join(registers.withColumnsRenamed({"doc": "b", "registers": "rb"}), "b")
-    more = durable(_confirmed(durable(_estimated(pairs.select("a", "b", "ra", "rb"))), docs))
+    second = _candidates(durable(named.join(mixed, "band")).join(sketches, "doc"), apart=True)
+    more = durable(_confirmed(second.join(first, ["a", "b"], "left_anti"), docs))
     groups = component_ids(links.union(more), "a", "b")
 
     same = single.select("n", "k1", "k2", F.col("doc").alias("rep")).join(groups.withColumnRenamed("node", "rep"), "rep", "left")
