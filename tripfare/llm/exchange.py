@@ -46,12 +46,23 @@ def smallest(array: np.ndarray) -> np.ndarray:
     return array.astype(np.min_scalar_type(int(array.max()) if len(array) else 0))
 
 
-def messages(block: int, kind: int, keys: np.ndarray, counts: np.ndarray | None, bits: int) -> list[tuple]:
+def shorten(keys: np.ndarray, bits: int) -> bytes:
+    """The 48 bits of each hash that follow its shard's number; enough for statistics."""
+    return np.ascontiguousarray((keys << np.uint64(bits)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def lengthen(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8")[:, 0]
+
+
+def messages(block: int, kind: int, keys: np.ndarray, counts: np.ndarray | None, bits: int, short: bool = False) -> list[tuple]:
     """Cut sorted distinct hashes into one message for each shard that has any."""
     shard = keys >> np.uint64(64 - bits)
     edges = np.flatnonzero(np.diff(shard, prepend=shard[:1] + np.uint64(1), append=shard[-1:] + np.uint64(1)))
     return [
-        (int(shard[a]), block, kind, keys[a:b].tobytes(), None if counts is None else pack(smallest(counts[a:b])))
+        (int(shard[a]), block, kind, shorten(keys[a:b], bits) if short else keys[a:b].tobytes(), None if counts is None else pack(smallest(counts[a:b])))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())
     ]
 

@@ -88,7 +88,7 @@ def _counted_tokens(docs: DataFrame, size: int) -> DataFrame:
         block, rows = table.column("block")[0].as_py(), []
         for kind, hashes in ((WORDS, word), (PAIRS, pair)):
             keys, index = np.unique(hashes, return_inverse=True)
-            rows += exchange.messages(block, kind, keys, np.bincount(index, train[owner], len(keys)).astype(np.int64), bits)
+            rows += exchange.messages(block, kind, keys, np.bincount(index, train[owner], len(keys)).astype(np.int64), bits, kind == PAIRS)
         return exchange.message_table(rows)
 
     def reply(table: pa.Table) -> pa.Table:
@@ -98,7 +98,7 @@ def _counted_tokens(docs: DataFrame, size: int) -> DataFrame:
             part = table.filter(pa.array(kinds == kind))
             if not part.num_rows:
                 continue
-            keys = [np.frombuffer(k.as_py(), np.uint64) for k in part.column("keys")]
+            keys = [exchange.lengthen(k.as_py()) if kind == PAIRS else np.frombuffer(k.as_py(), np.uint64) for k in part.column("keys")]
             counts = np.concatenate([exchange.unpack(c.as_py(), np.int64) for c in part.column("counts")])
             distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
             total = np.bincount(index, counts, len(distinct)).astype(np.int64)
