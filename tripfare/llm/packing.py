@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 1
 #: Slices in which the remainders of one length are numbered.
 RANK_SLICES = 256
 #: Words a worker remembers with their token ids.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 
 
 class WordTokenizer:
