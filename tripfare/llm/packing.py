@@ -85,8 +85,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     """
 
     def cut(batches):
-        coder = WordTokenizer(tokenizer)
+        coder = None
         for batch in text_slices(batches, "text"):
+            coder = coder or WordTokenizer(tokenizer)
             flat, sizes = coder.encode(batch.column(1))
             raw, begin, rows = flat.astype("<u4").tobytes(), 0, []
             for doc, size in zip(batch.column(0).to_pylist(), sizes.tolist()):
