@@ -40,3 +40,11 @@ def test_any_text_is_accepted_or_rejected_never_both(spark, values):
     ok = {r.message_id for r in decode.decode_trip_messages(df).collect()}
     bad = {r.message_id for r in decode.quarantine_bad_messages(df).collect()}
     assert ok.isdisjoint(bad) and ok | bad == set(range(len(values)))
+
+
+def test_both_integer_limits_are_accepted_and_one_beyond_is_not(spark):
+    """Lines made up for the test, with the vendor code at and beyond the limits of an int."""
+    line = "{},2021-01-01 00:00:00,2021-01-01 00:10:00,1.0,1.5,1.0,N,1,2,1,5.0,0.0,0.5,0.0,0.0,0.3,5.8,0.0"
+    codes = [-2147483649, -2147483648, 2147483647, 2147483648]
+    rows = spark.createDataFrame(list(enumerate(line.format(c) for c in codes)), "message_id long, value string")
+    assert sorted(r.VendorID for r in decode.decode_trip_messages(rows).collect()) == codes[1:3]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tripfare.plans import feed
+from tripfare.plans import feed, models
 from tripfare.sources import catalog
 from tripfare.streaming import decode
 from tripfare.streaming import pricing as live
@@ -14,7 +14,7 @@ from tripfare.streaming.source import FolderSource, read_trip_stream
 
 
 def _serving_model(spark, data_dir, root):
-    return feed.saved_serving_model(spark, data_dir, root)
+    return models.stored_serving_model(spark, data_dir)
 
 
 def test_stream_equals_batch(spark, sf_small, tmp_path):

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tripfare.ml.features import FEATURES, LABEL, fit_features
 from tripfare.operators.sampling import assign_folds
+from tripfare.session import path_exists
 
 # Tuning grid of the daily retrain: L1 shares and regularisation strengths.
 ALPHAS = (0.1, 0.2, 0.3, 0.4, 0.5)
@@ -130,10 +131,9 @@ def store_params(best: DataFrame, path: str) -> None:
 def load_params(spark: SparkSession, path: str, default=DEFAULT_PARAMS) -> tuple[float, float]:
     """The stored ``(alpha, reg_param)``, or ``default`` when none is stored."""
     schema = "alpha double, reg_param double"
-    try:
-        row = spark.read.schema(schema).option("header", True).csv(path).first()
-    except Exception:
-        row = None
-    if row is None or row["alpha"] is None or row["reg_param"] is None:
+    if not path_exists(spark, path):
         return default
+    row = spark.read.schema(schema).option("header", True).csv(path).first()
+    if row is None or row["alpha"] is None or row["reg_param"] is None:
+        raise ValueError(f"{path} holds no alpha and reg_param")
     return float(row["alpha"]), float(row["reg_param"])

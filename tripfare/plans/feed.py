@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripfare.ml.regression import load_model, save_model
 from tripfare.plans import common, models
 from tripfare.plans.models import JANUARY_2021, SERVING_COEF_SQL, serving_price_sql
 from tripfare.operators.cleaning import pickups_between
@@ -75,16 +74,9 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.quarantine_bad_messages(catalog.messages(spark, data_dir))
 
 
-def saved_serving_model(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Fit the folder's serving model and save it under ``root``; returns its path."""
-    path = f"{root}/serving-model"
-    save_model(models.serving_model(spark, data_dir), path)
-    return path
-
-
 def _price_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     root = fresh_dir(spark, job)
-    model = load_model(saved_serving_model(spark, data_dir, root))
+    model = models.serving_model(spark, data_dir)
     decoded = dec.accepted(dec.parse_messages(open_stream(spark, message_source(data_dir))))
     query = live.write_price_stream(
         live.score_trip_stream(model, decoded), f"{root}/prices", f"{root}/checkpoint", AVAILABLE_NOW
@@ -106,7 +98,7 @@ def write_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the whole stored topic with rejects routed aside; return the price sink."""
     root = fresh_dir(spark, "live-pricing")
-    model_path = saved_serving_model(spark, data_dir, root)
+    model_path = models.stored_serving_model(spark, data_dir)
     paths = live.PricingPaths(root)
     queries = live.start_live_pricing(spark, message_source(data_dir), model_path, paths, AVAILABLE_NOW)
     queries.await_termination()
@@ -139,7 +131,7 @@ def _decode_sql() -> str:
         elif kind == "int":
             good = (
                 f"(regexp_full_match({f}, '{INTEGER_FORM}')"
-                f" AND abs(TRY_CAST({f} AS DOUBLE)) <= 2147483647)"
+                f" AND TRY_CAST({f} AS DOUBLE) BETWEEN -2147483648 AND 2147483647)"
             )
             typed.append(f"CASE WHEN {good} THEN CAST(TRY_CAST({f} AS DOUBLE) AS INTEGER) END AS {name}")
             ok[name] = f"({f} = '' OR {good})"

@@ -18,7 +18,7 @@ from tripfare.ml import pricing, regression
 from tripfare.operators import cleaning, sampling
 from tripfare.plans import common
 from tripfare.plans.analysis import MODEL_TABLE_ROWS_SQL, SERVING_ROWS_SQL
-from tripfare.session import stable_dir
+from tripfare.session import input_state, path_exists, stable_dir
 from tripfare.sources import catalog
 
 _W = "WITH "
@@ -152,9 +152,20 @@ def serving_rows(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
     return cleaning.clean_serving(common.trips(spark, data_dir), months)
 
 
+def stored_serving_model(spark: SparkSession, data_dir: str) -> str:
+    """Where the folder's serving model is stored; it is fitted if there is none for these trips.
+
+    The model is the least squares over all serving-profile trips.
+    """
+    path = f"{stable_dir(spark, 'pricing-model', data_dir)}/{input_state(spark, catalog.trip_paths(data_dir))}"
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        regression.save_model(regression.fit_serving_model(serving_rows(spark, data_dir)), path)
+    return path
+
+
 def serving_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The serving model of a folder: least squares over all serving-profile trips."""
-    return regression.fit_serving_model(serving_rows(spark, data_dir))
+    """The stored serving model of a folder."""
+    return regression.load_model(stored_serving_model(spark, data_dir))
 
 
 def fit_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tripfare.ml import features as fe
 from tripfare.ml import pricing, regression, tuning
 from tripfare.operators import cleaning, reports, sampling
 from tripfare.plans import common
-from tripfare.session import path_exists, stable_dir
+from tripfare.session import input_state, path_exists, stable_dir
 from tripfare.sources import catalog
 
 
@@ -125,8 +125,9 @@ def daily_retrain(
 
 
 def store_for(spark: SparkSession, data_dir: str) -> RetrainStore:
-    """The retrain store of a data folder."""
-    return RetrainStore(stable_dir(spark, "retrain", data_dir))
+    """The retrain store of a data folder; changed trip files start a new one."""
+    state = input_state(spark, catalog.trip_paths(data_dir))
+    return RetrainStore(f"{stable_dir(spark, 'retrain', data_dir)}/{state}")
 
 
 def _ensure_splits(spark: SparkSession, data_dir: str) -> RetrainStore:

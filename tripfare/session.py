@@ -83,9 +83,27 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def input_tag(data_dir: str) -> str:
-    """A short, stable tag naming the input folder of a job."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hadoop_path)
+
+
+def input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short, stable tag naming the input folder of a job, on any file system."""
+    return hashlib.sha1(_file_system(spark, data_dir)[1].toString().encode()).hexdigest()[:12]
+
+
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short tag of the files below ``paths``: it changes with their names, sizes or times."""
+    found = []
+    for path in paths:
+        fs, root = _file_system(spark, path)
+        files = fs.listFiles(root, True) if fs.exists(root) else None
+        while files and files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
 
 
 def stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -94,7 +112,7 @@ def stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     The folder is versioned with the library, so outputs stored by an
     earlier version (whose models or splits may differ) are never reused.
     """
-    return f"{work_root(spark)}/tripfare/v{__version__}/{job}/{input_tag(data_dir)}"
+    return f"{work_root(spark)}/tripfare/v{__version__}/{job}/{input_tag(spark, data_dir)}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

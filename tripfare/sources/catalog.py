@@ -25,9 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def trip_paths(data_dir: str) -> list[str]:
+    """Paths of the folder's trip files."""
+    return [table_path(data_dir, t) for t in TRIP_TABLES]
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trip rows of the folder as one table with the declared schema."""
-    return load_trips(spark, [table_path(data_dir, t) for t in TRIP_TABLES])
+    return load_trips(spark, trip_paths(data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

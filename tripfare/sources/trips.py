@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,48 +48,44 @@ def conform_trips(df: DataFrame) -> DataFrame:
     return df.select(*[_declared(df, c) for c in TRIP_COLUMNS])
 
 
-def _parquet_files(spark: SparkSession, folder: str) -> list[str] | None:
-    """Data files below ``folder``, or None when ``folder`` is not a folder."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
-        return None
-    files, listing = [], fs.listFiles(root, True)
-    while listing.hasNext():
-        path = listing.next().getPath()
-        name = path.getName()
-        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
-            files.append(path.toString())
-    return files
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """One scan of ``paths``, or None when their stored types conflict."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error) or "CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE" in str(error):
+            return None
+        raise
 
 
 def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One scan per group of files that store the same physical schema.
+    """One scan per group of files whose stored schemas merge.
 
-    A path whose file schemas merge (the usual case, footers read in
-    parallel by Spark) is one scan.  Only when stored types conflict are the
-    files grouped by their footer schemas, one scan per group.
+    A path whose file schemas merge (the usual case) is one scan.  When stored
+    types conflict, the files Spark itself finds under the path are halved
+    until each part merges; Spark reads the footers of a part in parallel.
+    Parts of equal schema are scanned together.
     """
-    try:
-        return [spark.read.option("mergeSchema", "true").parquet(path)]
-    except Exception:
-        files = _parquet_files(spark, path)
-        if not files:
-            raise
+    whole = _merged(spark, [path])
+    if whole is not None:
+        return [whole]
     groups: dict[str, list[str]] = {}
-    for f in files:
-        # Footer-only read: the schema comes from the file's metadata.
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    return [spark.read.parquet(*group) for group in groups.values()]
+    parts = [sorted(spark.read.parquet(path).inputFiles())]
+    while parts:
+        files = parts.pop()
+        scan = _merged(spark, files)
+        if scan is None:
+            parts += [files[len(files) // 2 :], files[: len(files) // 2]]
+        else:
+            groups.setdefault(scan.schema.json(), []).extend(files)
+    return [_merged(spark, files) for files in groups.values()]
 
 
 def load_trips(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read trip Parquet files whose physical column types may differ.
 
-    ``paths`` are files, folders or globs.  Files of a folder are grouped by
-    the schema stored in their footers; every group (and every other path)
-    is scanned on its own, cast to the declared schema, and all scans are
+    ``paths`` are files, folders or globs.  Where the files of a path store
+    conflicting types, each group of files that agree is scanned on its own, cast to the declared schema, and all scans are
     unioned, repeats kept.
     """
     if isinstance(paths, str):
@@ -131,13 +129,14 @@ def export_trips_csv(
     """Write trips as headed CSV, one folder ``month=yyyy-MM`` per pickup month.
 
     The 18 fields keep feed order, timestamps are ``yyyy-MM-dd HH:mm:ss`` and
-    nulls are empty fields.  No shuffle is added: trip files are ordered by
-    pickup time, so each task writes to one or two month folders, and
-    ``maxRecordsPerFile`` bounds file size.
+    nulls are empty fields.  Rows are first brought together by month, in
+    partitions of even size, so a month gets few files however the input is
+    ordered; ``maxRecordsPerFile`` bounds their size.
     """
     (
         conform_trips(trips)
         .withColumn("month", F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+        .hint("rebalance", F.col("month"))
         .write.mode(mode)
         .partitionBy("month")
         .option("header", True)

@@ -88,7 +88,7 @@ def _typed(text: Column, kind: str) -> Column:
         return text.try_cast("timestamp_ntz")
     number = text.try_cast("double")
     if kind == "int":
-        return F.when(F.abs(number) <= F.lit(_INT_MAX), number.cast("int"))
+        return F.when(number.between(-_INT_MAX - 1, _INT_MAX), number.cast("int"))
     return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
 
 

@@ -34,7 +34,7 @@ class TopicSource:
     topic: str = TRIP_TOPIC
     group_id: str = CONSUMER_GROUP
     starting_offsets: str = "latest"
-    max_offsets_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = 5_000_000
     options: dict = field(default_factory=dict)
 
 
@@ -51,7 +51,7 @@ class FolderSource:
 
     path: str
     format: str = "parquet"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 200
 
 
 def single_file_glob(path: str) -> str:
