@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from tripfare.ml import tuning
 from tripfare.plans import analysis, common, retrain
+from tripfare.sources import catalog
 
 
 def test_daily_retrain_runs_and_reruns_in_place(spark, sf_small, tmp_path):
@@ -53,6 +54,26 @@ def test_test_split_metrics_match_the_predictions(spark, sf_small):
     assert metrics.r2 == pytest.approx(1 - np.sum(resid**2) / np.sum((scored.total_amount - scored.total_amount.mean()) ** 2), rel=1e-9)
 
 
+def test_residuals_by_zone_match_the_predictions(spark, sf_small):
+    import numpy as np
+
+    got = {r.pickup_location_id: r for r in retrain.model_residuals_by_zone(spark, sf_small).collect()}
+    store = retrain.store_for(spark, sf_small)
+    rows = PipelineModel.load(store.model).transform(retrain.read_splits(spark, store))
+    rows = rows.select("split", "pickup_location_id", "total_amount", "prediction").collect()
+    zones = {r.LocationID: r.Zone for r in catalog.zones(spark, sf_small).collect()}
+    assert set(got) == {r.pickup_location_id for r in rows}
+    for place, row in got.items():
+        here = [r for r in rows if r.pickup_location_id == place]
+        residuals = [r.total_amount - r.prediction for r in here if r.split == "test"]
+        assert (row.pickup_zone, row.test_rows, row.train_rows) == (zones.get(place), len(residuals), len(here) - len(residuals))
+        if residuals:
+            assert math.isclose(row.mean_residual, np.mean(residuals), abs_tol=1e-9)
+            assert math.isclose(row.rmse, np.sqrt(np.mean(np.square(residuals))), abs_tol=1e-9)
+        else:
+            assert row.mean_residual is None and row.rmse is None
+
+
 def test_best_params_reads_the_stored_grid(spark, tmp_path):
     data_dir = str(tmp_path / "folder")
     store = retrain.store_for(spark, data_dir)

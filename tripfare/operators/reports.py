@@ -210,3 +210,24 @@ def tip_share_by_payment(cleaned: DataFrame) -> DataFrame:
         "mean_tip_amount",
         "mean_tip_rate",
     )
+
+
+def residuals_by_zone(scored: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows per split, and mean and root mean squared test residual, of each pickup location.
+
+    ``scored`` has ``split``, ``pickup_location_id``, ``total_amount`` and
+    ``prediction``.  A positive mean is under-pricing.  Locations are grouped
+    before they meet the zone lookup; one without a zone gets a null name.
+    """
+    test = F.col("split") == "test"
+    residual = F.when(test, F.col("total_amount") - F.col("prediction"))
+    found = scored.groupBy("pickup_location_id").agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(test).alias("test_rows"),
+        F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    )
+    names = unique_lookup(zones, "Zone").select("LocationID", F.col("Zone").alias("pickup_zone"))
+    return found.join(names, found["pickup_location_id"] == names["LocationID"], "left").select(
+        "pickup_location_id", "pickup_zone", "train_rows", "test_rows", "mean_residual", "rmse"
+    )

@@ -70,8 +70,8 @@ def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages of the stored topic that cannot be decoded, with the rule broken."""
-    return dec.quarantine_bad_messages(catalog.messages(spark, data_dir))
+    """Messages that the pricing stream sets aside as undecodable, with the rule broken."""
+    return live.read_rejects(spark, _run_live_pricing(spark, data_dir, "message-quarantine"))
 
 
 def _price_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -82,7 +82,7 @@ def _price_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
         live.score_trip_stream(model, decoded), f"{root}/prices", f"{root}/checkpoint", AVAILABLE_NOW
     )
     query.awaitTermination()
-    return live.read_prices(spark, live.PricingPaths(root))
+    return spark.read.parquet(f"{root}/prices").select(*live.PRICE_COLUMNS)
 
 
 def score_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +95,16 @@ def write_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _price_stream(spark, data_dir, "price-stream")
 
 
-def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the whole stored topic with rejects routed aside; return the price sink."""
-    root = fresh_dir(spark, "live-pricing")
+def _run_live_pricing(spark: SparkSession, data_dir: str, job: str) -> live.PricingPaths:
     model_path = models.stored_serving_model(spark, data_dir)
-    paths = live.PricingPaths(root)
-    queries = live.start_live_pricing(spark, message_source(data_dir), model_path, paths, AVAILABLE_NOW)
-    queries.await_termination()
-    return live.read_prices(spark, paths)
+    paths = live.PricingPaths(fresh_dir(spark, job))
+    live.start_live_pricing(spark, message_source(data_dir), model_path, paths, AVAILABLE_NOW).awaitTermination()
+    return paths
+
+
+def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the whole stored topic with rejects routed aside; return the prices."""
+    return live.read_prices(spark, _run_live_pricing(spark, data_dir, "live-pricing"))
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

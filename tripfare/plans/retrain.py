@@ -189,10 +189,11 @@ def predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature preparation fitted on train, saved, and applied to train and test."""
+    """The feature preparation applied to train and test; fitted on train and saved if none is stored."""
     store = _ensure_splits(spark, data_dir)
-    prep = fe.fit_features(read_split(spark, store, "train"))
-    regression.save_model(prep, store.features)
+    if not store.has(spark, "features"):
+        regression.save_model(fe.fit_features(read_split(spark, store, "train")), store.features)
+    prep = regression.load_model(store.features)
     return fe.feature_arrays(prep, read_splits(spark, store), keep=("split", "total_amount"))
 
 
@@ -230,3 +231,10 @@ def test_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     model = regression.load_model(store.model)
     scored = model.transform(read_split(spark, store, "test"))
     return regression.fit_statistics(scored).select("rows", "mse", "rmse", "r2")
+
+
+def model_residuals_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the saved fare model misprices: its test residuals per pickup location."""
+    store = _ensure_model(spark, data_dir)
+    scored = regression.load_model(store.model).transform(read_splits(spark, store))
+    return reports.residuals_by_zone(scored, catalog.zones(spark, data_dir))

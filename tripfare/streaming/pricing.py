@@ -5,24 +5,32 @@ micro-batch is decoded, scored by the serving model loaded once when the
 query starts, and appended to a file sink.  The sink's commit log and the
 query checkpoint give exactly-once output across stops, restarts and lost
 executors: a restarted query resumes at the first uncommitted batch.
-Rejected messages go to their own sink with their own checkpoint.
+The live-pricing query parses each message once and routes it: the sink has
+one folder of priced and one of rejected messages, and both commit together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripfare.functions.calendar import trip_hour
 from tripfare.ml.pricing import score_serving
 from tripfare.ml.regression import load_model
-from tripfare.streaming.decode import accepted, parse_messages, rejected
+from tripfare.streaming.decode import parse_messages
 from tripfare.streaming.source import FolderSource, TopicSource, read_trip_stream
 
 PRICE_COLUMNS = ("message_id", "pickup_ts", "trip_distance", "trip_hour", "expected_price")
+REJECT_COLUMNS = ("message_id", "value", "reason")
+PRICED, REJECTED = "priced", "rejected"
+ROUTED_SCHEMA = (
+    "message_id bigint, pickup_ts timestamp_ntz, trip_distance double, trip_hour int, expected_price double, "
+    "value string, reason string, outcome string"
+)
 
 
 def score_trip_stream(model: PipelineModel, decoded: DataFrame) -> DataFrame:
@@ -52,53 +60,35 @@ def write_price_stream(
     return _trigger(writer, trigger).start()
 
 
-@dataclass
-class PricingQueries:
-    """The running price and rejects queries of one pricing job."""
-
-    prices: StreamingQuery
-    rejects: StreamingQuery
-
-    def await_termination(self, timeout: float | None = None) -> None:
-        for q in (self.prices, self.rejects):
-            if timeout is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout)
-
-    def stop(self) -> None:
-        for q in (self.prices, self.rejects):
-            q.stop()
-
-
 @dataclass(frozen=True)
 class PricingPaths:
-    """Sinks and checkpoints of a pricing job; reuse them to resume."""
+    """Output and checkpoint of a pricing job; reuse them to resume."""
 
     root: str
 
     @property
-    def prices(self) -> str:
-        return f"{self.root}/prices"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def price_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/prices"
+    def messages(self) -> str:
+        """The sink, with folders ``outcome=priced`` and ``outcome=rejected``."""
+        return f"{self.root}/messages"
 
     @property
-    def reject_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/rejects"
-
-
-def rejects_source(source: TopicSource | FolderSource) -> TopicSource | FolderSource:
-    """The source of the rejects query: on a broker, the same topic under its own group."""
-    if isinstance(source, TopicSource):
-        return replace(source, group_id=f"{source.group_id}-rejects")
-    return source
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+
+def route_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
+    """Every message once: priced, or with its text and the rule it broke; ``outcome`` says which."""
+    parsed = parse_messages(messages).withColumn("trip_hour", trip_hour("pickup_ts"))
+    kept = ("message_id", "pickup_ts", "trip_distance", "trip_hour", "value", "reason")
+    scored = score_serving(model, parsed.select(*kept), kept)
+    good = F.col("reason").isNull()
+    return scored.select(
+        "message_id",
+        *[F.when(good, F.col(c)).alias(c) for c in PRICE_COLUMNS[1:]],
+        F.when(~good, F.col("value")).alias("value"),
+        "reason",
+        F.when(good, PRICED).otherwise(REJECTED).alias("outcome"),
+    )
 
 
 def start_live_pricing(
@@ -107,37 +97,34 @@ def start_live_pricing(
     model_path: str,
     paths: PricingPaths,
     trigger: dict | None = None,
-) -> PricingQueries:
-    """Start the price and rejects queries over the trip feed.
+) -> StreamingQuery:
+    """Start the query that prices the trip feed and sets bad messages aside.
 
     The model is loaded once here; its coefficients travel inside the query
     plan to the executors.  Restarting with the same ``paths`` resumes from
-    the checkpoints without loss or duplicates.  Each query reads the whole
-    feed: on a broker the price query consumes as the source's group and the
-    rejects query as its own group (``<group>-rejects``), since two running
-    queries sharing a consumer group would each see only part of the topic.
+    the checkpoint without loss or duplicates.  One query reads the feed, so
+    every message reaches exactly one of the two outputs.
     """
-    model = load_model(model_path)
-    parsed = parse_messages(read_trip_stream(spark, source))
-    prices = write_price_stream(
-        score_trip_stream(model, accepted(parsed)), paths.prices, paths.price_checkpoint, trigger
-    )
-    rejects = _trigger(
-        rejected(parse_messages(read_trip_stream(spark, rejects_source(source))))
-        .writeStream.outputMode("append")
+    routed = route_messages(load_model(model_path), read_trip_stream(spark, source))
+    writer = (
+        routed.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", paths.rejects)
-        .option("checkpointLocation", paths.reject_checkpoint),
-        trigger,
-    ).start()
-    return PricingQueries(prices, rejects)
+        .partitionBy("outcome")
+        .option("path", paths.messages)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _trigger(writer, trigger).start()
+
+
+def _routed(spark: SparkSession, paths: PricingPaths, outcome: str) -> DataFrame:
+    return spark.read.schema(ROUTED_SCHEMA).parquet(paths.messages).where(F.col("outcome") == outcome)
 
 
 def read_prices(spark: SparkSession, paths: PricingPaths) -> DataFrame:
-    """The committed rows of the price sink."""
-    return spark.read.parquet(paths.prices).select(*PRICE_COLUMNS)
+    """The committed prices."""
+    return _routed(spark, paths, PRICED).select(*PRICE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, paths: PricingPaths) -> DataFrame:
-    """The committed rows of the rejects sink."""
-    return spark.read.parquet(paths.rejects).select("message_id", "value", "reason")
+    """The committed rejected messages."""
+    return _routed(spark, paths, REJECTED).select(*REJECT_COLUMNS)
