@@ -26,7 +26,11 @@ END_OF_DOCUMENT = 1
 #: Slices in which the remainders of one length are numbered.
 RANK_SLICES = 256
 #: Words a worker remembers with their token ids.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 1_000_000
+#: Words that are handed to the tokenizer as one text.
+LINE_WORDS = 256
+#: Text bytes that are tokenised at once.
+SLICE_BYTES = 1 << 19
 
 
 class WordTokenizer:
@@ -37,15 +41,20 @@ class WordTokenizer:
     """
 
     def __init__(self, file: str):
-        from tokenizers import Tokenizer
+        # A task has one core, so the tokenizer's own threads only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        # Words hold no line feed; as a token of its own it shows where each word's ids end.
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.end = self.tokenizer.token_to_id("\n")
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.sizes, self.starts, self.pool = (np.zeros(0, np.int64) for _ in range(3))
-        self.pool = self.pool.astype(np.uint32)
+        #: Sorted word hashes, and where each word's ids lie in the pool.
+        self.known, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.pool = np.zeros(0, np.uint32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the count of each text's ids."""
@@ -53,19 +62,28 @@ class WordTokenizer:
         unique, where, inverse = np.unique(word_hashes(words), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        index = np.array([self.known.get(h, -1) for h in unique.tolist()], np.int64)
-        new = np.flatnonzero(index < 0)
+        index = np.searchsorted(self.known, unique)
+        missing = np.ones(len(unique), np.bool_)
+        inside = index < len(self.known)
+        missing[inside] = self.known[index[inside]] != unique[inside]
+        new = np.flatnonzero(missing)
         if len(new):
             raw = words.data.tobytes()
             at = where[new]
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            index[new] = len(self.sizes) + np.arange(len(new))
-            self.known.update(zip(unique[new].tolist(), index[new].tolist()))
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
+            texts = [raw[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+            lines = [b"\n".join([*texts[i : i + LINE_WORDS], b""]).decode("utf-8") for i in range(0, len(texts), LINE_WORDS)]
+            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+            ids = np.concatenate(found)
+            ends = np.flatnonzero(ids == self.end)
+            starts = np.concatenate([[0], ends[:-1] + 1])
+            sizes, starts = (ends - starts).astype(np.int32), starts + len(self.pool)
+            self.pool = np.concatenate([self.pool, ids])
+            place = index[new]
+            self.known, self.starts, self.sizes = (
+                np.insert(old, place, more) for old, more in ((self.known, unique[new]), (self.starts, starts), (self.sizes, sizes))
+            )
+            # Each word moves up by the new ones before it.
+            index += np.cumsum(missing) - missing
         each = index[inverse]
         sizes = self.sizes[each]
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -86,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def cut(batches):
         coder = None
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             coder = coder or WordTokenizer(tokenizer)
             flat, sizes = coder.encode(batch.column(1))
             raw, begin, rows = flat.astype("<u4").tobytes(), 0, []
