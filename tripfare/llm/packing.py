@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,12 @@ class WordTokenizer:
         return flat, np.diff(ends[words.first])
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(file: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that they share its words."""
+    return WordTokenizer(file)
+
+
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -105,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     def cut(batches):
         coder = None
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            coder = coder or WordTokenizer(tokenizer)
+            coder = coder or _word_tokenizer(tokenizer)
             flat, sizes = coder.encode(batch.column(1))
             raw, begin, rows = flat.astype("<u4").tobytes(), 0, []
             for doc, size in zip(batch.column(0).to_pylist(), sizes.tolist()):
