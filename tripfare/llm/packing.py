@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfare.llm.lineage import durable
-from tripfare.llm.words import split_words, text_slices, word_hashes
+from tripfare.llm.words import LOWER, Words, split_words, text_slices, word_hashes
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -33,23 +33,46 @@ LINE_WORDS = 256
 #: Text bytes that are tokenised at once.
 SLICE_BYTES = 1 << 19
 
+_ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+#: Other ASCII characters but for the separators of words.
+_SIGN = np.array([b < 128 and not chr(b).isalnum() and b != 32 and not 9 <= b <= 13 for b in range(256)])
+
+
+def _tokenizer_words(column: pa.Array) -> Words:
+    """Words with A-Z in lower case, cut where a sign follows an ASCII letter or digit.
+
+    "here," and "here." then share the ids of "here".  A word with "<|" may hold
+    a special token, which is matched as it is written, and stays whole.
+    """
+    words = split_words(column)
+    raw, starts, ends = words.data, words.starts, words.ends
+    begins, stops = np.zeros(len(raw) + 1, np.bool_), np.zeros(len(raw) + 1, np.bool_)
+    begins[1:-1] = stops[1:-1] = _ALPHANUMERIC[raw[:-1]] & _SIGN[raw[1:]]
+    data = LOWER[raw]
+    for at in np.unique(np.searchsorted(starts, np.flatnonzero((raw[:-1] == ord("<")) & (raw[1:] == ord("|"))), "right") - 1).tolist():
+        whole = slice(starts[at], ends[at])
+        data[whole], begins[whole], stops[whole] = raw[whole], False, False
+    begins[starts] = stops[ends] = True
+    parts = np.flatnonzero(begins)
+    return Words(data, parts, np.flatnonzero(stops), np.searchsorted(parts, np.append(starts, len(raw) + 1)[words.first]))
+
 
 class WordTokenizer:
     """Token ids of whole texts from the ids of their words.
 
-    Right for tokenizers that drop white space and never join words, such as
-    the lower-case one with word ends.  Each distinct word is tokenised once.
+    Right for tokenizers that ignore case and white space, mark the ends of
+    words, and part letters from signs.  Each distinct word is tokenised once.
     """
 
     def __init__(self, file: str):
         # A task has one core, so the tokenizer's own threads only get in each other's way.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import AddedToken, Tokenizer
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        # Words hold no line feed; as a token of its own it shows where each word's ids end.
-        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        self.end = self.tokenizer.token_to_id("\n")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, np.bool_)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -57,9 +80,40 @@ class WordTokenizer:
         self.known, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.pool = np.zeros(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _tokenise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and for each word where its ids start and how many they are.
+
+        Words of letters alone are handed over many at a time, which is much
+        faster; each has one word end.  Where the ends don't match the words,
+        and for all other words, each word is tokenised by itself.
+        """
+        plain = np.fromiter(map(str.isalpha, texts), np.bool_, len(texts))
+        found: list[np.ndarray] = []
+        sizes, order, alone = [], [], [np.flatnonzero(~plain)]
+        lines = np.split(np.flatnonzero(plain), range(LINE_WORDS, int(plain.sum()), LINE_WORDS))
+        for line, ids in zip(lines, self._ids([" ".join([texts[i] for i in line.tolist()]) for line in lines])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(line):
+                found.append(ids)
+                sizes.append(np.diff(ends, prepend=0))
+                order.append(line)
+            else:
+                alone.append(line)
+        order += alone
+        single = self._ids([texts[i] for i in np.concatenate(alone).tolist()])
+        sizes = np.concatenate([*sizes, np.array([len(ids) for ids in single], np.int64)])
+        starts = np.zeros(len(texts), np.int64)
+        counts = np.zeros(len(texts), np.int32)
+        place = np.concatenate(order)
+        starts[place], counts[place] = np.cumsum(sizes) - sizes, sizes
+        return np.concatenate([*found, *single]), starts, counts
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the count of each text's ids."""
-        words = split_words(column)
+        words = _tokenizer_words(column)
         unique, where, inverse = np.unique(word_hashes(words), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.forget()
@@ -71,13 +125,8 @@ class WordTokenizer:
         if len(new):
             raw = words.data.tobytes()
             at = where[new]
-            texts = [raw[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            lines = [b"\n".join([*texts[i : i + LINE_WORDS], b""]).decode("utf-8") for i in range(0, len(texts), LINE_WORDS)]
-            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-            ids = np.concatenate(found)
-            ends = np.flatnonzero(ids == self.end)
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            sizes, starts = (ends - starts).astype(np.int32), starts + len(self.pool)
+            ids, starts, sizes = self._tokenise([raw[a:b].decode("utf-8") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+            starts += len(self.pool)
             self.pool = np.concatenate([self.pool, ids])
             place = index[new]
             self.known, self.starts, self.sizes = (
