@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +126,18 @@ def test_packed_pieces_rebuild_every_document(docs, rows):
     assert max(filled.values()) <= packing.CAPACITY
 
 
+def test_token_ids_equal_those_of_whole_texts():
+    """Texts made up of signs, marks and letters that a tokenizer parts, joins or folds."""
+    rng = random.Random(5)
+    texts = ["", "It's the CAT's <|endoftext|> x<|startoftext|>,y <|ENDOFTEXT|>", "“Hé”, l’été… 12,5€ don't 'sam", "İstanbul क़x é,", "≠ a≠b"]
+    texts += ["".join(rng.choices("abcB'’é\u0301\u0307.,<|>9٣ \n क़İs t中🙂ß\x85", k=rng.randint(0, 40))) for _ in range(3000)]
+    coder = packing.WordTokenizer(packing.tokenizer_file())
+    flat, sizes = coder.encode(pa.array(texts))
+    ends = np.cumsum([0, *sizes]).tolist()
+    for text, begin, end in zip(texts, ends, ends[1:]):
+        assert flat[begin:end].tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fills_use_every_piece_once():
     counts = {2000: 5, 1024: 7, 700: 3, 48: 9, 1: 2}
     plan, used = packing.plan_fills(counts), Counter()

@@ -28,6 +28,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node only, which itself hangs on none."""
+    down = edges.select(F.col("u").alias("node"), F.col("v").alias("hangs_on"))
+    roots = edges.select(F.col("v").alias("node"), F.lit(None).cast("long").alias("hangs_on"))
+    ends = down.union(roots).groupBy("node").agg(
+        F.min("hangs_on").alias("low"), F.max("hangs_on").alias("high"), F.max(F.col("hangs_on").isNull()).alias("root")
+    )
+    return ends.where("low <> high or (low is not null and root)").isEmpty()
+
+
 def component_ids(links: DataFrame, left: str, right: str) -> DataFrame:
     """Rows ``(node, component)``: the smallest node reachable from each linked node.
 
@@ -42,13 +52,6 @@ def component_ids(links: DataFrame, left: str, right: str) -> DataFrame:
         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
         .distinct()
     )
-    state = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v") % F.lit(1 << 31)))
-    before = None
-    while True:
-        now = edges.agg(state.alias("s")).first()["s"]
-        if now == before or not now[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                edges.select(F.col("v"), F.col("v")).distinct()
-            )
-        before = now
+    while not _settled(edges):
         edges = durable(_small_star(_large_star(edges)))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select(F.col("v"), F.col("v")).distinct())
