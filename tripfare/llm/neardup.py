@@ -30,6 +30,8 @@ BAND = 4
 ERRORS = 3.5
 #: Rows of one band that are compared at once.
 TILE_ROWS = 4096
+#: Rows that are grouped at once on average; fewer spread large tiles over more tasks.
+PART_ROWS = 1024
 #: Document ids (8 bytes each) that are broadcast at most to pick texts in place.
 MAX_PICKED = 4_000_000
 
@@ -122,7 +124,7 @@ def _candidates(members: DataFrame, apart: bool) -> DataFrame:
     tiled = members.join(F.broadcast(sizes) if sizes.count() < 100_000 else sizes, "band", "left").fillna(1, ["blocks"])
     tiled = tiled.withColumn("own", F.pmod(F.xxhash64("doc"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
-    parts = max(1, members.count() // TILE_ROWS)
+    parts = max(1, members.count() // PART_ROWS)
     tiled = tiled.select(tile.alias("tile"), "doc", "component", "n", "registers").withColumn("part", F.pmod("tile", F.lit(parts)))
 
     def compare(table: pa.Table) -> pa.Table:
