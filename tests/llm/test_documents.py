@@ -61,6 +61,27 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     }
 
 
+def test_a_borderline_document_finds_its_one_match_in_a_group(spark):
+    """Made-up texts: close variants of one text, and a later one that is similar enough to few of them."""
+    rng, made, want = random.Random(4), [], {}
+    for family in range(0, 4000, 100):
+        base = [f"{family}w{i}" for i in range(600)]
+        variants = []
+        for v in range(20):
+            words = list(base)
+            for at in rng.sample(range(0, 600, 5), 3):
+                words[at] += f"v{v}"
+            variants.append(words)
+        late = base[:522] + [f"{family}z{i}" for i in range(78)]
+        sets = [{tuple(w[i : i + 5]) for i in range(596)} for w in [*variants, late]]
+        linked = any(100 * len(s & sets[-1]) >= 75 * len(s | sets[-1]) for s in sets[:-1])
+        made += [(family + i, " ".join(w)) for i, w in enumerate([*variants, late])]
+        want |= {family + i: family for i in range(20)} | {family + 20: family if linked else family + 20}
+    assert 5 < sum(want[f + 20] == f for f in range(0, 4000, 100)) < 35
+    found = by_id(neardup.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")))
+    assert {d: r.component_id for d, r in found.items()} == want
+
+
 def test_repeated_lines_match_a_plain_scan(docs, rows):
     found, seen = by_id(linededup.drop_repeated_lines(docs)), set()
     assert set(docs.columns) < set(linededup.drop_repeated_lines(docs).columns)

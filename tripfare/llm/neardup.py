@@ -32,6 +32,8 @@ ERRORS = 3.5
 TILE_ROWS = 4096
 #: Rows that are grouped at once on average; fewer spread large tiles over more tasks.
 PART_ROWS = 1024
+#: Shingles that are looked up at once when sets are compared within a tile.
+LOOKED_UP = 1 << 20
 #: Document ids (8 bytes each) that are broadcast at most to pick texts in place.
 MAX_PICKED = 4_000_000
 
@@ -112,12 +114,35 @@ def _likeliest(a: np.ndarray, b: np.ndarray, estimate: np.ndarray, group: np.nda
     return order[np.flatnonzero((np.diff(keys, prepend=-1) != 0).any(0))]
 
 
+def _enough(shared, size_a, size_b):
+    return 100 * shared >= round(100 * THRESHOLD) * (size_a + size_b - shared)
+
+
+def _similar(codes: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of sets reach the threshold; set ``i`` has the codes from ``ends[i]`` up to ``ends[i + 1]``."""
+    sizes, shared = np.diff(ends), np.zeros(len(a), np.int64)
+    marked = np.zeros(codes.max(initial=0) + 1, bool)
+    edges = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
+    for begin, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        own = codes[ends[a[begin]] : ends[a[begin] + 1]]
+        marked[own] = True
+        for part in np.array_split(np.arange(begin, stop), min(stop - begin, sizes[b[begin:stop]].sum() // LOOKED_UP + 1)):
+            n = sizes[b[part]]
+            starts = np.cumsum(n) - n
+            shared[part] = np.add.reduceat(marked[codes[np.repeat(ends[b[part]] - starts, n) + np.arange(n.sum())]], starts, dtype=np.int64)
+        marked[own] = False
+    return _enough(shared, sizes[a], sizes[b])
+
+
 def _candidates(members: DataFrame, apart: bool) -> DataFrame:
     """Pairs of one band whose sketches let the similarity reach the threshold.
 
     Each document gets one partner in a band: the smallest id that looks similar
     enough, else the likeliest.  With ``apart`` it gets its likeliest partner in
-    each other component instead.  Bands are compared in tiles of bounded size.
+    each other component instead, and a row without a pair names each band that
+    has more of them.  If ``members`` has the sets ``s``, all plausible pairs are
+    checked on them first, and only true links count.  Bands are compared in
+    tiles of bounded size.
     """
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
     sizes = durable(sizes.where("blocks > 1"))
@@ -125,13 +150,19 @@ def _candidates(members: DataFrame, apart: bool) -> DataFrame:
     tiled = tiled.withColumn("own", F.pmod(F.xxhash64("doc"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
     parts = max(1, members.count() // PART_ROWS)
-    tiled = tiled.select(tile.alias("tile"), "doc", "component", "n", "registers").withColumn("part", F.pmod("tile", F.lit(parts)))
+    exact = "s" in members.columns
+    tiled = tiled.select(tile.alias("tile"), "band", "doc", "component", "n", "registers", *["s"] * exact).withColumn("part", F.pmod("tile", F.lit(parts)))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("tile", "ascending"), ("doc", "ascending")])
-        tiles, docs, groups, sizes = (table.column(c).to_numpy() for c in ("tile", "doc", "component", "n"))
+        tiles, bands, docs, groups, sizes = (table.column(c).to_numpy() for c in ("tile", "band", "doc", "component", "n"))
         registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
         edges, found = np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]])), []
+        unfinished = set()
+        if exact:
+            sets = table.column("s").combine_chunks()
+            _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+            ends = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
         # Different minima share zeros and mantissa by chance about once in 3 * 2**(bits - 1).
         chance = 1 / (3 << (MANTISSA_BITS - 1))
         for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -145,17 +176,24 @@ def _candidates(members: DataFrame, apart: bool) -> DataFrame:
                 fit = (same >= THRESHOLD - ERRORS * np.sqrt(THRESHOLD * (1 - THRESHOLD) / used)) & (low >= THRESHOLD * high)
                 fit &= (groups[begin:end][some, None] > groups[None, begin:end]) & (docs[begin:end][some, None] != docs[None, begin:end])
                 a, b = np.nonzero(fit)
+                if exact:
+                    true = _similar(codes, ends, begin + at + a, begin + b)
+                    a, b = a[true], b[true]
                 if len(a):
                     chosen = _likeliest(a, b, same[a, b], groups[begin + b], apart)
+                    if apart and len(chosen) < len(a):
+                        unfinished.add(int(bands[begin]))
                     found.append((docs[begin + at + a[chosen]], docs[begin + b[chosen]]))
         a, b = (np.concatenate([f[i] for f in found] or [docs[:0]]) for i in (0, 1))
-        return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+        none, rest = pa.nulls(len(unfinished), pa.int64()), pa.array(unfinished, pa.int64())
+        pairs = pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b), "band": pa.nulls(len(a), pa.int64())})
+        return pa.concat_tables([pairs, pa.table({"a": none, "b": none, "band": rest})])
 
-    return durable(tiled.groupBy("part").applyInArrow(compare, "a long, b long").distinct())
+    return durable(tiled.groupBy("part").applyInArrow(compare, "a long, b long, band long").distinct())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+def _sets(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets ``s`` of the documents in ``needed``."""
 
     def read(batches):
         for batch in text_slices(batches, "text"):
@@ -164,13 +202,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             values = pa.array(np.concatenate(sets).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc", "s"])
 
-    needed = durable(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
-    sets = docs.join(lookup_side(needed, MAX_PICKED), "doc", "left_semi").mapInArrow(read, "doc long, s array<long>")
+    return docs.join(lookup_side(durable(needed.distinct()), MAX_PICKED), "doc", "left_semi").mapInArrow(read, "doc long, s array<long>")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs)
     left, right = sets.select(F.col("doc").alias("a"), F.col("s").alias("sa")), sets.select(F.col("doc").alias("b"), F.col("s").alias("sb"))
     both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    enough = 100 * shared >= round(100 * THRESHOLD) * (F.size("sa") + F.size("sb") - shared)
-    return both.where(enough).select("a", "b")
+    return both.where(_enough(F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb"))).select("a", "b")
+
+
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands that hold several components, with their component."""
+    named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    mixed = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
+    return durable(named.join(mixed, "band"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,7 +231,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Equal sets count as one.  In each band a document is first checked against
     one partner.  Documents that share a band but are still in different groups
     are then checked once more, each against its likeliest partner in every
-    other group, so large groups never turn into all their pairs.
+    other group.  Where a group has more plausible partners, all of them are
+    compared within the band, and one link to each group is kept.  So no
+    plausible pair between two groups is left unchecked, and large groups never
+    turn into rows for all their pairs.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = durable(_signatures(docs))
@@ -193,15 +243,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     bands = _bands(single)
     members = durable(bands.join(bands.groupBy("band").agg(F.count("*").alias("c")).where("c > 1").select("band"), "band"))
     sketches = single.select("doc", "n", "registers")
-    first = _candidates(members.withColumn("component", F.col("doc")).join(sketches, "doc"), apart=False)
+    first = _candidates(members.withColumn("component", F.col("doc")).join(sketches, "doc"), apart=False).select("a", "b")
     links = durable(_confirmed(first, docs))
     groups = component_ids(links, "a", "b")
 
-    named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    second = _candidates(durable(named.join(mixed, "band")).join(sketches, "doc"), apart=True)
-    more = durable(_confirmed(second.join(first, ["a", "b"], "left_anti"), docs))
-    groups = component_ids(links.union(more), "a", "b")
+    second = _candidates(_mixed(members, groups).join(sketches, "doc"), apart=True)
+    links = links.union(durable(_confirmed(second.where("band is null").select("a", "b").join(first, ["a", "b"], "left_anti"), docs)))
+    groups = component_ids(links, "a", "b")
+
+    unfinished = second.where("band is not null").select("band").distinct()
+    rest = _mixed(members.join(unfinished, "band", "left_semi"), groups)
+    if not rest.isEmpty():
+        third = _candidates(rest.join(sketches, "doc").join(_sets(rest.select("doc"), docs), "doc"), apart=True)
+        groups = component_ids(links.union(third.where("band is null").select("a", "b")), "a", "b")
 
     same = single.select("n", "k1", "k2", F.col("doc").alias("rep")).join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     same = same.select("n", "k1", "k2", F.coalesce("component", "rep").alias("component"))
