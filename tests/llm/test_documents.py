@@ -44,6 +44,13 @@ def test_repeated_passages_match_a_plain_scan(docs, rows, monkeypatch, block):
         assert row.kept_sha256 == hashlib.sha256(left.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("nothing", [None, ""])
+def test_a_passage_counts_from_its_first_word_after_an_empty_text(spark, nothing):
+    passage = " ".join(f"w{i}" for i in range(20))
+    table = spark.createDataFrame([(1, nothing), (2, passage), (3, passage)], "doc_id long, text string").coalesce(1)
+    assert {d: r.n_removed for d, r in by_id(repeats.drop_repeated_passages(table)).items()} == {1: 0, 2: 0, 3: 20}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc, text, *_ in rows:

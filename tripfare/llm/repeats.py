@@ -45,7 +45,8 @@ def _windows(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     grams = gram_hashes(hashes, WINDOW)
     fits = np.ones(len(grams) + WINDOW, bool)
     for joint in range(1, WINDOW):
-        fits[np.maximum(first[1:] - joint, 0)] = False
+        crossing = first[1:] - joint
+        fits[crossing[crossing >= 0]] = False
     at = np.flatnonzero(fits[: len(grams)])
     return grams[at], at
 
