@@ -51,6 +51,16 @@ def test_a_passage_counts_from_its_first_word_after_an_empty_text(spark, nothing
     assert {d: r.n_removed for d, r in by_id(repeats.drop_repeated_passages(table)).items()} == {1: 0, 2: 0, 3: 20}
 
 
+def test_a_block_may_have_more_distinct_words_than_there_are_characters():
+    n = 1_200_000
+    hashes = np.concatenate([np.arange(n), np.arange(n - 50, n - 25), np.arange(7, 26)]).astype(np.uint64)
+    first = np.array([0, n, len(hashes)])
+    grams, at = repeats._windows(hashes, first)
+    keys, index, counts = np.unique(grams, return_index=True, return_counts=True)
+    gone = repeats.covered_words(hashes, first, keys, at[index], counts, np.zeros(len(keys), bool))
+    assert np.flatnonzero(gone).tolist() == list(range(n, n + 25))
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc, text, *_ in rows:

@@ -23,6 +23,8 @@ from tripfare.llm.words import gram_hashes, split_words, text_slices, word_hashe
 
 WINDOW = 20
 TILE = WINDOW // 2
+#: Characters that are not surrogates, without the first one.
+CHARACTERS = 0x110000 - 0x800 - 1
 #: Passages with a tile in common that are tried one by one; beyond, the windows around it are looked up.
 SHARED_TILE = 4
 
@@ -64,6 +66,21 @@ def _extend(words: np.ndarray, a: int, b: int, step: int, room: int) -> int:
     return done
 
 
+def _spelled(letters: np.ndarray) -> tuple[str, int]:
+    """A string of the numbered words, and how many characters each word has.
+
+    With more distinct words than characters a word has two, the second from
+    characters that never stand first, so no match starts within a word.
+    """
+    width = 1
+    if letters.max(initial=0) >= CHARACTERS:
+        half = CHARACTERS // 2
+        letters, width = np.stack([letters // half, letters % half + half], 1).ravel(), 2
+    letters = letters.astype(np.uint32) + 1
+    letters += (letters >= 0xD800) * np.uint32(0x800)
+    return letters.astype("<u4").tobytes().decode("utf-32-le"), width
+
+
 def covered_words(
     hashes: np.ndarray, first: np.ndarray, keys: np.ndarray, where: np.ndarray, often: np.ndarray, seen: np.ndarray
 ) -> np.ndarray:
@@ -88,16 +105,13 @@ def covered_words(
     starts, ends = edges[0::2], edges[1::2] + WINDOW - 1
     if not len(starts):
         return np.zeros(n, bool)
-    # One character for each distinct word turns a text into a string of its words.
     _, letters = np.unique(hashes, return_inverse=True)
-    letters = letters.astype(np.uint32) + 1
-    letters += (letters >= 0xD800) * np.uint32(0x800)
-    text = letters.astype("<u4").tobytes().decode("utf-32-le")
+    text, width = _spelled(letters)
     automaton = ahocorasick.Automaton()
     tiles: dict[str, list[tuple[int, int]]] = {}
     for run, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
         for at in range(a, b - TILE + 1, TILE):
-            tiles.setdefault(text[at : at + TILE], []).append((run, at))
+            tiles.setdefault(text[width * at : width * (at + TILE)], []).append((run, at))
     for tile, places in tiles.items():
         automaton.add_word(tile, places if len(places) <= SHARED_TILE else ())
     automaton.make_automaton()
@@ -107,8 +121,8 @@ def covered_words(
         if stop - begin < WINDOW:
             continue
         done: dict[tuple[int, int], int] = {}  # by passage and shift: up to where it is matched
-        for last, places in automaton.iter(text, begin, stop):
-            here = last - TILE + 1
+        for last, places in automaton.iter(text, width * begin, width * stop):
+            here = (last + 1) // width - TILE
             if not places:
                 crowded.append(here)
             for run, at in places:
