@@ -84,6 +84,22 @@ def test_main_text_of_a_page(spark):
     assert found == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    "html, want",
+    [
+        ("<html><head><meta charset=x><title>T</title><script>'<p>'</script><p>One<p>Two", ["One", "Two"]),
+        ("<p>Sum <math><mi>a</mi>+<mi>b</mi></math> here</p>", ["Sum a+b here"]),
+        ("<div>One <button>Buy</div><p>Two</p>", ["One", "Two"]),
+        ("<div><select><option>a</div><p>Two</p>", ["Two"]),
+        ("<div>One <svg><text>x</text><p>Two</p></div><p>Three</p>", ["One", "Two", "Three"]),
+        ("<div>One <object><div>no</div></object> more</div><p>Two</p>", ["One more", "Two"]),
+        ("<div>One <object><p>no<p>no</div><p>Two</p>", ["One", "Two"]),
+    ],
+)
+def test_silent_elements_hide_no_other_text(html, want):
+    assert [text for _, text in maintext._Tree(html).texts] == want
+
+
 def test_main_text_on_held_out_layouts():
     pages = labelled_pages(150, seed=77)
     trees = [maintext._Tree(p) for p in pages]

@@ -28,7 +28,9 @@ BLOCKS = (
     "nav header footer aside form fieldset details summary address center hgroup dialog menu search"
 ).split()
 #: Elements whose text is never shown as text of the page.
-SILENT = "head title script style noscript template svg math textarea select button iframe object canvas audio video".split()
+SILENT = "title script style noscript template svg textarea select button iframe object canvas audio video".split()
+#: Silent elements that hold no markup: only their own end tag ends them.
+RAW = ("title", "script", "style", "textarea")
 #: Elements that separate words but start no block.
 SPACES = "br td th hr img input wbr option label".split()
 #: Elements that a start tag ends if it is open below the nearest of the boundaries.
@@ -65,11 +67,36 @@ class _Tree:
             elif tag == "a":
                 self.link = True
             elif tag in _SILENT and not attributes.endswith("/"):
-                close = _ends(tag).search(html, at)
-                at = close.end() if close else len(html)
+                at = self.skip(html, at, tag)
         self.add(html[at:])
         self.end_block()
 
+    def skip(self, html: str, at: int, silent: str) -> int:
+        """Where the silent element ends: after its end tag, or else where an element around it ends."""
+        if silent in RAW:
+            close = _ends(silent).search(html, at)
+            return close.end() if close else len(html)
+        around, inside = {self.tags[i] for i in self.open}, []
+        while found := _MARKUP.search(html, at):
+            at = found.end()
+            end, tag, attributes = found.groups()
+            tag = (tag or "").lower()
+            if end and tag == silent:
+                return at
+            if end and tag in inside:
+                while inside.pop() != tag:
+                    pass
+            elif end and tag in around:
+                return found.start()
+            elif not end and tag in RAW and not attributes.endswith("/"):
+                at = self.skip(html, at, tag)
+            elif not end and (tag in _BLOCKS or tag == "foreignobject"):
+                # A drawing has no blocks of text, so one that starts there ends it.
+                if silent == "svg" and tag in _BLOCKS and "foreignobject" not in inside:
+                    return found.start()
+                inside.append(tag)
+        return len(html)
+
     def add(self, text: str) -> None:
         if text:
             self.buffer.append(text)
@@ -127,8 +154,8 @@ class _Tree:
 
 @lru_cache(maxsize=None)
 def _ends(tag: str) -> re.Pattern:
-    """Where a silent element ends; a head also ends where the body starts."""
-    return re.compile(rf"</{tag}\b[^>]*>" + r"|(?=<body\b)" * (tag == "head"), re.I)
+    """The end tag of an element without markup."""
+    return re.compile(rf"</{tag}\b[^>]*>", re.I)
 
 
 _TAG_NUMBER = {t: i for i, t in enumerate(["root", *BLOCKS])}
