@@ -100,6 +100,12 @@ def test_silent_elements_hide_no_other_text(html, want):
     assert [text for _, text in maintext._Tree(html).texts] == want
 
 
+def test_a_page_may_use_the_training_mark_for_itself():
+    page = "<article{}><h1>Title</h1><p>A text that is long enough to be read.</p></article>"
+    plain, marked = maintext.page_texts([page.format(""), page.format(' data-part="header"')], maintext.train_main_text_model())
+    assert marked == plain != ""
+
+
 def test_main_text_on_held_out_layouts():
     pages = labelled_pages(150, seed=77)
     trees = [maintext._Tree(p) for p in pages]

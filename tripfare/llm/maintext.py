@@ -43,9 +43,13 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'<]|"[
 
 
 class _Tree:
-    """Block elements in page order, and the text blocks with the element that holds them."""
+    """Block elements in page order, and the text blocks with the element that holds them.
 
-    def __init__(self, html: str):
+    Only pages to learn from are ``labelled``; elsewhere the mark has no meaning.
+    """
+
+    def __init__(self, html: str, labelled: bool = True):
+        self.labelled = labelled
         self.tags, self.parents, self.names, self.labels = ["root"], [-1], [()], [SCAFFOLD]
         self.own, self.linked = [0], [0]
         self.open, self.texts, self.buffer = [0], [], []
@@ -126,8 +130,8 @@ class _Tree:
         above, names = self.open[-1], ()
         label = self.labels[above]
         for key, value in _NAMED.findall(attributes) if attributes else ():
-            if key == LABEL:
-                label = int(value.strip("\"'"))
+            if key.lower() == LABEL:
+                label = int(value.strip("\"'")) if self.labelled else label
             else:
                 names += tuple(_NAME.findall(value.lower()))
         self.open.append(len(self.tags))
@@ -241,7 +245,7 @@ def consistent_labels(parents: list[int], scores: np.ndarray) -> list[int]:
 
 def page_texts(pages: list[str | None], model: tuple[BoostedTrees, dict[str, int]]) -> list[str]:
     """The main text of each page, its blocks joined by line feeds."""
-    trees, (boosted, vocabulary) = [_Tree(p or "") for p in pages], model
+    trees, (boosted, vocabulary) = [_Tree(p or "", labelled=False) for p in pages], model
     if not trees:
         return []
     scores = boosted.scores(np.concatenate([_features(t, vocabulary) for t in trees]))
