@@ -4,8 +4,9 @@ First the hashes of all windows of 20 words tell which passages recur in the
 corpus.  Then each block of documents compiles an automaton of the recurring
 passages found in it, cut into tiles of ten words, and streams its documents
 through it.  Every window of 20 words holds a whole tile, so the automaton meets
-every occurrence; from each tile the match is extended word by word, which
-confirms it on the text itself.
+every repeat within the block; from each tile the match is extended word by word,
+which confirms it on the text itself.  Windows known from earlier blocks are
+removed by their 64-bit hashes alone, without a look at the earlier text.
 """
 
 from __future__ import annotations
