@@ -126,6 +126,12 @@ def test_language_scores_count_and_sum_as_defined(docs, rows):
         assert r.score < 0 and math.isfinite(r.score)
 
 
+def test_documents_without_an_id_are_scored_and_counted(spark):
+    table = spark.createDataFrame([(None, "a b"), (None, "a"), (1, "a b c")], "doc_id long, text string")
+    found = lmscore.score_texts(table, F.lit(False)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in found) == [(0, 2, 9), (0, 3, 9), (1, 4, 9)]
+
+
 def test_interpolation_weights_prefer_the_estimate_that_predicts():
     estimates = np.array([[0.5, 0.01, 0.001], [0.0, 0.2, 0.001]])
     weights = lmscore.learn_weights(np.array([3, 4]), estimates, np.array([1000, 1000]))

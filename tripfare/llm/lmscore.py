@@ -64,7 +64,7 @@ def learn_weights(bucket: np.ndarray, estimates: np.ndarray, counts: np.ndarray,
 def _counted_tokens(docs: DataFrame, size: int) -> DataFrame:
     """For each document the training counts of its tokens and of its pairs, packed.
 
-    One more row, without a document, has the number of training tokens and of
+    One more row, with ``totals`` only, has the number of training tokens and of
     distinct ones for each shard.
     """
     bits = exchange.shard_bits(2 * size)
@@ -111,18 +111,18 @@ def _counted_tokens(docs: DataFrame, size: int) -> DataFrame:
     def finish(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             sums = exchange.answers(told, WORDS).reshape(-1, 2).sum(0)
-            rows = [(None, None, exchange.pack(sums.astype(np.uint64)), None)]
+            rows = [(None, None, None, None, exchange.pack(sums.astype(np.uint64)))]
         else:
             word, pair, owner = tokens(table)
             ends, packed = np.cumsum(np.bincount(owner, minlength=table.num_rows))[:-1], []
             for kind, hashes in ((WORDS, word), (PAIRS, pair)):
                 _, index = np.unique(hashes, return_inverse=True)
                 packed.append([exchange.pack(exchange.smallest(c)) for c in np.split(exchange.answers(told, kind)[index], ends)])
-            rows = list(zip(table.column("doc_id").to_pylist(), table.column("held_out").to_pylist(), *packed))
-        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "words": pa.binary(), "pairs": pa.binary()}
+            rows = list(zip(table.column("doc_id").to_pylist(), table.column("held_out").to_pylist(), *packed, [None] * table.num_rows))
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "words": pa.binary(), "pairs": pa.binary(), "totals": pa.binary()}
         return pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(kinds.items())})
 
-    return exchange.ask(docs, send, reply, finish, "doc_id long, held_out boolean, words binary, pairs binary")
+    return exchange.ask(docs, send, reply, finish, "doc_id long, held_out boolean, words binary, pairs binary, totals binary")
 
 
 def _contexts(words: np.ndarray, ends: int) -> np.ndarray:
@@ -170,10 +170,10 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = exchange.text_size(docs)
     blocks = F.lit(max(1, -(-size // exchange.BLOCK_BYTES)))
-    counted = durable(_counted_tokens(docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)), size))
-    head = counted.where("doc_id is null").select("words").first()
+    counted = durable(_counted_tokens(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), blocks)), size))
+    head = counted.where("totals is not null").select("totals").first()
     tokens, vocabulary = exchange.unpack(head[0], np.int64).tolist() if head else (0, 0)
-    documents = counted.where("doc_id is not null")
+    documents = counted.where("totals is null").drop("totals")
     shared = docs.sparkSession.sparkContext.broadcast(Interpolation(tokens, vocabulary, _learn(documents, tokens, vocabulary)))
 
     def score(batches):
