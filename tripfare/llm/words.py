@@ -58,11 +58,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, mapping: np.ndarray | None = None) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z into a-z first, ``mapping`` any byte into another."""
     data, bounds = text_bytes(column)
     if lower:
         data = LOWER[data]
+    if mapping is not None:
+        data = mapping[data]
     inside = np.zeros(len(data) + 2, np.bool_)
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     # A text ends its last word even when the next text starts without a separator.
