@@ -4,8 +4,9 @@ Every phrase of a block of documents gets a Rabin-Karp fingerprint from prefix
 polynomials over its words.  Blocks send their distinct fingerprints with counts
 to shards, which answer which of them are frequent in the whole corpus; the
 answer keeps the order of the question, so it points back to an occurrence in
-the block.  Only frequent phrases are then written out as text, after their
-occurrences were compared with it, and counted anew by that text.  A fingerprint
+the block.  Phrases of three words or more are asked about only where all their
+pairs of words are frequent.  Only frequent phrases are then written out as text,
+after their occurrences were compared with it, and counted anew by that text.  A fingerprint
 shared by two phrases therefore costs a little time but changes no count.
 """
 
@@ -41,9 +42,18 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def fingerprints(codes: np.ndarray, size: int) -> np.ndarray:
     """Rabin-Karp fingerprint of ``size`` numbers in a row from each position on."""
-    forward, back = _powers(BASE, len(codes)), _powers(_INVERSE, len(codes))
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * forward[:-1])])
-    return mix((prefix[size:] - prefix[:-size]) * back[: max(len(codes) - size + 1, 0)] + np.uint64(size))
+    prefix = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(BASE, len(codes))[:-1], out=prefix[1:])
+    found = prefix[size:] - prefix[:-size]
+    found *= _powers(_INVERSE, len(found))[: len(found)]
+    return mix(found + np.uint64(size))
+
+
+def _in_parts(words: Words, step: int = 1 << 16):
+    """The words in a row, some at a time, as what is done to each letter takes much memory."""
+    for i in range(0, len(words.starts), step):
+        starts, ends = words.starts[i : i + step], words.ends[i : i + step]
+        yield i, Words(words.data[starts[0] : ends[-1]], starts - starts[0], ends - starts[0], words.first)
 
 
 def _same_bytes(words: Words, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,18 +80,18 @@ class _Block:
         self.piece = breaks[words.starts] + owner
         langs = table.column("lang").combine_chunks().dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy(zero_copy_only=False)[owner]
-        self.codes = word_hashes(words)
+        self.codes = np.concatenate([np.zeros(0, np.uint64), *[word_hashes(part) for _, part in _in_parts(words)]])
         # Each word by its first occurrence; equal hashes are compared letter by letter.
         _, first, each = np.unique(self.codes, return_index=True, return_inverse=True)
         self.word = first[each]
-        if not _same_bytes(words, np.arange(len(each)), self.word).all():
+        if not all(_same_bytes(words, np.arange(i, i + len(part.starts)), self.word[i : i + len(part.starts)]).all() for i, part in _in_parts(words)):
             seen: dict[bytes, int] = {}
             raw = words.data.tobytes()
             self.word = np.array([seen.setdefault(raw[a:b], i) for i, (a, b) in enumerate(zip(words.starts.tolist(), words.ends.tolist()))])
 
     def phrases(self, size: int, precision: int) -> tuple[np.ndarray, np.ndarray]:
         """Where a phrase of ``size`` words lies in one piece, and its fingerprint within its language."""
-        codes = np.array([hash_of(x) for x in self.langs.to_pylist()], np.uint64)
+        codes = np.array([_hash_of(x) for x in self.langs.to_pylist()], np.uint64)
         at = np.flatnonzero(self.piece[size - 1 :] == self.piece[: len(self.piece) - size + 1])
         prints = mix(fingerprints(self.codes, size)[at] + codes[self.lang[at]] * _SALT)
         return at, prints & np.uint64(2**64 - 2 ** (64 - precision))
@@ -99,11 +109,29 @@ class _Block:
         return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def hash_of(text: str) -> int:
+def _hash_of(text: str) -> int:
     """A 64-bit number for a language's name, the same in every process."""
     return int(word_hashes(Words(np.frombuffer(text.encode() + b" ", np.uint8), np.array([0]), np.array([len(text.encode())]), np.array([0, 1])))[0])
 
 
+def _frequent_pairs(block: _Block, told: pa.Table, precision: int) -> np.ndarray:
+    """Whether a frequent pair of words starts at each word."""
+    at, prints = block.phrases(2, precision)
+    _, each = np.unique(prints, return_inverse=True)
+    pairs = np.zeros(len(block.word), np.bool_)
+    pairs[at] = (exchange.answers(told, 2) > 0)[each] if len(each) else False
+    return pairs
+
+
+def _asked(block: _Block, size: int, precision: int, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases that may be frequent: longer ones only where all their pairs of words are."""
+    at, prints = block.phrases(size, precision)
+    if size > 2:
+        likely = np.logical_and.reduce([pairs[at + k] for k in range(size - 1)])
+        at, prints = at[likely], prints[likely]
+    return at, prints
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int, precision: int = 64) -> DataFrame:
     """``lang, phrase, size, n`` of all phrases of up to ``longest`` words that occur ``least`` times in their language.
 
@@ -111,20 +139,26 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, precision: int = 64
     a language's number of words.  ``precision`` is the number of fingerprint bits in
     use; with fewer, more phrases share one, and the counts stay the same.
     """
-    bits = exchange.shard_bits(longest * exchange.text_size(docs))
-    sizes = range(1, longest + 1)
+    bits = exchange.shard_bits(2 * exchange.text_size(docs))
 
-    def send(table: pa.Table) -> pa.Table:
-        block, rows = _Block(table), []
+    def questions(table: pa.Table, block: _Block, sizes, pairs: np.ndarray | None) -> pa.Table:
+        rows = []
         for size in sizes:
-            keys, counts = np.unique(block.phrases(size, precision)[1], return_counts=True)
+            keys, counts = np.unique(_asked(block, size, precision, pairs)[1], return_counts=True)
             if len(keys):
                 rows += exchange.messages(table.column("block")[0].as_py(), size, keys, counts, bits, short=True)
         return exchange.message_table(rows)
 
+    def send(table: pa.Table) -> pa.Table:
+        return questions(table, _Block(table), (1, 2), None)
+
+    def send_long(table: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(table)
+        return questions(table, block, range(3, longest + 1), _frequent_pairs(block, told, precision))
+
     def reply(table: pa.Table) -> pa.Table:
         rows, kinds, shard = [], table.column("kind").to_numpy(), table.column("shard")[0].as_py()
-        for size in sizes:
+        for size in range(1, longest + 1):
             part = table.filter(pa.array(kinds == size))
             if not part.num_rows:
                 continue
@@ -140,8 +174,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, precision: int = 64
         block = _Block(table)
         words = np.bincount(block.lang, minlength=len(block.langs))
         out = [pa.table([block.langs.cast(pa.string()), pa.nulls(len(words), pa.string()), pa.array(np.zeros(len(words), np.int32)), pa.array(words)], names)]
-        for size in sizes:
-            at, prints = block.phrases(size, precision)
+        pairs = _frequent_pairs(block, told, precision)
+        for size in range(1, longest + 1):
+            at, prints = _asked(block, size, precision, pairs)
             _, first, each = np.unique(prints, return_index=True, return_inverse=True)
             often = (exchange.answers(told, size) > 0)[each] if len(each) else np.zeros(0, np.bool_)
             here, shown = at[often], at[first[each[often]]]
@@ -156,7 +191,10 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, precision: int = 64
         return pa.concat_tables(out)
 
     names = ["lang", "phrase", "size", "n"]
-    counted = exchange.ask(docs, send, reply, finish, "lang string, phrase string, size int, n long")
+    answered = docs.groupBy("block").applyInArrow(send, exchange.MESSAGE).groupBy("shard").applyInArrow(reply, exchange.MESSAGE)
+    asked = docs.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(send_long, exchange.MESSAGE)
+    answered = answered.union(asked.groupBy("shard").applyInArrow(reply, exchange.MESSAGE))
+    counted = docs.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))
 
 
