@@ -78,6 +78,17 @@ def test_elastic_net_reaches_the_minimiser(spark, sf_mid):
     assert np.max(np.abs(pred - ref) / np.maximum(np.abs(ref), 1.0)) < 1e-3
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "sf_mid"])
+def test_elastic_net_job_converges_at_every_size(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = models.fit_elastic_net(spark, data_dir).withColumnRenamed("prediction", "fitted")
+    scored = fe.fit_features(found).transform(found).select(vector_to_array("features").alias("x"), "total_amount", "fitted").toPandas()
+    x, y = np.vstack(scored.x.values), scored.total_amount.values
+    b, w = _coordinate_descent(x, y, 0.3, 0.01)
+    best = b + x @ w
+    assert np.max(np.abs(scored.fitted.values - best) / np.maximum(np.abs(best), 1.0)) < 1e-3
+
+
 def test_cross_validation_matches_a_plain_fold_loop(spark, model_rows):
     alphas, regs = (0.1, 0.5), (0.01, 0.05)
     grid = {(r.alpha, r.reg_param): r.rmse for r in tuning.cross_validate(model_rows, alphas, regs, 3, 30).collect()}

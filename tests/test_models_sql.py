@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import assert_same_rows
+from compare import assert_same_rows, saved_coefficients
 
 from tripfare.plans import feed, models
 
@@ -12,18 +12,13 @@ MODEL_JOBS = [
     "scale_numeric",
     "fit_distance_model",
     "fit_serving_model",
-    "holdout_metrics",
     "model_round_trip",
-    "price_trips",
-    "quote_request_pricing",
     "serving_model_drift",
 ]
 FEED_JOBS = [
     "read_trip_stream",
     "decode_trip_messages",
     "quarantine_bad_messages",
-    "live_trip_pricing",
-    "score_trip_stream",
     "feed_delivery_audit",
 ]
 
@@ -40,6 +35,13 @@ def test_feed_job_matches_sql(spark, sf_mid, name):
     assert_same_rows(df, getattr(feed, f"{name.upper()}_SQL"), sf_mid)
 
 
+@pytest.mark.parametrize("name", ["price_trips", "quote_request_pricing", "live_trip_pricing", "score_trip_stream", "write_price_stream"])
+def test_pricing_job_uses_the_saved_model(spark, sf_mid, name):
+    plan = feed if hasattr(feed, name) else models
+    df = getattr(plan, name)(spark, sf_mid)
+    assert_same_rows(df, getattr(plan, f"{name.upper()}_SQL"), sf_mid, params=saved_coefficients(spark, sf_mid))
+
+
 def test_decode_matches_sql_on_odd_rows(spark, odd_dir):
     for name in ("decode_trip_messages", "quarantine_bad_messages"):
         df = getattr(feed, name)(spark, odd_dir)

@@ -88,7 +88,7 @@ def test_train_serving_model_matches_closed_form(spark, sf_small):
     test = rows[rows.split == "test"]
     pred = b[0] + b[1] * test.trip_hour + b[2] * test.trip_distance
     assert row.test_mse == pytest.approx(np.mean((test.total_amount - pred) ** 2), rel=1e-6)
-    reloaded = regression.load_model(models.serving_model_path(spark, sf_small))
+    reloaded = models.serving_model(spark, sf_small)
     assert regression.serving_coefficients(reloaded) == pytest.approx((row.b0, row.b_hour, row.b_distance))
 
 

@@ -45,3 +45,9 @@ def month_start(d: Column | str) -> Column:
 def month_label(d: Column | str) -> Column:
     """Month as ``yyyy-MM`` text."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the clock hour of a wall-clock time, in every session time zone the same."""
+    hours = F.make_dt_interval(F.lit(0), F.hour(_col(ts)))
+    return F.to_date(_col(ts)).cast("timestamp_ntz") + hours

@@ -93,19 +93,20 @@ def linear_terms(model: PipelineModel) -> tuple[float, list[float]]:
 
 
 def fit_statistics(
-    scored: DataFrame, label: str = LABEL, prediction: str = "prediction"
+    scored: DataFrame, label: str = LABEL, prediction: str = "prediction", by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row: ``rows, mse, rmse, r2`` over scored rows, in one aggregate.
+    """``rows, mse, rmse, r2`` over scored rows, in one aggregate: one row, or one for each group ``by``.
 
     ``r2 = 1 - SSE / SST`` with ``SST = n * var_pop(label)``.
     """
     resid = F.col(label) - F.col(prediction)
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(resid * resid).alias("mse"),
         F.var_pop(F.col(label)).alias("var_y"),
     )
     return agg.select(
+        *by,
         "rows",
         "mse",
         F.sqrt("mse").alias("rmse"),

@@ -29,6 +29,38 @@ def duplicate_trip_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def matching_records(loaded: DataFrame, backfill: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Distinct loaded records, among them every one that the backfill has too.
+
+    When the backfill passes the size check, its records are broadcast and filter
+    the loaded trips in place (a semi-join with no shuffle of the large side);
+    only the matching loaded records are then deduplicated.  Otherwise all are.
+    """
+    keys = list(TRIP_COLUMNS)
+    # Distinct records never outnumber rows: bounding the rows (a scan that
+    # stops after max + 1 rows) bounds what is broadcast.
+    if is_small(backfill, max_broadcast_rows):
+        probe = F.broadcast(backfill.select(*keys).distinct())
+        loaded = loaded.join(probe, [loaded[c].eqNullSafe(probe[c]) for c in keys], "left_semi")
+    return loaded.select(*keys).distinct()
+
+
+def late_trips(loaded: DataFrame, backfill: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of the backfill that equal no loaded row in all 18 columns, repeats kept.
+
+    Nulls equal nulls, and -0 equals 0.  Loaded trips outside the backfill's
+    pickup times are not read.
+    """
+    span = backfill.agg(F.min("tpep_pickup_datetime").alias("low"), F.max("tpep_pickup_datetime").alias("high")).first()
+    if span["low"] is not None:
+        low, high = (F.lit(str(t)).cast("timestamp_ntz") for t in span)
+        at = F.col("tpep_pickup_datetime")
+        loaded = loaded.where(at.isNull() | at.between(low, high))
+    records = matching_records(loaded, backfill, max_broadcast_rows)
+    same = [backfill[c].eqNullSafe(records[c]) for c in TRIP_COLUMNS]
+    return backfill.select(*TRIP_COLUMNS).join(records, same, "left_anti")
+
+
 def backfill_overlap(
     loaded: DataFrame, backfill: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -38,21 +70,11 @@ def backfill_overlap(
     values equal (nulls equal).  The backfill is first reduced to one row per
     distinct record with its count (partial aggregation collapses repeats
     inside each task), so however often one record repeats, it meets the
-    join once.  When those records pass the size check they are broadcast
-    and filter the loaded trips in place (a semi-join with no shuffle of the
-    large side); only the matching loaded records are then deduplicated.
-    Otherwise both sides are deduplicated and joined by a shuffle.
+    join once.
     """
     keys = list(TRIP_COLUMNS)
     backfill_records = backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    # Distinct records never outnumber rows: bounding the rows (a scan that
-    # stops after max + 1 rows) bounds what is broadcast.
-    if is_small(backfill, max_broadcast_rows):
-        probe = F.broadcast(backfill_records.select(*keys))
-        candidates = loaded.join(probe, [loaded[c].eqNullSafe(probe[c]) for c in keys], "left_semi")
-    else:
-        candidates = loaded
-    loaded_records = candidates.select(*keys).distinct().withColumn("present", F.lit(True))
+    loaded_records = matching_records(loaded, backfill, max_broadcast_rows).withColumn("present", F.lit(True))
     cond = [backfill_records[c].eqNullSafe(loaded_records[c]) for c in keys]
     flagged = backfill_records.join(loaded_records, cond, "left")
     return flagged.groupBy(

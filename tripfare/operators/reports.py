@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfare.functions.calendar import month_label, month_start, weekday_name, weekday_ordinal
@@ -231,3 +231,32 @@ def residuals_by_zone(scored: DataFrame, zones: DataFrame) -> DataFrame:
     return found.join(names, found["pickup_location_id"] == names["LocationID"], "left").select(
         "pickup_location_id", "pickup_zone", "train_rows", "test_rows", "mean_residual", "rmse"
     )
+
+
+def monthly_files(trips: DataFrame, file: str = "file") -> DataFrame:
+    """What each month's files held: rows, those picked up in another month, and the sum of totals.
+
+    ``file`` has paths that end in ``<source>/<anything>yyyy-MM/<file name>``.
+    """
+    place = r"([^/]+)/[^/]*(\d{4}-\d{2})/[^/]+$"
+    named = trips.withColumns({"source": F.regexp_extract(file, place, 1), "file_month": F.regexp_extract(file, place, 2)})
+    stray = F.date_format("tpep_pickup_datetime", "yyyy-MM") != F.col("file_month")
+    return named.groupBy("source", "file_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(stray, F.lit(True))).alias("stray_rows"),
+        F.sum("total_amount").alias("total_amount_sum"),
+    )
+
+
+def largest_misses(scored: DataFrame, n: int = 20, label: str = "total_amount", prediction: str = "prediction") -> DataFrame:
+    """The ``n`` scored rows whose label lies farthest from its prediction, ranked from 1.
+
+    Each task keeps its own ``n`` before they are merged, so nothing is sorted as a
+    whole.  Equal misses go by label, then distance, largest first.  Rows without
+    a miss (a null or NaN on either side) are left out.
+    """
+    miss = F.abs(F.col(label) - F.col(prediction))
+    order = [F.desc("miss"), F.desc(label), F.desc("trip_distance")]
+    top = scored.withColumn("miss", miss).where(F.col("miss").isNotNull() & ~F.isnan("miss")).orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    return ranked.select("rank", *scored.columns)

@@ -11,9 +11,12 @@ shared checkpoint folder and are read back once the query has finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripfare.ml.regression import load_model, serving_coefficients
+from tripfare.ml.travel_time import expected_minutes
 from tripfare.plans import common, models
-from tripfare.plans.models import JANUARY_2021, SERVING_COEF_SQL, serving_price_sql
+from tripfare.plans.models import GIVEN_SERVING_SQL, JANUARY_2021, serving_price_sql
 from tripfare.operators.cleaning import pickups_between
 from tripfare.session import fresh_dir, stable_dir
 from tripfare.sources import catalog
@@ -107,6 +110,27 @@ def live_trip_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_prices(spark, _run_live_pricing(spark, data_dir, "live-pricing"))
 
 
+def serving_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish the serving model, then price the whole stored topic with it.
+
+    Each price comes with the coefficients that the published model holds.
+    """
+    _, path = models.publish_serving_model(spark, data_dir)
+    paths = live.PricingPaths(fresh_dir(spark, "model-rollout"))
+    live.start_live_pricing(spark, message_source(data_dir), path, paths, AVAILABLE_NOW).awaitTermination()
+    terms = zip(("b0", "b_hour", "b_distance"), serving_coefficients(load_model(path)))
+    return live.read_prices(spark, paths).withColumns({name: F.lit(value) for name, value in terms})
+
+
+def live_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the travel-time model, then predict the minutes of every trip of the stored topic."""
+    model, root = models.travel_time_model(spark, data_dir), fresh_dir(spark, "travel-times")
+    trips = dec.accepted(dec.parse_messages(open_stream(spark, message_source(data_dir))))
+    scored = expected_minutes(model, trips, "pickup_ts", ("message_id", "pickup_ts", "trip_distance"))
+    live.write_price_stream(scored, f"{root}/times", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return spark.read.parquet(f"{root}/times")
+
+
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries and out-of-order pickups of the stored topic, per partition."""
     from tripfare.streaming.feed_audit import feed_delivery_audit as audit
@@ -173,10 +197,10 @@ QUARANTINE_BAD_MESSAGES_SQL = (
     _W + DECODE_SQL + "\nSELECT message_id, value, reason FROM parsed WHERE reason IS NOT NULL"
 )
 
-# Decoded messages priced by the folder's serving model.
+# Decoded messages priced by a saved serving model.
 PRICED_MESSAGES_SQL = (
     _W
-    + SERVING_COEF_SQL
+    + GIVEN_SERVING_SQL
     + ",\n"
     + DECODE_SQL
     + """

@@ -1,8 +1,9 @@
 """Fare-model jobs over a trip data folder: features, fits, metrics, pricing.
 
-The serving (live-pricing) model used by the pricing jobs is the least-squares
-fit of :func:`fit_serving_model` over all ``serving``-profile trips of the
-folder; the SQL statements beside the jobs restate it in closed form.
+All pricing jobs use the serving (live-pricing) model that
+:func:`train_serving_model` published last for the folder's trips, and train it
+first where there is none.  The SQL statements of these jobs take its
+coefficients as parameters ``$b0``, ``$b_hour`` and ``$b_distance``.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.ml import features as fe
-from tripfare.ml import pricing, regression
-from tripfare.operators import cleaning, sampling
+from tripfare.ml import pricing, regression, travel_time
+from tripfare.operators import cleaning, reports, sampling
 from tripfare.plans import common
 from tripfare.plans.analysis import MODEL_TABLE_ROWS_SQL, SERVING_ROWS_SQL
-from tripfare.session import input_state, path_exists, stable_dir
+from tripfare.session import input_state, stable_dir
 from tripfare.sources import catalog
+from tripfare.sources.versions import publish, published
 
 _W = "WITH "
 # The pickup month the live-pricing model is trained and checked on.
@@ -133,10 +135,18 @@ def fit_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select(*cleaning.MODEL_TABLE_COLUMNS, "prediction")
 
 
+def largest_fare_misses(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The trips whose total lies farthest from the full-feature model's value."""
+    return reports.largest_misses(fit_full_model(spark, data_dir), n)
+
+
 def fit_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.3, reg_param: float = 0.01) -> DataFrame:
-    """Elastic-net prediction of every model row."""
+    """Elastic-net prediction of every model row, fitted until it converges.
+
+    Iterations work on the aggregated matrix, so many cost no pass over the data.
+    """
     rows = _model_rows(spark, data_dir)
-    model = regression.fit_elastic_net(rows, alpha, reg_param, max_iter=50)
+    model = regression.fit_elastic_net(rows, alpha, reg_param, max_iter=5000)
     return model.transform(rows).select(*cleaning.MODEL_TABLE_COLUMNS, "prediction")
 
 
@@ -152,15 +162,15 @@ def serving_rows(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
     return cleaning.clean_serving(common.trips(spark, data_dir), months)
 
 
-def stored_serving_model(spark: SparkSession, data_dir: str) -> str:
-    """Where the folder's serving model is stored; it is fitted if there is none for these trips.
+def serving_model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the serving models of a folder are published; changed trip files start anew."""
+    return f"{stable_dir(spark, 'serving-model', data_dir)}/{input_state(spark, catalog.trip_paths(data_dir))}"
 
-    The model is the least squares over all serving-profile trips.
-    """
-    path = f"{stable_dir(spark, 'pricing-model', data_dir)}/{input_state(spark, catalog.trip_paths(data_dir))}"
-    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        regression.save_model(regression.fit_serving_model(serving_rows(spark, data_dir)), path)
-    return path
+
+def stored_serving_model(spark: SparkSession, data_dir: str) -> str:
+    """Path of the serving model published last for these trips; it is trained if there is none."""
+    found = published(spark, serving_model_store(spark, data_dir))
+    return found[-1] if found else publish_serving_model(spark, data_dir)[1]
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -210,26 +220,9 @@ def serving_price_sql(hour: str, distance: str) -> str:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE, RMSE and R squared of the serving model on January serving rows."""
-    model = serving_model(spark, data_dir)
-    held_out = serving_rows(spark, data_dir, JANUARY_2021)
-    return regression.fit_statistics(model.transform(held_out)).select("rows", "mse", "rmse", "r2")
-
-
-HOLDOUT_METRICS_SQL = (
-    _W
-    + SERVING_COEF_SQL
-    + """,
-held AS (
-  SELECT total_amount - {price} AS r, total_amount
-  FROM serving_rows
-  WHERE tpep_pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
-    AND tpep_pickup_datetime < TIMESTAMP '2021-02-01 00:00:00'
-)
-SELECT CAST(count(*) AS BIGINT) AS rows, avg(r * r) AS mse, sqrt(avg(r * r)) AS rmse,
-       1 - avg(r * r) / var_pop(total_amount) AS r2
-FROM held""".replace("{price}", serving_price_sql("trip_hour", "trip_distance"))
-)
+    """Error of the saved serving model on the rows it learned from and on those held out."""
+    scored = serving_model(spark, data_dir).transform(split_holdout(spark, data_dir))
+    return regression.fit_statistics(scored, by=("split",))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,9 +254,16 @@ def price_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_trips(serving_model(spark, data_dir), common.trips(spark, data_dir))
 
 
+# A one-row table with the coefficients of a saved serving model.
+GIVEN_SERVING_SQL = """serving AS (
+  SELECT CAST($b0 AS DOUBLE) AS b0, CAST($b_hour AS DOUBLE) AS b_hour, CAST($b_distance AS DOUBLE) AS b_distance
+)"""
+
 PRICE_TRIPS_SQL = (
     _W
-    + SERVING_COEF_SQL
+    + common.TRIPS_SQL
+    + ",\n"
+    + GIVEN_SERVING_SQL
     + """
 SELECT tpep_pickup_datetime AS pickup_ts, trip_distance,
        CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
@@ -279,7 +279,7 @@ def quote_request_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUOTE_REQUEST_PRICING_SQL = (
     _W
-    + SERVING_COEF_SQL
+    + GIVEN_SERVING_SQL
     + """
 SELECT request_id, CAST(hour(coalesce(pickup_at, requested_at)) AS INTEGER) AS trip_hour, trip_distance,
        {price} AS expected_price
@@ -287,14 +287,21 @@ FROM quote_requests""".replace("{price}", serving_price_sql("hour(coalesce(picku
 )
 
 
-def train_serving_model(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24) -> DataFrame:
-    """Fit the live-pricing model on January cheap trips, report held-out MSE, save it."""
-    rows = sampling.split_holdout(serving_rows(spark, data_dir, JANUARY_2021), test_size, seed)
-    train = rows.where(F.col("split") == "train")
+def publish_serving_model(
+    spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24
+) -> tuple[PipelineModel, str]:
+    """Fit the serving model on the train part of January's cheap trips and publish it; returns it and its path."""
+    train = split_holdout(spark, data_dir, test_size, seed).where(F.col("split") == "train")
     model = regression.fit_serving_model(train)
-    regression.save_model(model, serving_model_path(spark, data_dir))
+    root = serving_model_store(spark, data_dir)
+    return model, publish(spark, root, lambda path: regression.save_model(model, path))
+
+
+def train_serving_model(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 24) -> DataFrame:
+    """Fit the live-pricing model on January cheap trips, report held-out MSE, publish it for pricing."""
+    model, _ = publish_serving_model(spark, data_dir, test_size, seed)
     b0, b_hour, b_distance = regression.serving_coefficients(model)
-    scored = model.transform(rows)
+    scored = model.transform(split_holdout(spark, data_dir, test_size, seed))
     resid = F.col("total_amount") - F.col("prediction")
     return scored.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -310,9 +317,12 @@ def train_serving_model(spark: SparkSession, data_dir: str, test_size: float = 0
     )
 
 
-def serving_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where :func:`train_serving_model` saves the model the pricing stream loads."""
-    return stable_dir(spark, "serving-model", data_dir)
+def travel_time_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit travel times on the folder's cleaned trips, publish the model and load it back."""
+    trips = cleaning.clean_trips(common.trips(spark, data_dir), "analysis")
+    model = travel_time.fit_travel_time(travel_time.travel_minutes(trips))
+    root = stable_dir(spark, "travel-time-model", data_dir)
+    return regression.load_model(publish(spark, root, lambda path: regression.save_model(model, path)))
 
 
 def distance_fare_study(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

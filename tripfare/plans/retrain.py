@@ -188,6 +188,12 @@ def predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.predict(model, read_split(spark, store, "test"))
 
 
+def first_test_predictions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first test predictions of the saved model beside their labels, shortest trips first."""
+    order = ("trip_distance", "day_of_week", "total_amount", "prediction")
+    return pricing.first_predictions(predict_test(spark, data_dir), n, order)
+
+
 def fit_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature preparation applied to train and test; fitted on train and saved if none is stored."""
     store = _ensure_splits(spark, data_dir)

@@ -83,7 +83,8 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that file system names it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, fs.makeQualified(hadoop_path)
@@ -91,14 +92,14 @@ def _file_system(spark: SparkSession, path: str):
 
 def input_tag(spark: SparkSession, data_dir: str) -> str:
     """A short, stable tag naming the input folder of a job, on any file system."""
-    return hashlib.sha1(_file_system(spark, data_dir)[1].toString().encode()).hexdigest()[:12]
+    return hashlib.sha1(file_system(spark, data_dir)[1].toString().encode()).hexdigest()[:12]
 
 
 def input_state(spark: SparkSession, paths: list[str]) -> str:
     """A short tag of the files below ``paths``: it changes with their names, sizes or times."""
     found = []
     for path in paths:
-        fs, root = _file_system(spark, path)
+        fs, root = file_system(spark, path)
         files = fs.listFiles(root, True) if fs.exists(root) else None
         while files and files.hasNext():
             status = files.next()

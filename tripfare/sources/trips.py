@@ -10,6 +10,7 @@ each Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -58,6 +59,13 @@ def _merged(spark: SparkSession, paths: list[str]) -> DataFrame | None:
         raise
 
 
+def _readable(spark: SparkSession, file: str) -> str:
+    """A file as Spark lists it (an escaped URI) as a path that Spark reads, taken literally."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)).toString()
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
     """One scan per group of files whose stored schemas merge.
 
@@ -70,7 +78,7 @@ def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
     if whole is not None:
         return [whole]
     groups: dict[str, list[str]] = {}
-    parts = [sorted(spark.read.parquet(path).inputFiles())]
+    parts = [sorted(_readable(spark, f) for f in spark.read.parquet(path).inputFiles())]
     while parts:
         files = parts.pop()
         scan = _merged(spark, files)
@@ -81,16 +89,18 @@ def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
     return [_merged(spark, files) for files in groups.values()]
 
 
-def load_trips(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def load_trips(spark: SparkSession, paths: str | Iterable[str], file_column: str | None = None) -> DataFrame:
     """Read trip Parquet files whose physical column types may differ.
 
     ``paths`` are files, folders or globs.  Where the files of a path store
-    conflicting types, each group of files that agree is scanned on its own, cast to the declared schema, and all scans are
-    unioned, repeats kept.
+    conflicting types, each group of files that agree is scanned on its own, cast
+    to the declared schema, and all scans are unioned, repeats kept.
+    ``file_column`` names a column for the file that each row comes from.
     """
     if isinstance(paths, str):
         paths = [paths]
-    frames = [conform_trips(scan) for p in paths for scan in _scans(spark, p)]
+    origin = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+    frames = [scan.select(*[_declared(scan, c) for c in TRIP_COLUMNS], *origin) for p in paths for scan in _scans(spark, p)]
     if not frames:
         raise ValueError("no trip paths given")
     out = frames[0]
