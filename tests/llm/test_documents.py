@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -114,6 +115,16 @@ def test_repeated_lines_match_a_plain_scan(docs, rows):
         assert (found[doc].text, found[doc].n_lines, found[doc].n_removed) == (kept, len(lines), len(gone))
 
 
+def test_a_repeated_text_of_many_lines_takes_seconds(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    table = spark.createDataFrame([(1, text), (2, text + "\nlast"), (3, "\n".join(text.split("\n")[::2]))], "doc_id long, text string")
+    begin = time.monotonic()
+    found = by_id(linededup.drop_repeated_lines(table))
+    assert time.monotonic() - begin < 60
+    assert {d: r.n_removed for d, r in found.items()} == {1: 0, 2: 100_000, 3: 0}
+    assert found[2].text == "last"
+
+
 def test_language_scores_count_and_sum_as_defined(docs, rows):
     found = by_id(lmscore.score_texts(docs, F.col("doc_id") % 4 == 2))
     tokens = {d: [*WORD.findall((t or "").translate(LOWER)), None] for d, t, *_ in rows}
@@ -151,6 +162,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {found[i].lang_pred for i in (500, 501)} == {"und"}
 
 
+def test_a_language_of_copied_texts_is_learned(spark):
+    """Made-up texts: many different ones of one language, three of another copied over and over."""
+    one = [f"the house number {i} and the river" for i in range(1500)]
+    two = ["și nu este pentru casă", "râul este lângă o pădure", "nu știu ce este acolo"] * 2000
+    table = spark.createDataFrame([(t, "xx") for t in one] + [(t, "yy") for t in two], "text string, lang string")
+    net = langid.fit_language_model(table)
+    assert net.languages == ["xx", "yy"]
+    asked = spark.createDataFrame([("este o casă și nu un râu", 1), ("the river and the house", 2)], "text string, id int")
+    assert {r.id: r.lang_pred for r in langid.identify_languages(asked, net).collect()} == {1: "yy", 2: "xx"}
+
+
 def test_packed_pieces_rebuild_every_document(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
@@ -191,6 +213,7 @@ def test_fills_use_every_piece_once():
             used[n] += k * times
     assert used == counts
     assert plan[0] == ({2000: 1, 48: 1}, 5)
+    assert packing.plan_fills({1000: 1, 900: 1, 24: 1}) == [({1000: 1, 900: 1, 24: 1}, 1)]
 
 
 def test_a_shortage_goes_to_siblings_first(spark):
@@ -199,6 +222,10 @@ def test_a_shortage_goes_to_siblings_first(spark):
     assert found == pytest.approx({"x": 10, "y": 190, "z": 200})
     found = {r.l1: r.budget for r in mixing.leaf_budgets(leaves, ["l0", "l1"], 400, {("b",): 0.0}).collect()}
     assert found == pytest.approx({"x": 10, "y": 390, "z": 0})
+    # "b" can't use what its child of weight 0 could hold, so "a" gets it.
+    leaves = spark.createDataFrame([("a", "x", 350), ("b", "y", 50), ("b", "z", 1000)], "l0 string, l1 string, tokens long")
+    found = {r.l1: r.budget for r in mixing.leaf_budgets(leaves, ["l0", "l1"], 400, {("b", "z"): 0.0}).collect()}
+    assert found == pytest.approx({"x": 350, "y": 50, "z": 0})
 
 
 def test_mixture_takes_each_group_up_to_its_budget(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -100,6 +101,17 @@ def test_silent_elements_hide_no_other_text(html, want):
     assert [text for _, text in maintext._Tree(html).texts] == want
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div class='x", "<!-- ", "</p", '<p title="', "<!x "])
+def test_pages_of_unclosed_tags_take_seconds(part):
+    begin = time.monotonic()
+    tree = maintext._Tree("<p>Text</p>" + part * (5_000_000 // len(part)))
+    assert tree.texts[0][1] == "Text" and time.monotonic() - begin < 20
+
+
+def test_a_comment_without_an_end_hides_the_rest():
+    assert [text for _, text in maintext._Tree("<p>One</p><!-- two <b>three</b> four").texts] == ["One"]
+
+
 def test_a_page_may_use_the_training_mark_for_itself():
     page = "<article{}><h1>Title</h1><p>A text that is long enough to be read.</p></article>"
     plain, marked = maintext.page_texts([page.format(""), page.format(' data-part="header"')], maintext.train_main_text_model())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfare.llm.words import text_bytes, text_slices
@@ -20,7 +20,7 @@ from tripfare.llm.words import text_bytes, text_slices
 WINDOW = 192
 WIDTHS = (2, 4)
 FILTERS = 16
-#: Documents per language that training reads at most (about; chosen by hash).
+#: Different texts per language that training reads at most.
 SAMPLE_PER_LANGUAGE = 600
 #: Windows taken from one training document at most.
 WINDOWS_PER_DOCUMENT = 4
@@ -137,24 +137,21 @@ def log_odds(net: ByteConvNet, column: pa.Array, tables: dict[int, list[np.ndarr
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> ByteConvNet | None:
     """Train on a bounded sample of the rows that have a text and a language.
 
-    The sample holds about ``SAMPLE_PER_LANGUAGE`` documents of each language,
-    chosen by a hash of the text; None if nothing is labelled.
+    The sample holds up to ``SAMPLE_PER_LANGUAGE`` different texts of each language,
+    those with the smallest hashes, so a language of mostly copied texts is learned
+    like any other; None if nothing is labelled.  More than ``MAX_LANGUAGES``
+    languages are an error.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
-    counts = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count("*").alias("n")).limit(MAX_LANGUAGES + 1).collect()}
-    if len(counts) > MAX_LANGUAGES:
+    rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null").withColumn("h", F.xxhash64("t"))
+    nth = F.row_number().over(Window.partitionBy("l").orderBy("h"))
+    chosen = rows.select("l", "h").distinct().withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PER_LANGUAGE).select("l", "h")
+    if chosen.select("l").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
         raise ValueError(f"over {MAX_LANGUAGES} languages; is {lang} a language column?")
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, SAMPLE_PER_LANGUAGE / n)])
-    chosen = rows.where(F.pmod(F.xxhash64("t"), F.lit(1 << 30)) < share[F.col("l")] * (1 << 30))
     span = WINDOW * 4 * WINDOWS_PER_DOCUMENT
-    begin = (F.pmod(F.xxhash64("t", "l"), F.greatest(F.length("t") - span, F.lit(1))) + 1).cast("int")
-    sample = chosen.select(F.col("t").substr(begin, F.lit(span)).alias("t"), "l")
-    sample = sorted(map(tuple, sample.limit(2 * SAMPLE_PER_LANGUAGE * len(counts)).collect()))
-    if not sample:  # few rows, none of them chosen by its hash
-        sample = sorted(map(tuple, rows.limit(SAMPLE_PER_LANGUAGE).collect()))
-    return train([t for t, _ in sample], [l for _, l in sample])
+    begin = (F.pmod("h", F.greatest(F.length("t") - span, F.lit(1))) + 1).cast("int")
+    found = rows.join(F.broadcast(chosen), ["l", "h"]).select("l", "h", F.col("t").substr(begin, F.lit(span)).alias("t"))
+    sample = sorted(map(tuple, found.groupBy("l", "h").agg(F.min("t").alias("t")).select("t", "l").collect()))
+    return train([t for t, _ in sample], [l for _, l in sample]) if sample else None
 
 
 def identify_languages(

@@ -14,7 +14,8 @@ def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     places = F.when(F.size("lines") >= WINDOW_LINES, F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES))
 
     def hashed(at: Column) -> Column:
-        window = F.slice("lines", at + 1, WINDOW_LINES)
+        # Single lines are picked, since a slice would copy all lines for each window.
+        window = F.array(*[F.col("lines")[at + i] for i in range(WINDOW_LINES)])
         blank = F.trim(F.array_join(window, "")) == ""
         return F.when(~blank, F.struct(at.alias("line"), F.xxhash64(window).alias("h"), F.hash(window).alias("g")))
 
@@ -52,18 +53,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     mark = "covered " + "".join(docs.columns)  # clashes with no column
     joined = docs.join(covered.select(F.col("doc").alias(f"{mark} id"), F.col("starts").alias(mark)), F.col(doc_id) == F.col(f"{mark} id"), "left")
     lines = F.split(F.col(text), "\n", -1)
-    gone = F.array_distinct(F.flatten(F.transform(mark, lambda i: F.sequence(i, i + (WINDOW_LINES - 1)))))
-    numbered = F.arrays_zip(lines.alias("line"), F.sequence(F.lit(0), F.size(lines) - 1).alias("at"))
-    # Removed lines are looked up in a map, so long texts take no quadratic search.
-    removed = F.map_from_arrays(gone, gone)
-    kept = F.transform(
-        F.filter(numbered, lambda x: F.element_at(removed, x["at"]).isNull()), lambda x: x["line"]
-    )
-    shortened = F.when(F.col(mark).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return joined.select(
+    gone = F.flatten(F.transform(mark, lambda i: F.sequence(i, i + (WINDOW_LINES - 1))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    cut = F.col(mark).isNotNull()
+    # A generator computes both arrays once; picking the kept lines then takes one step for each.
+    parts = F.inline(F.array(F.struct(F.when(cut, lines).alias(f"{mark} lines"), F.when(cut, kept).alias(f"{mark} kept"))))
+    found = joined.select(*[F.col(f"`{c}`") for c in docs.columns], parts)
+    lines, kept = F.col(f"{mark} lines"), F.col(f"{mark} kept")
+    shortened = F.when(kept.isNull(), F.col(text)).otherwise(F.array_join(F.transform(kept, lambda i: lines[i]), "\n"))
+    feeds = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+    return found.select(
         *[shortened.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
-        F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.when(F.col(mark).isNotNull(), F.size(gone)), F.lit(0)).alias("n_removed"),
+        F.when(F.col(text).isNull(), 0).otherwise(feeds + 1).alias("n_lines"),
+        F.when(kept.isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("n_removed"),
     )
 
 

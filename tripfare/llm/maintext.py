@@ -53,13 +53,16 @@ class _Tree:
         self.tags, self.parents, self.names, self.labels = ["root"], [-1], [()], [SCAFFOLD]
         self.own, self.linked = [0], [0]
         self.open, self.texts, self.buffer = [0], [], []
-        self.link, at = False, 0
-        while found := _MARKUP.search(html, at):
+        # No tag ends after the last ">", so none is looked for there: pages full of unclosed tags stay quick.
+        self.link, self.last, at = False, html.rfind(">") + 1, 0
+        while found := _MARKUP.search(html, at, self.last):
             if found.start() > at:
                 self.add(html[at : found.start()])
             at = found.end()
             end, tag, attributes = found.groups()
             if not tag:
+                if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                    at = len(html)  # a comment without an end
                 continue
             tag = tag.lower()
             if end:
@@ -81,7 +84,7 @@ class _Tree:
             close = _ends(silent).search(html, at)
             return close.end() if close else len(html)
         around, inside = {self.tags[i] for i in self.open}, []
-        while found := _MARKUP.search(html, at):
+        while found := _MARKUP.search(html, at, self.last):
             at = found.end()
             end, tag, attributes = found.groups()
             tag = (tag or "").lower()

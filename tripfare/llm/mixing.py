@@ -38,7 +38,9 @@ def leaf_budgets(
     ``weights`` maps paths such as ``("web",)`` or ``("web", "en")`` to relative
     weights among siblings; nodes not named weigh 1, weight 0 takes nothing.
     """
-    tree = leaves.withColumn("cap", F.col("tokens").cast("double") * max_epochs)
+    # A leaf below a node of weight 0 gets nothing, so no node above counts on it.
+    used = F.least(F.lit(1.0), *[_weight(levels[:depth], weights) for depth in range(1, len(levels) + 1)]) > 0
+    tree = leaves.withColumn("cap", F.when(used, F.col("tokens").cast("double") * max_epochs).otherwise(0.0))
     tree = tree.withColumn("budget", F.lit(float(budget)))
     for depth in range(1, len(levels) + 1):
         path, above = list(levels[:depth]), list(levels[: depth - 1])

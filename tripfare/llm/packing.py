@@ -180,8 +180,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 def _closest_fill(counts: Mapping[int, int], capacity: int) -> dict[int, int]:
     """Lengths, and how many of each, that fill a sequence closest to its capacity.
 
-    The longest piece left is always placed.  Where no sum fills the sequence,
-    a power of two is as good, since such a sequence needs no padding.
+    The longest piece left is always placed.
     """
     lengths = sorted(counts, reverse=True)
     first = lengths[0]
@@ -198,8 +197,7 @@ def _closest_fill(counts: Mapping[int, int], capacity: int) -> dict[int, int]:
         steps.append((length, before))
         if reach >> room & 1:
             break
-    best = room if reach >> room & 1 else next((p for p in (room >> i for i in range(1, 6)) if reach >> p & 1), reach.bit_length() - 1)
-    fill, left = {first: 1}, best
+    fill, left = {first: 1}, reach.bit_length() - 1
     for length, before in reversed(steps):
         while not before >> left & 1:
             left -= length

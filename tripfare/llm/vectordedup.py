@@ -84,7 +84,7 @@ def link_vectors(
     distinct = durable(good.groupBy("label", "v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     spark, n = vectors.sparkSession, distinct.count()
     results, links = [], []
-    for d in [r[0] for r in distinct.select(F.size("v")).distinct().limit(1000).collect()]:
+    for d in [r[0] for r in distinct.select(F.size("v")).distinct().collect()]:
         same = distinct.where(F.size("v") == d)
         share = min(1.0, SAMPLE / max(n, 1))
         sample = same.where(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) < share * (1 << 30)).select("rep", "v").limit(2 * SAMPLE).toArrow()

@@ -8,6 +8,7 @@ their raw bytes without making a Python string for each word.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,6 +142,14 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         power = mix(power[: len(power) - width // 2] * _STEP + power[width // 2 :])
 
 
+def return_memory() -> None:
+    """Give memory that this process has freed back to the system, for the next step's workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches, column: str, limit: int = 2 << 20):
     """Cut Arrow record batches into runs of rows with about ``limit`` text bytes.
 
@@ -159,3 +168,5 @@ def text_slices(batches, column: str, limit: int = 2 << 20):
             stop = max(begin + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(begin, stop - begin)
             begin = stop
+        del batch, texts
+    return_memory()
