@@ -52,7 +52,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in training sequences."""
-    return packing.pack_pieces(durable(packing.token_pieces(docs, packing.tokenizer_file())))
+    # Token ids are heavy, so places are found without them and both are joined once.
+    pieces = packing.token_pieces(docs, packing.tokenizer_file()).withColumn("piece", F.monotonically_increasing_id())
+    pieces = durable(pieces)
+    placed = packing.pack_pieces(pieces.drop("ids"))
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [
