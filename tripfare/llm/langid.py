@@ -143,15 +143,21 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     languages are an error.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null").withColumn("h", F.xxhash64("t"))
-    nth = F.row_number().over(Window.partitionBy("l").orderBy("h"))
-    chosen = rows.select("l", "h").distinct().withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PER_LANGUAGE).select("l", "h")
-    if chosen.select("l").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+    counts = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.approx_count_distinct("h").alias("n")).limit(MAX_LANGUAGES + 1).collect()}
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"over {MAX_LANGUAGES} languages; is {lang} a language column?")
+    if not counts:
+        return None
+    # Only hashes in the lowest part, about twice the sample, are ranked.
+    part = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, 2 * SAMPLE_PER_LANGUAGE / max(n, 1))])
+    low = rows.select("l", "h").where(F.pmod("h", F.lit(1 << 30)) < part[F.col("l")] * (1 << 30)).distinct()
+    nth = F.row_number().over(Window.partitionBy("l").orderBy(F.pmod("h", F.lit(1 << 30)), "h"))
+    chosen = low.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PER_LANGUAGE).select("l", "h")
     span = WINDOW * 4 * WINDOWS_PER_DOCUMENT
     begin = (F.pmod("h", F.greatest(F.length("t") - span, F.lit(1))) + 1).cast("int")
     found = rows.join(F.broadcast(chosen), ["l", "h"]).select("l", "h", F.col("t").substr(begin, F.lit(span)).alias("t"))
     sample = sorted(map(tuple, found.groupBy("l", "h").agg(F.min("t").alias("t")).select("t", "l").collect()))
-    return train([t for t, _ in sample], [l for _, l in sample]) if sample else None
+    return train([t for t, _ in sample], [l for _, l in sample])
 
 
 def identify_languages(

@@ -13,4 +13,7 @@ def durable(df: DataFrame) -> DataFrame:
     root = work_root(df.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    # Shuffle files stay on the executors' disks until the driver's JVM collects what refers to them.
+    context._jvm.System.gc()
+    return stored
