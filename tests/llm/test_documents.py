@@ -54,14 +54,30 @@ def test_a_passage_counts_from_its_first_word_after_an_empty_text(spark, nothing
 
 def test_a_block_may_have_more_distinct_words_than_there_are_characters():
     n = 1_200_000
-    hashes = np.concatenate([np.arange(n), np.arange(n - 50, n - 25), np.arange(7, 26)]).astype(np.uint64)
-    first = np.array([0, n, len(hashes)])
-    grams, at = repeats._windows(hashes, first)
-    keys, index, counts = np.unique(grams, return_index=True, return_counts=True)
-    gone = repeats.covered_words(hashes, first, keys, at[index], counts, np.zeros(len(keys), bool))
+    letters = np.concatenate([np.arange(1, n + 1), np.arange(n - 49, n - 24), np.arange(8, 27), [0]])
+    gone = repeats.covered_places(letters, len(letters), np.array([n - 50]), np.array([n - 25]))
     assert np.flatnonzero(gone).tolist() == list(range(n, n + 25))
 
 
+def test_passages_that_share_a_tile_are_told_apart():
+    """Made-up word numbers: ten passages with the same middle; one occurs again, then parts of two others."""
+    passages = [[*range(100 * k, 100 * k + 10), *range(1, 11), *range(100 * k + 10, 100 * k + 20), 0] for k in range(1, 11)]
+    texts = [*passages[3], *passages[6][5:15], *passages[2][15:25], 0]
+    letters = np.array([*texts, *sum(passages, [])])
+    starts = len(texts) + 31 * np.arange(10)
+    gone = repeats.covered_places(letters, len(texts), starts, starts + 30)
+    assert np.flatnonzero(gone).tolist() == list(range(30))
+
+
+def test_equal_hashes_of_different_passages_remove_nothing(spark, monkeypatch):
+    """With two bits of each hash nearly all windows collide, within blocks and between them."""
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", 1000)
+    table = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(20)], "doc_id long, text string")
+    assert {r.n_removed for r in repeats.drop_repeated_passages(table, hash_bits=2).collect()} == {0}
+    again = table.union(table.selectExpr("doc_id + 20", "text"))
+    assert sum(r.n_removed for r in repeats.drop_repeated_passages(again).collect()) == 20 * 60
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc, text, *_ in rows:
