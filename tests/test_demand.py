@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from compare import assert_same_rows, saved_coefficients
 from pyspark.sql import functions as F
 
 from tripfare.operators import cleaning, demand, reports
+from tripfare.operators.comparable import comparable_trips
 from tripfare.plans import common, feed, models
 from tripfare.plans import demand as jobs
 from tripfare.sources import catalog
+from tripfare.streaming.adjusted import read_demand_prices, start_demand_pricing
 from tripfare.streaming.balance import read_zone_balance, start_zone_balance
 from tripfare.streaming.decode import decode_trip_messages
 from tripfare.streaming.source import FolderSource
@@ -110,3 +113,49 @@ def test_largest_misses(spark):
     found = [tuple(r)[:3] for r in reports.largest_misses(scored, 4).collect()]
     assert found == [(1, None, 1.0), (2, 5.0, 39.0), (3, 4.0, 39.0), (4, 3.0, 38.0)]
     assert reports.largest_misses(scored, 99).count() == 42
+
+
+def test_comparable_trips_match_sql(spark, sf_small, sf_mid, odd_dir):
+    for data_dir in (sf_small, sf_mid, odd_dir):
+        assert_same_rows(jobs.comparable_trip_quotes(spark, data_dir), jobs.COMPARABLE_TRIP_QUOTES_SQL, data_dir)
+
+
+def test_comparable_trips_at_the_bounds(spark):
+    past = [(1, 2, 0.9, 10.0), (1, 2, 1.1, 20.0), (1, 2, 1.1, 20.0), (1, 2, 1.11, 99.0), (1, 2, 0.0, 5.0), (None, 2, 1.0, 1.0), (1, 2, -1.0, 7.0)]
+    trips = spark.createDataFrame(past, "PULocationID int, DOLocationID int, trip_distance double, total_amount double")
+    asked = [(1, 1, 2, 1.0), (2, 1, 2, 0.0), (3, None, 2, 1.0), (4, 1, 2, None), (5, 1, 2, -1.0), (6, 1, 2, 1e300), (7, 1, 2, float("nan")), (8, 1, 2, 1.0)]
+    requests = spark.createDataFrame(asked, "request_id long, pickup_location_id int, dropoff_location_id int, trip_distance double")
+    found = {r.request_id: (r.comparable_trips, r.median_total) for r in comparable_trips(requests, trips).collect()}
+    assert found == {1: (3, 20.0), 2: (1, 5.0), 8: (3, 20.0)} | {i: (0, None) for i in range(3, 8)}
+
+
+def test_demand_prices_match_sql(spark, sf_mid, odd_dir):
+    for data_dir in (sf_mid, odd_dir):
+        found = jobs.live_demand_pricing(spark, data_dir)
+        assert_same_rows(found, jobs.LIVE_DEMAND_PRICING_SQL, data_dir, params=saved_coefficients(spark, data_dir))
+
+
+def test_demand_prices_do_not_depend_on_reading_order(spark, sf_small, tmp_path):
+    messages, source, root = catalog.messages(spark, sf_small), f"{tmp_path}/source", f"{tmp_path}/job"
+    model = models.stored_serving_model(spark, sf_small)
+    # The newest messages come first; the query stops and starts again for each part.
+    for number, rest in enumerate((2, 0, 1)):
+        messages.where(f"message_offset % 3 = {rest}").orderBy(F.desc("broker_ts")).write.parquet(f"{source}/{number}")
+        start_demand_pricing(spark, FolderSource(f"{source}/*", max_files_per_trigger=2), model, root, {"availableNow": True}).awaitTermination()
+    found = read_demand_prices(spark, root)
+    assert_same_rows(found, jobs.LIVE_DEMAND_PRICING_SQL, sf_small, params=saved_coefficients(spark, sf_small))
+
+
+def test_recent_trips_of_one_busy_location(spark):
+    """Random pickups within a few hours, many of them at the same second or known at the same time."""
+    rng = random.Random(7)
+    start = dt.datetime(2021, 1, 1, 22)
+    rows = [(1, start + dt.timedelta(seconds=rng.choice((rng.randrange(9000), 3600, 7200))), rng.randrange(200)) for _ in range(400)]
+    rows = [(place, at, start + dt.timedelta(minutes=minute)) for place, at, minute in rows]
+    asked = spark.createDataFrame(sorted(set(rows)), "location_id int, at timestamp_ntz, seen_at timestamp_ntz")
+    events = spark.createDataFrame(rows, "location_id int, at timestamp_ntz, known_at timestamp_ntz")
+    found = demand.known_before(asked, events.selectExpr("*", "1L as pickups", "0L as dropoffs")).collect()
+    assert len(found) == len(set(rows))
+    for r in found:
+        wanted = sum(r.at - dt.timedelta(hours=1) <= at < r.at and known < r.seen_at for _, at, known in rows)
+        assert (r.demand, r.supply) == (wanted, 0)

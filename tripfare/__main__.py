@@ -5,8 +5,8 @@
         retrain.run_daily_retrain /data/trips --out /data/out/predictions
 
 ``JOB`` is ``module.function`` of :mod:`tripfare.plans` (``analysis``,
-``models``, ``retrain``, ``feed``).  The result is written as Parquet to
-``--out`` (replacing what is there) and/or printed with ``--show``.
+``models``, ``retrain``, ``feed``, ``demand``, ``intake``).  The result is
+written as Parquet to ``--out`` (replacing what is there) and/or printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import importlib
 
 from tripfare.session import build_session
 
-PLAN_MODULES = ("analysis", "models", "retrain", "feed")
+PLAN_MODULES = ("analysis", "models", "retrain", "feed", "demand", "intake")
 
 
 def resolve(job: str):

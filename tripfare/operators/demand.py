@@ -17,10 +17,12 @@ CALM_TRIPS, LARGEST_MOVE = 20.0, 0.5
 RECENT_DAYS = 28
 #: How strongly a location's own hours of the week are drawn to the city's, in trips.
 PRIOR_TRIPS = 20.0
+#: An hour has fewer than 2 ** 12 seconds.
+WHOLE_HOUR = 12
 
 
-def location_events(trips: DataFrame) -> DataFrame:
-    """Two rows per trip: its pickup and its drop-off, each with location, time and which of the two it is.
+def location_events(trips: DataFrame, *keep: str) -> DataFrame:
+    """Two rows per trip: its pickup and its drop-off, each with location, time, which of the two it is and ``keep``.
 
     A null time is no event; a null location is one like any other.
     """
@@ -29,7 +31,7 @@ def location_events(trips: DataFrame) -> DataFrame:
         return F.struct(F.col(location).alias("location_id"), F.col(at).alias("at"), *counts)
 
     events = F.array(event("PULocationID", "tpep_pickup_datetime", 1), event("DOLocationID", "tpep_dropoff_datetime", 0))
-    return trips.select(F.inline(events)).where("at is not null")
+    return trips.select(F.inline(events), *keep).where("at is not null")
 
 
 def demand_by_hour_of_day(trips: DataFrame) -> DataFrame:
@@ -60,6 +62,70 @@ def adjust_quotes(priced: DataFrame, balance: DataFrame) -> DataFrame:
     )
 
 
+def known_before(asked: DataFrame, events: DataFrame) -> DataFrame:
+    """How many events of the hour before ``at`` were known before ``seen_at``, at each location asked for.
+
+    ``asked`` has different ``location_id, at, seen_at``, ``events`` has ``location_id, at,
+    known_at, pickups, dropoffs``.  Returns the rows of ``asked`` without a null, with
+    ``demand`` and ``supply``.
+
+    An hour is cut into blocks of 1, 2, 4, ... seconds.  The part of it before a given
+    second is made of a dozen blocks at most, and within a block one running count in
+    the order of knowledge answers every question.  Rows thus grow by a constant factor,
+    where a join of questions and events would pair all those of a busy location's hour.
+    """
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(WHOLE_HOUR))).alias("level")
+    place = ["location_id", F.floor(second / 3600).alias("hour"), F.pmod(second, F.lit(3600)).alias("offset")]
+    no_count, nothing = F.lit(0).cast("long"), F.lit(None)
+
+    # Blocks are used only where their number is even, see below.
+    told = events.dropna(subset=["location_id", "at", "known_at"]).select(*place, "known_at", "pickups", "dropoffs", levels)
+    told = told.withColumn("block", F.expr("shiftright(offset, level)")).where("block % 2 = 0").select(
+        "location_id", "hour", "level", "block", F.col("known_at").alias("clock"), F.lit(1).alias("told"), "pickups", "dropoffs",
+        nothing.cast("timestamp_ntz").alias("at"), no_count.cast("int").alias("sign"),
+    )
+    # The hour before = all of the clock hour before - its part before this second + this clock hour's part before it.
+    # The part before second s has one block for each bit set in s: the one that ends where the lower bits start.
+    questions = asked.dropna().select(*place, "at", "seen_at", levels)
+    questions = questions.withColumn("block", F.expr("shiftright(offset, level)")).where(f"block % 2 = 1 or level = {WHOLE_HOUR}")
+    earlier = F.struct((F.col("hour") - 1).alias("hour"), F.when(F.col("level") == WHOLE_HOUR, 1).otherwise(-1).alias("sign"))
+    same = F.when(F.col("level") < WHOLE_HOUR, F.struct("hour", F.lit(1).alias("sign")))
+    questions = questions.withColumn("part", F.explode(F.array_compact(F.array(earlier, same)))).select(
+        "location_id", "part.hour", "level", F.greatest(F.col("block") - 1, F.lit(0)).alias("block"), F.col("seen_at").alias("clock"),
+        F.lit(0).alias("told"), no_count.alias("pickups"), no_count.alias("dropoffs"), "at", "part.sign",
+    )
+    # At equal times questions come first: only what was known earlier counts.
+    so_far = Window.partitionBy("location_id", "hour", "level", "block").orderBy("clock", "told").rowsBetween(Window.unboundedPreceding, 0)
+    counted = told.unionByName(questions).select(
+        "location_id", "at", "clock", "sign", *[F.sum(c).over(so_far).alias(c) for c in ("pickups", "dropoffs")]
+    )
+    return counted.where("sign != 0").groupBy("location_id", "at", F.col("clock").alias("seen_at")).agg(
+        F.sum(F.col("sign") * F.col("pickups")).alias("demand"), F.sum(F.col("sign") * F.col("dropoffs")).alias("supply")
+    )
+
+
+def adjust_by_recent_trips(priced: DataFrame) -> DataFrame:
+    """Adjust the price of every message by the trips that were known when it came.
+
+    ``priced`` has ``location_id, pickup_ts, dropoff_location_id, dropoff_ts, broker_ts,
+    digest, expected_price``; messages of one digest report the same trip, known from the
+    first of them on.  Adds ``demand`` (pickups at the location in the hour before the
+    pickup), ``supply`` (drop-offs there), ``multiplier`` and ``adjusted_price``.  A null
+    location has neither demand nor supply.
+    """
+    trips = priced.groupBy(
+        "digest", F.col("location_id").alias("PULocationID"), F.col("pickup_ts").alias("tpep_pickup_datetime"),
+        F.col("dropoff_location_id").alias("DOLocationID"), F.col("dropoff_ts").alias("tpep_dropoff_datetime"),
+    ).agg(F.min("broker_ts").alias("known_at"))
+    key = ["location_id", "at", "seen_at"]
+    asked = priced.withColumn("at", F.col("pickup_ts")).withColumn("seen_at", F.col("broker_ts"))
+    found = asked.join(known_before(asked.select(*key).distinct(), location_events(trips, "known_at")), key, "left")
+    found = found.drop("at", "seen_at").fillna(0, ["demand", "supply"])
+    found = found.withColumn("multiplier", demand_multiplier(F.col("demand"), F.col("supply")))
+    return found.withColumn("adjusted_price", F.col("expected_price") * F.col("multiplier"))
+
+
 def _midnight(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
