@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tripfare.ml.features import FEATURES, LABEL, feature_stages
 
 SERVING_FEATURES = ("trip_hour", "trip_distance")
+#: Iterations that reach the minimiser.  They work on the aggregated matrix, so they cost no pass over the data.
+CONVERGED = 5000
 
 
 def _regression(max_iter: int = 100, alpha: float = 0.0, reg_param: float = 0.0) -> LinearRegression:
@@ -41,10 +43,15 @@ def regression_of(model: PipelineModel) -> LinearRegressionModel:
     return model.stages[-1]
 
 
+def distance_only(max_iter: int = 50) -> Pipeline:
+    """The unfitted distance-only model."""
+    assembler = VectorAssembler(inputCols=["trip_distance"], outputCol=FEATURES, handleInvalid="keep")
+    return Pipeline(stages=[assembler, _regression(max_iter)])
+
+
 def fit_distance_model(rows: DataFrame, max_iter: int = 50) -> PipelineModel:
     """Least squares of ``total_amount`` on ``trip_distance`` alone."""
-    assembler = VectorAssembler(inputCols=["trip_distance"], outputCol=FEATURES, handleInvalid="keep")
-    return Pipeline(stages=[assembler, _regression(max_iter)]).fit(rows)
+    return distance_only(max_iter).fit(rows)
 
 
 def _fit_persisted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
@@ -73,11 +80,16 @@ def fit_full_model(rows: DataFrame, max_iter: int = 100) -> PipelineModel:
     return _fit_persisted(Pipeline(stages=feature_stages() + [_regression(max_iter)]), rows)
 
 
+def elastic_net(alpha: float, reg_param: float, max_iter: int) -> Pipeline:
+    """The unfitted elastic-net model with its feature preparation."""
+    return Pipeline(stages=feature_stages() + [_regression(max_iter, alpha, reg_param)])
+
+
 def fit_elastic_net(
     rows: DataFrame, alpha: float = 0.3, reg_param: float = 0.01, max_iter: int = 50
 ) -> PipelineModel:
     """Elastic-net fit on the full feature vector; ``alpha`` is the L1 share."""
-    return _fit_persisted(Pipeline(stages=feature_stages() + [_regression(max_iter, alpha, reg_param)]), rows)
+    return _fit_persisted(elastic_net(alpha, reg_param, max_iter), rows)
 
 
 def fit_serving_model(rows: DataFrame) -> PipelineModel:
@@ -97,7 +109,7 @@ def fit_statistics(
 ) -> DataFrame:
     """``rows, mse, rmse, r2`` over scored rows, in one aggregate: one row, or one for each group ``by``.
 
-    ``r2 = 1 - SSE / SST`` with ``SST = n * var_pop(label)``.
+    ``r2 = 1 - SSE / SST`` with ``SST = n * var_pop(label)``; null where all labels are equal.
     """
     resid = F.col(label) - F.col(prediction)
     agg = scored.groupBy(*by).agg(
@@ -110,7 +122,7 @@ def fit_statistics(
         "rows",
         "mse",
         F.sqrt("mse").alias("rmse"),
-        (F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"),
+        (F.lit(1.0) - F.try_divide("mse", "var_y")).alias("r2"),
     )
 
 

@@ -153,8 +153,8 @@ MODEL_TABLE_COLUMNS = (
 )
 
 
-def model_table(model_trips: DataFrame) -> DataFrame:
-    """The seven-column training table of the full-feature fare models."""
+def model_table(model_trips: DataFrame, *more: Column) -> DataFrame:
+    """The seven-column training table of the full-feature fare models, and ``more`` columns."""
     return model_trips.select(
         F.col("passenger_count").cast("int").alias("passenger_count"),
         F.col("PULocationID").cast("int").alias("pickup_location_id"),
@@ -163,6 +163,7 @@ def model_table(model_trips: DataFrame) -> DataFrame:
         trip_hour("tpep_pickup_datetime").alias("pickup_time"),
         weekday_name("tpep_pickup_datetime").alias("day_of_week"),
         "total_amount",
+        *more,
     )
 
 

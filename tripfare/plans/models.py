@@ -141,12 +141,9 @@ def largest_fare_misses(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.3, reg_param: float = 0.01) -> DataFrame:
-    """Elastic-net prediction of every model row, fitted until it converges.
-
-    Iterations work on the aggregated matrix, so many cost no pass over the data.
-    """
+    """Elastic-net prediction of every model row, fitted until it converges."""
     rows = _model_rows(spark, data_dir)
-    model = regression.fit_elastic_net(rows, alpha, reg_param, max_iter=5000)
+    model = regression.fit_elastic_net(rows, alpha, reg_param, max_iter=regression.CONVERGED)
     return model.transform(rows).select(*cleaning.MODEL_TABLE_COLUMNS, "prediction")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.ml import features as fe
-from tripfare.ml import pricing, regression, tuning
+from tripfare.ml import backtest, pricing, regression, tuning
 from tripfare.operators import cleaning, reports, sampling
 from tripfare.plans import common
 from tripfare.session import input_state, path_exists, stable_dir
@@ -244,3 +244,22 @@ def model_residuals_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _ensure_model(spark, data_dir)
     scored = regression.load_model(store.model).transform(read_splits(spark, store))
     return reports.residuals_by_zone(scored, catalog.zones(spark, data_dir))
+
+
+def retrain_backtest(spark: SparkSession, data_dir: str, alpha: float = 0.3, reg_param: float = 0.01) -> DataFrame:
+    """What monthly retraining gains: errors from February to December 2021 with it and without."""
+    month = F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month")
+    rows = cleaning.model_table(cleaning.clean_model(common.trips(spark, data_dir)), month)
+    months = [f"2021-{number:02}" for number in range(2, 13)]
+    return backtest.backtest_retraining(rows, months, regression.elastic_net(alpha, reg_param, regression.CONVERGED))
+
+
+def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance-only, full-feature and tuned fare models on the same train and test rows."""
+    alpha, reg_param = tuning.load_params(spark, store_for(spark, data_dir).params)
+    pipelines = {
+        "distance": regression.distance_only(),
+        "full": regression.elastic_net(0.0, 0.0, regression.CONVERGED),
+        "tuned": regression.elastic_net(alpha, reg_param, regression.CONVERGED),
+    }
+    return backtest.compare_models(split_train_test(spark, data_dir), pipelines)
