@@ -259,3 +259,12 @@ def test_empty_tables_give_empty_results(no_docs):
     assert langid.identify_languages(no_docs, langid.fit_language_model(no_docs)).count() == 0
     assert mixing.mix_sources(no_docs, mixing.document_levels(), mixing.approximate_tokens()).count() == 0
     assert packing.pack_pieces(packing.token_pieces(no_docs, "unused")).count() == 0
+
+
+def test_mixing_decides_repeated_and_missing_ids_alike(spark):
+    made = spark.range(600).selectExpr("if(id % 3 = 0, 5, if(id % 7 = 0, null, id)) as doc_id", "repeat('x', 40) as text", "id % 2 as source", "id")
+    mixed = mixing.mix_sources(made, {"source": F.col("source")}, mixing.approximate_tokens(), share=0.5)
+    assert mixed.columns == [*made.columns, "epochs"] and mixed.count() == mixed.select("id").distinct().count()
+    for repeated in ("doc_id = 5", "doc_id is null"):
+        used = mixed.where(repeated).groupBy("source").count().collect()
+        assert all(r["count"] == made.where(repeated).where(F.col("source") == r.source).count() for r in used)

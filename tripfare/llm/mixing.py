@@ -14,6 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripfare.llm.lineage import durable
+from tripfare.operators.joins import lookup_side
+
 #: Slices in which a group's documents are ranked; each is sorted on its own.
 RANK_SLICES = 4096
 
@@ -30,6 +33,13 @@ def _weight(levels: Sequence[str], weights: Mapping[tuple, float]) -> Column:
     return out
 
 
+def _joined(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add what ``groups`` says about each row's group; null levels match."""
+    named = groups.withColumnsRenamed({c: f"{c} of group" for c in on})
+    match = [rows[c].eqNullSafe(named[f"{c} of group"]) for c in on]
+    return rows.join(named, match, how).drop(*[f"{c} of group" for c in on])
+
+
 def leaf_budgets(
     leaves: DataFrame, levels: Sequence[str], budget: float, weights: Mapping[tuple, float], max_epochs: int = 1
 ) -> DataFrame:
@@ -83,44 +93,44 @@ def mix_sources(
     is taken).  Column ``epochs`` says how often a document is used; unused
     ones are absent.  All other columns pass through (``epochs`` is replaced).
     Null levels form groups of their own; documents of no tokens are kept once,
-    as they cost nothing.
+    as they cost nothing.  Rows of one group that share an id are used alike.
     """
-    docs, own = docs.drop("epochs"), list(levels)
-    clash = "mix " + "".join(docs.columns)
-    names = [f"{clash} {n}" for n in own]
-    order = F.xxhash64(F.lit(seed), F.col(doc_id))
-    rows = docs.withColumns(
-        {n: levels[o].cast("string") for n, o in zip(names, own)}
-        | {f"{clash} t": F.coalesce(tokens.cast("long"), F.lit(0)), f"{clash} o": order}
-    )
-    key = rows.select(doc_id, *[F.col(n).alias(f"l{i}") for i, n in enumerate(names)], F.col(f"{clash} t").alias("t"), F.col(f"{clash} o").alias("o"))
-    groups = [f"l{i}" for i in range(len(names))]
-    key = key.withColumn("slice", F.pmod("o", F.lit(RANK_SLICES)))
-    slices = key.groupBy(*groups, "slice").agg(F.sum("t").alias("tokens"))
+    docs, clash = docs.drop("epochs"), "mix " + "".join(docs.columns)
+    groups = [f"l{i}" for i in range(len(levels))]
+    # A document's place in its group's order; slices of it are summed first.
+    place = F.xxhash64(F.lit(seed), F.col(doc_id))
+    size = F.coalesce(tokens.cast("long"), F.lit(0))
+    names = [level.cast("string").alias(g) for g, level in zip(groups, levels.values())]
+    key = docs.select(*names, size.alias("t"), F.struct(place.alias("o"), F.col(doc_id).alias("id")).alias("place"))
+    key = key.withColumn("slice", F.pmod("place.o", F.lit(RANK_SLICES)))
+    slices = durable(key.groupBy(*groups, "slice").agg(F.sum("t").alias("tokens")))
     sums = slices.groupBy(*groups).agg(F.sum("tokens").alias("tokens"))
     total = sums.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(sums, groups, total * share, weights or {}, max_epochs)
     # Full epochs, and the tokens to take in the last one.
     budgets = budgets.withColumn("full", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1))
-    budgets = budgets.withColumn("part", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("tokens")))
+    budgets = budgets.withColumn("part", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("tokens"))).drop("tokens", "budget")
     ahead = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("ahead", F.coalesce(F.sum("tokens").over(ahead), F.lit(0)))
-    plan = slices.alias("s").join(budgets.alias("b"), [F.col(f"s.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups])
-    plan = plan.select(
-        *[F.col(f"s.{g}").alias(f"{g} p") for g in groups], F.col("slice").alias("slice p"), "full",
-        (F.col("part") - F.col("ahead")).alias("room"), F.col("s.tokens").alias("size"),
+    slices = _joined(slices.withColumn("ahead", F.coalesce(F.sum("tokens").over(ahead), F.lit(0))), budgets, groups)
+    room = F.col("part") - F.col("ahead")
+    edge = (room > 0) & (room < F.col("tokens"))
+    plan = slices.groupBy(*groups, "full").agg(
+        F.coalesce(F.min(F.when(room < F.greatest("tokens", F.lit(1)), F.col("slice"))), F.lit(RANK_SLICES)).alias("until"),
+        F.min(F.when(edge, F.struct("slice", room.alias("room")))).alias("edge"),
     )
-    same = [F.col(names[i]).eqNullSafe(F.col(f"{g} p")) for i, g in enumerate(groups)]
-    found = rows.join(plan, [*same, F.pmod(F.col(f"{clash} o"), F.lit(RANK_SLICES)) == F.col("slice p")])
-    # Only the slice in which a budget ends is ranked document by document.
-    edge = (F.col("room") > 0) & (F.col("room") < F.col("size"))
-    inside = found.where(edge).select(doc_id, *[F.col(f"{g} p").alias(g) for g in groups], F.col("slice p").alias("slice"), F.col(f"{clash} t").alias("t"), F.col(f"{clash} o").alias("o"), "room")
-    running = Window.partitionBy(*groups, "slice").orderBy("o", doc_id).rowsBetween(Window.unboundedPreceding, -1)
-    taken = inside.withColumn("sum", F.coalesce(F.sum("t").over(running), F.lit(0))).where("sum < room").select(F.col(doc_id).alias(f"{clash} id"))
-    found = found.join(taken, F.col(doc_id) == F.col(f"{clash} id"), "left")
-    last = F.when(edge, F.col(f"{clash} id").isNotNull()).otherwise(F.col("room") >= F.greatest("size", F.lit(1)))
+    plan = durable(plan)
+    # Only the slice in which a budget ends is ranked document by document; its last taken place ends the epoch.
+    inside = _joined(key, lookup_side(plan.where("edge is not null")), groups).where("slice = edge.slice")
+    running = Window.partitionBy(*groups).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    taken = inside.withColumn("before", F.coalesce(F.sum("t").over(running), F.lit(0))).where("before < edge.room")
+    plan = durable(_joined(plan, taken.groupBy(*groups).agg(F.max("place").alias("cut")), groups, "left"))
+
+    # One row for each group decides, so texts are not shuffled.
+    rows = docs.select(F.struct("*").alias(clash), *names, F.struct(place.alias("o"), F.col(doc_id).alias("id")).alias("place"))
+    found = _joined(rows.withColumn("slice", F.pmod("place.o", F.lit(RANK_SLICES))), lookup_side(plan), groups)
+    last = F.when(F.col("slice") == F.col("edge.slice"), F.col("place") <= F.col("cut")).otherwise(F.col("slice") < F.col("until"))
     found = found.withColumn("epochs", (F.col("full") + last.cast("int")).cast("int")).where("epochs > 0")
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns], "epochs")
+    return found.select(F.col(f"`{clash}`.*"), "epochs")
 
 
 def approximate_tokens(text: str = "text") -> Column:
