@@ -45,6 +45,21 @@ def test_neighbours_match_brute_force(spark, vectors, monkeypatch):
     assert [r[3] for r in sorted(map(tuple, found))] == pytest.approx([w[3] for w in want], rel=1e-14)
 
 
+def test_blocks_are_compared_without_copies_for_each_comparison(spark, monkeypatch, tmp_path):
+    """Four times the blocks must not multiply the rows that are stored on the way."""
+    rng, stored = np.random.default_rng(4), []
+    monkeypatch.setattr(vectordedup, "TILE_ROWS", 50)
+    keep = vectordedup.durable
+    monkeypatch.setattr(vectordedup, "durable", lambda df: stored.append(keep(df)) or stored[-1])
+    x = np.float32(rng.normal(size=(800, 8)))
+    table = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(x)], SCHEMA)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    found = {r.vec_id: r.n_links for r in vectordedup.link_vectors(table).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.93).sum(1) - 1).tolist()))
+    packed = [df for df in stored if "x" in df.columns]
+    assert sum(len(r.rep) // 8 for df in packed for r in df.collect()) == 800
+
+
 @pytest.mark.parametrize("cell_rows", [4096, 20])
 def test_vector_groups_match_brute_force(spark, vectors, monkeypatch, cell_rows):
     monkeypatch.setattr(vectordedup, "CELL_ROWS", cell_rows)
