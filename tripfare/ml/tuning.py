@@ -6,7 +6,8 @@ the preparation inside every fold: the regression standardises its inputs
 (so the scaler's divisor cancels), a category absent from the training folds
 has a constant zero column and receives no weight (exactly like an all-zero
 unseen block), and index order only permutes columns.  It saves 125 passes
-of feature fitting over the data.
+of feature fitting over the data.  Fits and errors come from each fold's sums
+of products, so the number of grid points adds no passes either.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripfare.ml.features import FEATURES, LABEL, fit_features
+from tripfare.ml.moments import product_sums, root_mean_squared_error, summary_rows
 from tripfare.operators.sampling import assign_folds
 from tripfare.session import path_exists
 
@@ -51,58 +53,48 @@ def cross_validate(
 ) -> DataFrame:
     """Mean held-out RMSE over ``folds`` folds for every ``(alpha, reg_param)``.
 
-    Folds are assigned by a seeded row hash; all grid points share them.  Per
-    fold, the grid's regressions are fitted concurrently (each one pass over
-    the persisted training folds), then all of them are scored on the
-    held-out fold in a single pass: one aggregate yields every grid point's
-    RMSE, instead of one evaluation job per model.
+    Folds are assigned by a seeded row hash; all grid points share them.  Each
+    fold's rows are summed up once.  The grid's regressions are then fitted
+    concurrently on the sums of the other folds, and measured on the fold's own.
     """
     spark = rows.sparkSession
     grid = [(float(a), float(r)) for a in alphas for r in reg_params]
     source = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prep = fit_features(source)
-        prepared = assign_folds(prep.transform(source).select(FEATURES, LABEL), folds, seed, key=None)
-        # Materialise once, so concurrent fits read the persisted folds rather
-        # than each recomputing them from the source.
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-        prepared.count()
+        prepared = prep.transform(source)
+        folded = assign_folds(prepared, folds, seed, key=(FEATURES, LABEL)).select(*source.columns, "fold")
+        folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+        folded.count()
     finally:
         source.unpersist()
-    totals = [0.0] * len(grid)
     try:
-        for k in range(folds):
-            train = prepared.where(F.col("fold") != k)
-            held_out = prepared.where(F.col("fold") == k)
-
-            def fit(point, train=train):
-                alpha, reg_param = point
-                lr = LinearRegression(
-                    featuresCol=FEATURES,
-                    labelCol=LABEL,
-                    maxIter=max_iter,
-                    standardization=True,
-                    tol=1e-9,
-                    elasticNetParam=alpha,
-                    regParam=reg_param,
-                )
-                return lr.fit(train)
-
-            with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
-                fitted = pool.map(fit, grid)
-            scored = held_out
-            for i, model in enumerate(fitted):
-                scored = model.setPredictionCol(f"_p{i}").transform(scored)
-            errors = scored.agg(
-                *[
-                    F.sqrt(F.avg((F.col(LABEL) - F.col(f"_p{i}")) ** 2)).alias(f"e{i}")
-                    for i in range(len(grid))
-                ]
-            ).first()
-            for i in range(len(grid)):
-                totals[i] += float(errors[f"e{i}"])
+        sums = [product_sums(prep.transform(folded.where(F.col("fold") == k))) for k in range(folds)]
     finally:
-        prepared.unpersist()
+        folded.unpersist()
+    totals = [0.0] * len(grid)
+    for k in range(folds):
+        train = summary_rows(spark, sum(sums[:k] + sums[k + 1 :])).persist()
+
+        def error(point, train=train, held_out=sums[k]):
+            alpha, reg_param = point
+            lr = LinearRegression(
+                featuresCol=FEATURES,
+                labelCol=LABEL,
+                maxIter=max_iter,
+                standardization=True,
+                tol=1e-9,
+                elasticNetParam=alpha,
+                regParam=reg_param,
+            )
+            return root_mean_squared_error(lr.fit(train), held_out)
+
+        try:
+            train.count()
+            with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
+                totals = [total + e for total, e in zip(totals, pool.map(error, grid, chunksize=1))]
+        finally:
+            train.unpersist()
     scores = [(a, r, totals[i] / folds) for i, (a, r) in enumerate(grid)]
     return spark.createDataFrame(scores, GRID_SCHEMA)
 
