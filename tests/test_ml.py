@@ -106,6 +106,13 @@ def test_cross_validation_matches_a_plain_fold_loop(spark, model_rows):
         assert rmse == pytest.approx(np.mean(errors), rel=1e-6)
 
 
+def test_more_grid_points_need_no_more_passes(model_rows, monkeypatch):
+    passes, sums = [], tuning.product_sums
+    monkeypatch.setattr(tuning, "product_sums", lambda rows: passes.append(1) or sums(rows))
+    assert tuning.cross_validate(model_rows, (0.1, 0.3, 0.5), (0.01, 0.05), 3, 5).count() == 6
+    assert len(passes) == 3
+
+
 def test_best_params_breaks_ties_on_alpha_then_reg(spark):
     scores = spark.createDataFrame(
         [(0.3, 0.02, 1.0), (0.2, 0.05, 1.0), (0.2, 0.01, 1.0), (0.1, 0.01, 2.0)], tuning.GRID_SCHEMA
