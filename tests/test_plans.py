@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tripfare.plans import analysis, feed, models
+from test_edge_cases import trip as trip_row
+
+from tripfare.plans import analysis, feed, intake, models
+from tripfare.sources.schemas import TRIP_SCHEMA
 
 
 def plan_of(df) -> str:
@@ -62,3 +65,11 @@ def test_grouped_reports_combine_before_the_shuffle(spark, sf_small):
 def test_small_backfill_filters_loaded_trips_without_a_shuffle(spark, sf_small):
     text = formatted(analysis.backfill_overlap(spark, sf_small))
     assert "BroadcastHashJoin LeftSemi" in text
+
+
+def test_paths_are_read_as_text_after_summing_up(spark, tmp_path):
+    trip = spark.createDataFrame([trip_row()], TRIP_SCHEMA)
+    trip.write.parquet(f"file://{tmp_path}/trips/2021-01")
+    plan = intake.monthly_file_intake(spark, f"file://{tmp_path}/trips/2021-01")._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Aggregate") :].partition("\n")[2]
+    assert "regexp_extract" in plan and "_metadata" in below and "regexp_extract" not in below

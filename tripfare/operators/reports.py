@@ -236,15 +236,20 @@ def residuals_by_zone(scored: DataFrame, zones: DataFrame) -> DataFrame:
 def monthly_files(trips: DataFrame, file: str = "file") -> DataFrame:
     """What each month's files held: rows, those picked up in another month, and the sum of totals.
 
-    ``file`` has paths that end in ``<source>/<anything>yyyy-MM/<file name>``.
+    ``file`` has paths that end in ``<source>/<anything>yyyy-MM/<file name>``.  Rows are
+    summed up per file and pickup month first, so paths and dates are only read as text
+    in those few sums.
     """
     place = r"([^/]+)/[^/]*(\d{4}-\d{2})/[^/]+$"
-    named = trips.withColumns({"source": F.regexp_extract(file, place, 1), "file_month": F.regexp_extract(file, place, 2)})
-    stray = F.date_format("tpep_pickup_datetime", "yyyy-MM") != F.col("file_month")
+    sums = trips.groupBy(file, F.trunc("tpep_pickup_datetime", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("total_amount_sum")
+    )
+    named = sums.withColumns({"source": F.regexp_extract(file, place, 1), "file_month": F.regexp_extract(file, place, 2)})
+    stray = F.coalesce(F.date_format("month", "yyyy-MM") != F.col("file_month"), F.lit(True))
     return named.groupBy("source", "file_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(stray, F.lit(True))).alias("stray_rows"),
-        F.sum("total_amount").alias("total_amount_sum"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(stray, F.col("rows")).otherwise(0)).alias("stray_rows"),
+        F.sum("total_amount_sum").alias("total_amount_sum"),
     )
 
 
