@@ -73,3 +73,10 @@ def test_paths_are_read_as_text_after_summing_up(spark, tmp_path):
     plan = intake.monthly_file_intake(spark, f"file://{tmp_path}/trips/2021-01")._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.rindex("Aggregate") :].partition("\n")[2]
     assert "regexp_extract" in plan and "_metadata" in below and "regexp_extract" not in below
+
+
+def test_records_are_dealt_out_before_they_are_grouped(spark, sf_small):
+    plan = analysis.duplicate_trip_audit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    by_record = [line for line in plan.splitlines() if "HashAggregate(keys=[VendorID" in line]
+    assert by_record and "Exchange hashpartitioning(tpep_pickup_datetime" in plan[plan.rindex(by_record[-1]) :]
+    assert plan.count("Exchange hashpartitioning") == 1

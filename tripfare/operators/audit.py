@@ -9,14 +9,27 @@ from tripfare.operators.joins import MAX_BROADCAST_ROWS, is_small
 from tripfare.sources.schemas import TRIP_COLUMNS
 
 
+# Equal records agree in these, and few different ones do.
+PLACE_AND_TIME = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
+
+
+def records_together(trips: DataFrame) -> DataFrame:
+    """The trips, dealt out so that equal records share a partition.
+
+    Most records occur once.  Grouping them before the shuffle would hold all
+    records of a file split in memory and combine next to nothing; grouped
+    afterwards, a task holds those of one shuffle partition.
+    """
+    return trips.repartition(*PLACE_AND_TIME)
+
+
 def duplicate_trip_audit(trips: DataFrame) -> DataFrame:
     """Rows, distinct records, records occurring more than once, surplus rows.
 
     A record is all 18 declared columns, nulls equal to nulls.  The first
-    aggregate groups by the full record with map-side combining, so repeats
-    inside one task collapse before the shuffle; the second is a global sum.
+    aggregate groups by the full record, the second is a global sum.
     """
-    per_record = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_record = records_together(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return per_record.agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -42,7 +55,7 @@ def matching_records(loaded: DataFrame, backfill: DataFrame, max_broadcast_rows:
     if is_small(backfill, max_broadcast_rows):
         probe = F.broadcast(backfill.select(*keys).distinct())
         loaded = loaded.join(probe, [loaded[c].eqNullSafe(probe[c]) for c in keys], "left_semi")
-    return loaded.select(*keys).distinct()
+    return records_together(loaded.select(*keys)).distinct()
 
 
 def late_trips(loaded: DataFrame, backfill: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -68,12 +81,11 @@ def backfill_overlap(
 
     A backfill row is already loaded when a loaded row has all 18 declared
     values equal (nulls equal).  The backfill is first reduced to one row per
-    distinct record with its count (partial aggregation collapses repeats
-    inside each task), so however often one record repeats, it meets the
-    join once.
+    distinct record with its count, so however often one record repeats, it
+    meets the join once.
     """
     keys = list(TRIP_COLUMNS)
-    backfill_records = backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    backfill_records = records_together(backfill).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     loaded_records = matching_records(loaded, backfill, max_broadcast_rows).withColumn("present", F.lit(True))
     cond = [backfill_records[c].eqNullSafe(loaded_records[c]) for c in keys]
     flagged = backfill_records.join(loaded_records, cond, "left")
