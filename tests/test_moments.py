@@ -7,6 +7,7 @@ import pytest
 
 from tripfare.ml import features as fe
 from tripfare.ml import moments, regression
+from tripfare.operators import sampling
 from tripfare.plans import analysis
 
 
@@ -25,3 +26,18 @@ def test_fit_and_error_from_sums_equal_those_of_all_rows(spark, sf_small, alpha)
         error = regression.fit_statistics(plain.transform(part)).first().rmse
         assert moments.root_mean_squared_error(model, moments.product_sums(part)) == pytest.approx(error, rel=1e-5)
     assert np.isfinite(model.coefficients.toArray()).all()
+
+
+def test_sums_of_cells_equal_those_of_feature_vectors(spark):
+    # Made-up trips; some places and weekdays are null, and some occur only in rows the preparation has not seen.
+    seen = [(i % 4, i % 13 + 1 if i % 7 else None, i % 5 + 1, 0.5 + i % 9, i % 24, "MTWFS"[i % 5], 3.0 + i % 17) for i in range(300)]
+    unseen = [(1, 99, 1, 2.0, 0, "M", 9.0), (0, 2, 98, 1.5, 5, None, 8.0), (2, None, None, 4.0, 7, "X", 7.5)] * 5
+    schema = "passenger_count int, pickup_location_id int, dropoff_location_id int, trip_distance double, pickup_time int, day_of_week string, total_amount double"
+    model = fe.fit_features(spark.createDataFrame(seen, schema))
+    rows = spark.createDataFrame(seen + unseen, schema)
+    vectors = sampling.assign_folds(model.transform(rows), 3, 1, key=("features", "total_amount")).cache()
+    columns = sampling.assign_folds(fe.feature_columns(model, rows), 3, 1, key=("features", "total_amount"))
+    cells = moments.product_cells(columns, model, "fold").cache()
+    for k in range(3):
+        expected = moments.product_sums(vectors.where(f"fold = {k}"))
+        np.testing.assert_allclose(moments.product_sums(cells.where(f"fold = {k}")), expected, rtol=1e-12, atol=1e-12)

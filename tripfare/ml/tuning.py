@@ -1,13 +1,14 @@
 """Cross-validated tuning of the elastic-net fare model.
 
-Features are prepared once on the tuning rows and persisted; only the
-regression is cross-validated.  This gives the same fold scores as refitting
+Features are prepared once on the tuning rows; only the regression is
+cross-validated.  This gives the same fold scores as refitting
 the preparation inside every fold: the regression standardises its inputs
 (so the scaler's divisor cancels), a category absent from the training folds
 has a constant zero column and receives no weight (exactly like an all-zero
 unseen block), and index order only permutes columns.  It saves 125 passes
 of feature fitting over the data.  Fits and errors come from each fold's sums
-of products, so the number of grid points adds no passes either.
+of products, all taken in one pass that builds no feature vectors, so neither
+folds nor grid points add passes.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from collections.abc import Sequence
 
 from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripfare.ml.features import FEATURES, LABEL, fit_features
-from tripfare.ml.moments import product_sums, root_mean_squared_error, summary_rows
+from tripfare.ml.features import FEATURES, LABEL, feature_columns, fit_features
+from tripfare.ml.moments import product_cells, product_sums, root_mean_squared_error, summary_rows
 from tripfare.operators.sampling import assign_folds
 from tripfare.session import path_exists
 
@@ -53,25 +53,19 @@ def cross_validate(
 ) -> DataFrame:
     """Mean held-out RMSE over ``folds`` folds for every ``(alpha, reg_param)``.
 
-    Folds are assigned by a seeded row hash; all grid points share them.  Each
-    fold's rows are summed up once.  The grid's regressions are then fitted
+    Folds are assigned by a seeded row hash; all grid points share them.  The rows
+    of all folds are summed up in one pass.  The grid's regressions are then fitted
     concurrently on the sums of the other folds, and measured on the fold's own.
     """
     spark = rows.sparkSession
     grid = [(float(a), float(r)) for a in alphas for r in reg_params]
-    source = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    prep = fit_features(rows)
+    folded = assign_folds(feature_columns(prep, rows), folds, seed, key=(FEATURES, LABEL))
+    cells = product_cells(folded, prep, "fold").persist()
     try:
-        prep = fit_features(source)
-        prepared = prep.transform(source)
-        folded = assign_folds(prepared, folds, seed, key=(FEATURES, LABEL)).select(*source.columns, "fold")
-        folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
-        folded.count()
+        sums = [product_sums(cells.where(F.col("fold") == k)) for k in range(folds)]
     finally:
-        source.unpersist()
-    try:
-        sums = [product_sums(prep.transform(folded.where(F.col("fold") == k))) for k in range(folds)]
-    finally:
-        folded.unpersist()
+        cells.unpersist()
     totals = [0.0] * len(grid)
     for k in range(folds):
         train = summary_rows(spark, sum(sums[:k] + sums[k + 1 :])).persist()
