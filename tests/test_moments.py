@@ -41,3 +41,18 @@ def test_sums_of_cells_equal_those_of_feature_vectors(spark):
     for k in range(3):
         expected = moments.product_sums(vectors.where(f"fold = {k}"))
         np.testing.assert_allclose(moments.product_sums(cells.where(f"fold = {k}")), expected, rtol=1e-12, atol=1e-12)
+
+
+def test_feature_arrays_hold_the_vectors_without_building_them(spark):
+    # Made-up trips with null, unseen and constant values.
+    schema = "passenger_count int, pickup_location_id int, dropoff_location_id int, trip_distance double, pickup_time int, day_of_week string, total_amount double"
+    seen = [(1, i % 13 + 1 if i % 7 else None, i % 5 + 1, 0.7 + i % 9, i % 24, "MTWFS"[i % 5], float(i)) for i in range(200)]
+    model = fe.fit_features(spark.createDataFrame(seen, schema))
+    rows = spark.createDataFrame(seen + [(None, 99, None, None, 0, "X", 900.0), (2, 2, 98, 1.5, None, None, 901.0)], schema)
+    found = fe.feature_arrays(model, rows)
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.total_amount: r.features for r in found.collect()}
+    expected = {r.total_amount: r.features.toArray() for r in model.transform(rows).collect()}
+    assert got.keys() == expected.keys() and found.count() == rows.count()
+    for key, features in got.items():
+        np.testing.assert_array_equal(features, expected[key])
